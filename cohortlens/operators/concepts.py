@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions import strip_whitespace, three_digit_prefix
-from cohortlens.operators.lookup import MAX_LITERAL_ENTRIES, attach_code, keep_listed
+from cohortlens.operators.lookup import MAX_LITERAL_ENTRIES, CodeTable, attach_code, keep_listed
 
 CHART_TABLE = "chartevents"
 LAB_TABLE = "labevents"
@@ -26,35 +24,35 @@ def allow_list_codes(allow_lists: DataFrame) -> DataFrame:
     )
 
 
-def listed_item_ids(allow_lists: DataFrame, list_name: str) -> DataFrame:
+def listed_item_ids(allow_lists: DataFrame, list_name: str) -> CodeTable:
     """Item ids whose decimal text is a listed code. A code that is not the canonical
-    decimal form of an integer (a bogus or padded entry) can never match and is left out."""
+    decimal form of an integer can never equal an itemid written in decimal, so it is left
+    out here (it still appears in the list and in the audit)."""
     codes = allow_list_codes(allow_lists).where(F.col("list_name") == list_name)
     canonical = F.col("code").rlike("^(0|-?[1-9][0-9]{0,17})$")
-    return codes.where(canonical).select(F.col("code").cast("long").alias("itemid"))
+    return CodeTable.of(codes.where(canonical).select(F.col("code").cast("long").alias("itemid")),
+                        "itemid")
 
 
-def keep_allowed(rows: DataFrame, allow_lists: DataFrame, list_name: str) -> DataFrame:
-    """Rows whose itemid, written in decimal, equals a code of the named list."""
-    return keep_listed(rows, "itemid", listed_item_ids(allow_lists, list_name), "itemid")
+def keep_allowed(rows: DataFrame, listed: CodeTable) -> DataFrame:
+    """Rows whose itemid, written in decimal, equals a code of the list."""
+    return keep_listed(rows, "itemid", listed)
 
 
 # Concepts ---------------------------------------------------------------------------------
 
-def concept_items(d_items: DataFrame, table: str, dropped: tuple[str, ...] = ()) -> DataFrame:
+def concept_items(d_items: DataFrame, table: str, dropped: tuple[str, ...] = ()) -> CodeTable:
     """(itemid, concept) for items whose concept applies to rows of ``table``."""
     out = d_items.where((F.col("linksto") == table) & F.col("concept").isNotNull())
     if dropped:
         out = out.where(~F.col("concept").isin(list(dropped)))
-    return out.select("itemid", "concept")
+    return CodeTable.of(out, "itemid", "concept")
 
 
-def map_concepts(rows: DataFrame, d_items: DataFrame, table: str,
-                 dropped: tuple[str, ...] = ()) -> DataFrame:
-    """Rows whose item has a concept for ``table``, with the concept added; the raw item is
+def map_concepts(rows: DataFrame, items: CodeTable) -> DataFrame:
+    """Rows whose item has a concept in ``items``, with the concept added; the raw item is
     kept and values are neither converted nor range-checked."""
-    return attach_code(rows, "itemid", concept_items(d_items, table, dropped), "itemid",
-                       "concept", "concept")
+    return attach_code(rows, "itemid", items, "concept")
 
 
 # Diagnosis groups -------------------------------------------------------------------------
@@ -62,37 +60,50 @@ def map_concepts(rows: DataFrame, d_items: DataFrame, table: str,
 RULE_COLUMNS = ["rule_id", "priority", "group_name", "kind", "code_from", "code_to"]
 
 
-def _rule_matches(code: Column, kind: str, code_from: str, code_to: str | None) -> Column:
+def _sql_text(value: str) -> str:
+    """A SQL string literal holding ``value`` exactly."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _rule_condition(code_sql: str, kind: str, code_from: str, code_to: str | None) -> str:
     if kind == "exact":
-        return code == F.lit(code_from)
+        return f"{code_sql} = {_sql_text(code_from)}"
     if kind == "prefix":
-        return code.startswith(F.lit(code_from))
+        return f"startswith({code_sql}, {_sql_text(code_from)})"
     if kind == "range":
-        head = three_digit_prefix(code)
-        return head.between(int(code_from), int(code_to))
+        head = f"substring({code_sql}, 1, 3)"
+        return (f"(CASE WHEN {head} RLIKE '^[0-9]{{3}}$' THEN CAST({head} AS INT) END"
+                f" BETWEEN {int(code_from)} AND {int(code_to)})")
     raise ValueError(f"unknown diagnosis rule kind {kind!r}")
 
 
-def diagnosis_group(dx_rules: DataFrame, code: str | Column = "icd9_code") -> Column:
-    """Column giving the group of the first matching rule (lowest priority, then rule id),
-    or null. Codes are compared exactly as stored.
-
-    The rule table is a fixed code table; it is collected (size checked) and compiled into
-    one ordered CASE expression, so grouping needs no join and no shuffle."""
+def diagnosis_rules(dx_rules: DataFrame) -> list:
+    """The grouping rules, collected once. The rule table is a fixed code table; its size is
+    checked because every rule becomes a branch of one expression."""
     rules = dx_rules.select(*RULE_COLUMNS).limit(MAX_LITERAL_ENTRIES + 1).collect()
     if len(rules) > MAX_LITERAL_ENTRIES:
         raise ValueError(f"more than {MAX_LITERAL_ENTRIES} diagnosis rules")
-    code_col = F.col(code) if isinstance(code, str) else code
-    ordered = sorted(rules, key=lambda r: (r["priority"], r["rule_id"]))
-    branches = [(_rule_matches(code_col, r["kind"], r["code_from"], r["code_to"]), r["group_name"])
-                for r in ordered]
-    if not branches:
+    return rules
+
+
+def diagnosis_group(rules, code: str = "icd9_code") -> Column:
+    """Column giving the group of the first matching rule (lowest priority, then rule id),
+    or null. Codes are compared exactly as stored. ``rules`` is the rule table or its
+    collected rows; the rules compile into one ordered CASE expression, so grouping needs
+    no join and no shuffle."""
+    if isinstance(rules, DataFrame):
+        rules = diagnosis_rules(rules)
+    if not rules:
         return F.lit(None).cast("string")
-    return reduce(lambda acc, b: acc.when(b[0], F.lit(b[1])),
-                  branches[1:], F.when(branches[0][0], F.lit(branches[0][1])))
+    code_sql = f"`{code}`"
+    ordered = sorted(rules, key=lambda r: (r["priority"], r["rule_id"]))
+    branches = " ".join(
+        f"WHEN {_rule_condition(code_sql, r['kind'], r['code_from'], r['code_to'])}"
+        f" THEN {_sql_text(r['group_name'])}" for r in ordered)
+    return F.expr(f"CASE {branches} END")
 
 
-def group_diagnoses(diagnoses: DataFrame, dx_rules: DataFrame) -> DataFrame:
+def group_diagnoses(diagnoses: DataFrame, dx_rules) -> DataFrame:
     """Each diagnosis with its study group; codes no rule matches are dropped, repeated
     codes are all kept."""
     return (diagnoses.select("row_id", "subject_id", "icd9_code",
@@ -100,14 +111,14 @@ def group_diagnoses(diagnoses: DataFrame, dx_rules: DataFrame) -> DataFrame:
             .where(F.col("group_name").isNotNull()))
 
 
-def select_diagnoses(diagnoses: DataFrame, dx_rules: DataFrame) -> DataFrame:
+def select_diagnoses(diagnoses: DataFrame, dx_rules) -> DataFrame:
     """The diagnoses some grouping rule matches, unchanged. Uses the same expression as
     ``group_diagnoses``, so both keep exactly the same rows."""
     return (diagnoses.where(diagnosis_group(dx_rules).isNotNull())
             .select("row_id", "subject_id", "icd9_code"))
 
 
-def unmatched_diagnosis_codes(diagnoses: DataFrame, dx_rules: DataFrame) -> DataFrame:
+def unmatched_diagnosis_codes(diagnoses: DataFrame, dx_rules) -> DataFrame:
     """Codes, exactly as stored, that no rule matches, with row and patient counts."""
     return (diagnoses.where(diagnosis_group(dx_rules).isNull())
             .groupBy("icd9_code")

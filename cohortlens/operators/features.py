@@ -14,11 +14,12 @@ from cohortlens.operators.lookup import in_window, join_per_patient
 FEATURE_COLUMNS = ["subject_id", "feature", "value"]
 
 
-def window_rows(rows: DataFrame, index_times: DataFrame, window_hours: int) -> DataFrame:
+def window_rows(rows: DataFrame, index_times: DataFrame, window_hours: int,
+                index_rows: int | None = None) -> DataFrame:
     """Rows with index_ts - window_hours <= charttime <= index_ts, both ends inclusive;
     patients without an index contribute nothing."""
     idx = index_times.select("subject_id", "index_ts")
-    return (join_per_patient(rows, idx)
+    return (join_per_patient(rows, idx, rows=index_rows)
             .where(in_window(F.col("charttime"), F.col("index_ts"), hours(window_hours)))
             .drop("index_ts"))
 
@@ -50,11 +51,11 @@ def labeled_features(labels: DataFrame, *feature_tables: DataFrame) -> DataFrame
         "subject_id", "label", "feature", "value")
 
 
-def last_values(rows: DataFrame, index_times: DataFrame) -> DataFrame:
+def last_values(rows: DataFrame, index_times: DataFrame, index_rows: int | None = None) -> DataFrame:
     """Latest value of each concept at or before the index (largest value on a tied time),
     with its age in whole minutes."""
     idx = index_times.select("subject_id", "index_ts")
-    latest = (join_per_patient(rows, idx)
+    latest = (join_per_patient(rows, idx, rows=index_rows)
               .where(F.col("charttime") <= F.col("index_ts"))
               .groupBy("subject_id", "concept")
               .agg(F.max(F.struct("charttime", "valuenum", "index_ts")).alias("m")))

@@ -7,10 +7,11 @@ join falls back to a shuffle join that Spark plans and adaptive execution re-pla
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.storage import materialize
 
 # Code tables up to this many entries become literal sets or maps inside the scan's
 # filter and projection (pushed to Parquet, no join at all).
@@ -20,53 +21,66 @@ MAX_LITERAL_ENTRIES = 5_000
 MAX_BROADCAST_ROWS = 2_000_000
 
 
-def small_pairs(table: DataFrame, key: str, value: str | None, limit: int = MAX_LITERAL_ENTRIES):
-    """Collect a small code table as a list of (key, value) pairs, or None if it is larger
-    than ``limit`` rows (the caller then joins instead)."""
-    cols = [key] if value is None else [key, value]
-    rows = table.select(*cols).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return [(r[0], None if value is None else r[1]) for r in rows]
+@dataclass(frozen=True)
+class CodeTable:
+    """A small (key, value) code table. Within the size limit it is held as literal pairs,
+    which become a set or map inside the scan's filter and projection; above it only the
+    DataFrame is kept and lookups become joins."""
+
+    frame: DataFrame
+    pairs: tuple | None
+
+    @classmethod
+    def of(cls, table: DataFrame, key: str, value: str | None = None,
+           limit: int = MAX_LITERAL_ENTRIES) -> "CodeTable":
+        cols = [F.col(key).alias("key")]
+        cols.append((F.col(value) if value else F.lit(None)).alias("value"))
+        frame = table.select(*cols).where(F.col("key").isNotNull()).distinct()
+        rows = frame.limit(limit + 1).collect()
+        pairs = None if len(rows) > limit else tuple((r["key"], r["value"]) for r in rows)
+        return cls(frame, pairs)
+
+    @property
+    def keys(self) -> list:
+        return [k for k, _ in self.pairs]
 
 
-def keep_listed(rows: DataFrame, column: str, table: DataFrame, key: str) -> DataFrame:
-    """Rows whose ``column`` equals a ``key`` of ``table`` (a semi join)."""
-    pairs = small_pairs(table, key, None)
-    if pairs is not None:
-        return rows.where(F.col(column).isin([k for k, _ in pairs if k is not None]))
-    return rows.join(table.select(F.col(key).alias("__key")).distinct(),
+def keep_listed(rows: DataFrame, column: str, codes: CodeTable) -> DataFrame:
+    """Rows whose ``column`` equals a key of ``codes`` (a semi join)."""
+    if codes.pairs is not None:
+        return rows.where(F.col(column).isin(codes.keys))
+    return rows.join(codes.frame.select(F.col("key").alias("__key")),
                      F.col(column) == F.col("__key"), "left_semi")
 
 
-def attach_code(rows: DataFrame, column: str, table: DataFrame, key: str, value: str,
-                alias: str) -> DataFrame:
-    """Inner join of ``rows`` to a small (key, value) table: adds ``alias`` = value and drops
-    rows whose key is not in the table."""
-    pairs = small_pairs(table, key, value)
-    if pairs is not None:
-        keys = [k for k, v in pairs if k is not None and v is not None]
-        if not keys:
+def attach_code(rows: DataFrame, column: str, codes: CodeTable, alias: str) -> DataFrame:
+    """Inner join of ``rows`` to a (key, value) code table: adds ``alias`` = value and drops
+    rows whose key is absent or maps to null."""
+    if codes.pairs is not None:
+        kept = [(k, v) for k, v in codes.pairs if v is not None]
+        if not kept:
             return rows.where(F.lit(False)).withColumn(alias, F.lit(None).cast("string"))
-        mapping = F.create_map(*[F.lit(x) for k, v in pairs if k is not None and v is not None
-                                 for x in (k, v)])
-        return rows.where(F.col(column).isin(keys)).withColumn(alias, mapping[F.col(column)])
-    right = table.select(F.col(key).alias("__key"), F.col(value).alias(alias)).distinct()
+        mapping = F.create_map(*[F.lit(x) for pair in kept for x in pair])
+        return rows.where(F.col(column).isin([k for k, _ in kept])) \
+            .withColumn(alias, mapping[F.col(column)])
+    right = codes.frame.where(F.col("value").isNotNull()) \
+        .select(F.col("key").alias("__key"), F.col("value").alias(alias))
     return rows.join(right, F.col(column) == F.col("__key"), "inner").drop("__key")
 
 
 def join_per_patient(facts: DataFrame, per_patient: DataFrame, how: str = "inner",
-                     on: str = "subject_id") -> DataFrame:
+                     on: str = "subject_id", rows: int | None = None) -> DataFrame:
     """Join a large fact table to a table with one row per patient.
 
-    The per-patient table is computed once (checkpointed) and counted. When it is small it
-    is broadcast, so the fact table is never shuffled by patient; otherwise it is a shuffle
-    join, where adaptive execution splits a patient holding a large share of the rows.
+    The per-patient table should already be materialized; its row count (``rows``, or
+    counted here) decides the strategy. When small it is broadcast, so the fact table is
+    never shuffled by patient; otherwise it is a shuffle join, where adaptive execution
+    splits a patient holding a large share of the rows.
     """
-    small = materialize(per_patient)
-    if small.count() <= MAX_BROADCAST_ROWS:
-        small = F.broadcast(small)
-    return facts.join(small, on, how)
+    n = per_patient.count() if rows is None else rows
+    if n <= MAX_BROADCAST_ROWS:
+        per_patient = F.broadcast(per_patient)
+    return facts.join(per_patient, on, how)
 
 
 def in_window(ts: Column, end: Column, length: Column) -> Column:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from cohortlens.config import CORRECTED, LITERAL
 from cohortlens.operators import concepts, features
+from cohortlens.operators import model
+from cohortlens.plans.modeling import ModelRun, PatientVectors, patient_vectors, with_split
 from cohortlens.plans.study import Study
 from cohortlens.sources.tables import ClinicalTables
 
@@ -44,7 +46,7 @@ def lab_allowed_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 def select_diagnoses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Diagnoses whose code matches a grouping rule, unchanged."""
     st = _literal(spark, tables_dir)
-    return concepts.select_diagnoses(st.diagnoses(), st.tables.dx_rules)
+    return concepts.select_diagnoses(st.diagnoses(), st.codes.rules)
 
 
 def group_diagnoses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,7 +57,7 @@ def group_diagnoses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unmatched_diagnosis_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Codes no rule matches, with how often they occur."""
     st = _literal(spark, tables_dir)
-    return concepts.unmatched_diagnosis_codes(st.diagnoses(), st.tables.dx_rules)
+    return concepts.unmatched_diagnosis_codes(st.diagnoses(), st.codes.rules)
 
 
 def chart_concepts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,3 +225,90 @@ def encoded_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled features with names replaced by dictionary ids (literal)."""
     lf = _literal(spark, tables_dir).labeled_features()
     return features.encode_features(lf, features.feature_dictionary(lf))
+
+
+# Vectors and model ------------------------------------------------------------------------
+
+def _literal_vectors(st: Study) -> PatientVectors:
+    """Literal vectors: only patients with a feature get one (inner join to labels)."""
+    return patient_vectors(st.labeled_features(), keep_featureless=False)
+
+
+def _literal_run(spark: SparkSession, tables_dir: str, solver: str = "sgd") -> ModelRun:
+    return ModelRun(_literal_vectors(_literal(spark, tables_dir)).vectors, LITERAL, solver)
+
+
+def assemble_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One fixed-width vector per patient with features (literal)."""
+    return _literal_vectors(_literal(spark, tables_dir)).vectors.select("subject_id", "features")
+
+
+def preview_vectors(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame:
+    """The ``n`` patient vectors with the smallest subject_id, for inspection."""
+    return assemble_vectors(spark, tables_dir).orderBy("subject_id").limit(n)
+
+
+def attach_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patient vectors with their labels; patients without a vector drop out (literal)."""
+    return _literal_vectors(_literal(spark, tables_dir)).vectors
+
+
+def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled patients split about 60/40 by a seeded hash of the patient id."""
+    return with_split(attach_labels(spark, tables_dir), LITERAL).select(
+        "subject_id", "label", "is_train")
+
+
+def standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector position scaled to mean 0 and deviation 1 over all patients (literal)."""
+    return _literal_run(spark, tables_dir).scaled.select("subject_id", "label", "features")
+
+
+def standardize_on_train(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corrected vectors scaled with training-patient statistics; featureless patients
+    keep zero vectors."""
+    pv = patient_vectors(_corrected(spark, tables_dir).labeled_features(), keep_featureless=True)
+    return ModelRun(pv.vectors, CORRECTED).scaled.select("subject_id", "label", "is_train",
+                                                         "features")
+
+
+def pca_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top principal components of the standardised literal vectors."""
+    comps, variances = _literal_run(spark, tables_dir).pca
+    return model.components_frame(spark, comps, variances)
+
+
+def pca_project(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standardised literal vectors projected on the components, not centred."""
+    return _literal_run(spark, tables_dir).projected.select("subject_id", "label", "projected")
+
+
+def svm_train(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weights of the linear SVM after 100 full-batch subgradient steps."""
+    w = _literal_run(spark, tables_dir).weights
+    return spark.createDataFrame([(j, float(v)) for j, v in enumerate(w)], "j int, weight double")
+
+
+def svm_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out patients scored by their raw margin."""
+    return _literal_run(spark, tables_dir).test_scores()
+
+
+def score_all_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every labelled patient scored by the trained model."""
+    return _literal_run(spark, tables_dir).scored
+
+
+def _auc_frame(spark: SparkSession, auc, n_pos: int, n_neg: int) -> DataFrame:
+    return spark.createDataFrame([(auc, n_pos, n_neg)], "auc double, n_pos bigint, n_neg bigint")
+
+
+def area_under_roc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact area under the ROC curve of the held-out scores, with class counts."""
+    return _auc_frame(spark, *_literal_run(spark, tables_dir).auc())
+
+
+def approx_area_under_roc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ROC area from at most 1,000 score thresholds, for very large test sets."""
+    auc, _, _ = _literal_run(spark, tables_dir).auc(bins=1000)
+    return spark.createDataFrame([(auc,)], "auc double")

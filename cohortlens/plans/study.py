@@ -8,6 +8,7 @@ tables are joined to it.
 
 from __future__ import annotations
 
+import functools
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from cohortlens.config import CORRECTED, LITERAL, StudyPreset
 from cohortlens.operators import cohort, concepts, episodes, features
 from cohortlens.operators.concepts import CHART_TABLE, LAB_TABLE
+from cohortlens.operators.lookup import CodeTable
 from cohortlens.sources import ingest
 from cohortlens.sources.ingest import collapse_copies
 from cohortlens.sources.tables import ClinicalTables
@@ -24,12 +26,53 @@ from cohortlens.storage import materialize
 CONCEPT_COLUMNS = ["row_id", "subject_id", "itemid", "charttime", "valuenum", "concept"]
 
 
+def _memo(method):
+    """Build a step's DataFrame once per study object and argument list, so later steps
+    share one plan object instead of re-analysing a copy."""
+    @functools.wraps(method)
+    def wrapper(self, *args, **kwargs):
+        key = (method.__name__, args, tuple(sorted(kwargs.items())))
+        cache = self.__dict__.setdefault("_memo", {})
+        if key not in cache:
+            cache[key] = method(self, *args, **kwargs)
+        return cache[key]
+    return wrapper
+
+
+class StudyCodes:
+    """The code tables of one set of source tables, each collected once (size checked)."""
+
+    def __init__(self, tables: ClinicalTables):
+        self.tables = tables
+        self._items: dict = {}
+
+    @cached_property
+    def chart_list(self) -> CodeTable:
+        return concepts.listed_item_ids(self.tables.allow_lists, "chart")
+
+    @cached_property
+    def lab_list(self) -> CodeTable:
+        return concepts.listed_item_ids(self.tables.allow_lists, "lab")
+
+    def items(self, table: str, dropped: tuple[str, ...] = ()) -> CodeTable:
+        key = (table, dropped)
+        if key not in self._items:
+            self._items[key] = concepts.concept_items(self.tables.d_items, table, dropped)
+        return self._items[key]
+
+    @cached_property
+    def rules(self) -> list:
+        return concepts.diagnosis_rules(self.tables.dx_rules)
+
+
 class Study:
     """Every step of the study for one set of tables under one preset."""
 
-    def __init__(self, tables: ClinicalTables, preset: StudyPreset = CORRECTED):
+    def __init__(self, tables: ClinicalTables, preset: StudyPreset = CORRECTED,
+                 codes: StudyCodes | None = None):
         self.tables = tables
         self.preset = preset
+        self.codes = codes or StudyCodes(tables)
 
     @classmethod
     def read(cls, spark: SparkSession, tables_dir: str, preset: StudyPreset = CORRECTED) -> "Study":
@@ -37,88 +80,104 @@ class Study:
 
     def under(self, preset: StudyPreset) -> "Study":
         """The same tables under another preset."""
-        return Study(self.tables, preset)
+        return Study(self.tables, preset, self.codes)
 
     # Validated inputs -------------------------------------------------------------------
 
+    @_memo
     def chart_readings(self) -> DataFrame:
         return ingest.chart_readings(self.tables.chartevents)
 
+    @_memo
     def lab_results(self) -> DataFrame:
         return ingest.lab_results(self.tables.labevents)
 
+    @_memo
     def diagnoses(self) -> DataFrame:
         return ingest.diagnoses(self.tables.diagnoses_icd)
 
     # Codes and concepts ------------------------------------------------------------------
 
+    @_memo
     def chart_allowed(self, collapse: bool = True) -> DataFrame:
         rows = concepts.keep_allowed(ingest.valid_chart_rows(self.tables.chartevents),
-                                     self.tables.allow_lists, "chart")
+                                     self.codes.chart_list)
         return collapse_copies(rows) if collapse else rows
 
+    @_memo
     def lab_allowed(self, collapse: bool = True) -> DataFrame:
         rows = concepts.keep_allowed(ingest.valid_lab_rows(self.tables.labevents),
-                                     self.tables.allow_lists, "lab")
+                                     self.codes.lab_list)
         return collapse_copies(rows) if collapse else rows
 
+    @_memo
     def chart_concepts(self, collapse: bool = True) -> DataFrame:
         """Chart readings with a concept. Literal: allow-listed items only and urine output
         lost. Corrected: every item with a chart concept."""
         p = self.preset
         valid = ingest.valid_chart_rows(self.tables.chartevents)
         if p.use_chart_allow_list:
-            valid = concepts.keep_allowed(valid, self.tables.allow_lists, "chart")
-        rows = concepts.map_concepts(valid, self.tables.d_items, CHART_TABLE,
-                                     p.dropped_chart_concepts).select(*CONCEPT_COLUMNS)
+            valid = concepts.keep_allowed(valid, self.codes.chart_list)
+        items = self.codes.items(CHART_TABLE, p.dropped_chart_concepts)
+        rows = concepts.map_concepts(valid, items).select(*CONCEPT_COLUMNS)
         return collapse_copies(rows) if collapse else rows
 
+    @_memo
     def lab_concepts(self, collapse: bool = True) -> DataFrame:
         valid = concepts.keep_allowed(ingest.valid_lab_rows(self.tables.labevents),
-                                      self.tables.allow_lists, "lab")
-        rows = concepts.map_concepts(valid, self.tables.d_items, LAB_TABLE).select(*CONCEPT_COLUMNS)
+                                      self.codes.lab_list)
+        rows = concepts.map_concepts(valid, self.codes.items(LAB_TABLE)).select(*CONCEPT_COLUMNS)
         return collapse_copies(rows) if collapse else rows
 
+    @_memo
     def grouped_diagnoses(self) -> DataFrame:
-        return concepts.group_diagnoses(self.diagnoses(), self.tables.dx_rules)
+        return concepts.group_diagnoses(self.diagnoses(), self.codes.rules)
 
     # Episodes ----------------------------------------------------------------------------
 
+    @_memo
     def sbp_readings(self, collapse: bool = False) -> DataFrame:
         """Systolic readings of every item with the sbp concept (allow-list not applied)."""
         rows = self.under(self.preset.with_(use_chart_allow_list=False, dropped_chart_concepts=())) \
             .chart_concepts(collapse=collapse)
         return rows.where(F.col("concept") == self.preset.sbp_concept)
 
+    @_memo
     def sepsis_codes(self) -> DataFrame:
         p = self.preset
         return cohort.patients_with_codes(self.grouped_diagnoses(),
                                           (p.septic_shock_code, p.severe_sepsis_code))
 
+    @_memo
     def severe_sepsis_readings(self, collapse: bool = False) -> DataFrame:
         """Systolic readings of severe-sepsis patients: the input of case finding."""
         severe = self.sepsis_codes().where(F.col("code") == self.preset.severe_sepsis_code)
         return self.sbp_readings(collapse).join(severe.select("subject_id"), "subject_id", "left_semi")
 
+    @_memo
     def episodes(self, readings: DataFrame | None = None) -> DataFrame:
         p = self.preset
         src = self.sbp_readings() if readings is None else readings
         return episodes.sustained_low_episodes(src, p.low_sbp, p.sustain_minutes)
 
+    @_memo
     def episode_spans(self) -> DataFrame:
         p = self.preset
         return episodes.episode_spans(self.sbp_readings(collapse=True), p.low_sbp, p.sustain_minutes)
 
+    @_memo
     def first_low_pressure(self) -> DataFrame:
         sbp = self.chart_concepts(collapse=False).where(F.col("concept") == self.preset.sbp_concept)
         return episodes.first_low(sbp, self.preset.low_sbp)
 
     # Cohort ------------------------------------------------------------------------------
 
+    @_memo
     def study_patients(self) -> DataFrame:
         return cohort.study_patients(self.grouped_diagnoses(), self.lab_concepts(collapse=False),
                                      self.chart_concepts(collapse=False))
 
+    @_memo
     def case_patients(self) -> DataFrame:
         p = self.preset
         if not p.episode_cases:
@@ -126,52 +185,67 @@ class Study:
         return cohort.case_patients(self.sepsis_codes(), p.septic_shock_code, p.severe_sepsis_code,
                                     self.episodes(self.severe_sepsis_readings()))
 
+    @_memo
     def control_patients(self) -> DataFrame:
         return self.study_patients().join(self.case_patients(), "subject_id", "left_anti")
 
     @cached_property
+    @_memo
     def labels(self) -> DataFrame:
         """One label per study patient, checkpointed: it is small and used several times."""
-        return materialize(cohort.cohort_labels(self.study_patients(), self.case_patients()))
+        return materialize(cohort.cohort_labels(self.study_patients(), self.case_patients()),
+                           "labels")
 
     @cached_property
+    @_memo
     def index_times(self) -> DataFrame:
         p = self.preset
         times = cohort.patient_times(self.chart_concepts(collapse=False),
                                      self.lab_concepts(collapse=False), p.sbp_concept, p.low_sbp)
         return materialize(cohort.index_times(self.labels, times, p.case_shift_hours,
-                                              p.control_shift_hours))
+                                              p.control_shift_hours), "index-times")
+
+    @cached_property
+    def index_count(self) -> int:
+        return self.index_times.count()
 
     # Features ----------------------------------------------------------------------------
 
+    @_memo
     def window_chart(self) -> DataFrame:
         rows = features.window_rows(self.chart_concepts(collapse=False), self.index_times,
-                                    self.preset.window_hours)
+                                    self.preset.window_hours, self.index_count)
         return collapse_copies(rows)
 
+    @_memo
     def window_labs(self) -> DataFrame:
         rows = features.window_rows(self.lab_concepts(collapse=False), self.index_times,
-                                    self.preset.window_hours)
+                                    self.preset.window_hours, self.index_count)
         return collapse_copies(rows)
 
+    @_memo
     def chart_means(self) -> DataFrame:
         return features.concept_means(self.window_chart())
 
+    @_memo
     def lab_means(self) -> DataFrame:
         rows = self.window_labs() if self.preset.window_labs else self.lab_concepts()
         return features.concept_means(rows)
 
+    @_memo
     def diagnosis_counts(self) -> DataFrame:
         return features.diagnosis_counts(self.grouped_diagnoses(), self.preset.label_groups_excluded)
 
+    @_memo
     def labeled_features(self) -> DataFrame:
         return features.labeled_features(
             self.labels, self.diagnosis_counts(), features.as_features(self.lab_means()),
             features.as_features(self.chart_means()))
 
+    @_memo
     def last_values(self) -> DataFrame:
         rows = self.chart_concepts(collapse=False).unionByName(self.lab_concepts(collapse=False))
-        return features.last_values(rows, self.index_times)
+        return features.last_values(rows, self.index_times, self.index_count)
 
 
 def literal(spark: SparkSession, tables_dir: str) -> Study:

@@ -25,15 +25,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Compute ``df`` once, write it as Parquet under the shared checkpoint folder and
+    return the written table. This cuts the lineage in one job, and the planner then knows
+    the table's true size.
 
     Without a checkpoint folder the plan is returned unchanged and recomputed where used,
     which is slower but still survives the loss of an executor.
     """
-    if checkpoint_dir(df.sparkSession) is None:
+    spark = df.sparkSession
+    if checkpoint_dir(spark) is None:
         return df
-    return df.checkpoint(eager=True)
+    path = scratch_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
