@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cohortlens.config import CORRECTED, LITERAL
 from cohortlens.operators import concepts, features
 from cohortlens.operators import model
+from cohortlens.plans import jobs
 from cohortlens.plans.modeling import ModelRun, PatientVectors, patient_vectors, with_split
 from cohortlens.plans.study import Study
 from cohortlens.sources.tables import ClinicalTables
@@ -312,3 +313,47 @@ def approx_area_under_roc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ROC area from at most 1,000 score thresholds, for very large test sets."""
     auc, _, _ = _literal_run(spark, tables_dir).auc(bins=1000)
     return spark.createDataFrame([(auc,)], "auc double")
+
+
+# Written tables and whole-study runs ------------------------------------------------------
+
+def ingest_chart_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validated bedside readings, written with their quarantine."""
+    return jobs.ingest_chart_job(spark, tables_dir)
+
+
+def ingest_lab_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed, validated lab results, written with their quarantine."""
+    return jobs.ingest_lab_job(spark, tables_dir)
+
+
+def ingest_diagnoses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Diagnoses with a code, written with their quarantine."""
+    return jobs.ingest_diagnoses_job(spark, tables_dir)
+
+
+def patient_vectors_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Literal patient vectors with labels, written beside their feature dictionary."""
+    return jobs.patient_vectors_job(spark, tables_dir)
+
+
+def export_feature_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corrected labelled features written as CSV and read back."""
+    return jobs.export_feature_csv_job(spark, tables_dir)
+
+
+def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out patients' margins under the literal study; prints the ROC area."""
+    result = jobs.evaluate(spark, tables_dir, LITERAL)
+    print(f"held-out area under ROC = {result.auc}")
+    return result.rows
+
+
+def sepsis_risk_study(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole literal study from raw tables to one held-out ROC area."""
+    return jobs.risk_study(spark, tables_dir, LITERAL)
+
+
+def sepsis_risk_study_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole corrected study from raw tables to one held-out ROC area."""
+    return jobs.risk_study(spark, tables_dir, CORRECTED)
