@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.config import CORRECTED, LITERAL
-from cohortlens.operators import concepts, features
+from cohortlens.operators import concepts, features, reports
 from cohortlens.operators import model
 from cohortlens.plans import jobs
 from cohortlens.plans.modeling import ModelRun, PatientVectors, patient_vectors, with_split
@@ -357,3 +357,74 @@ def sepsis_risk_study(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sepsis_risk_study_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole corrected study from raw tables to one held-out ROC area."""
     return jobs.risk_study(spark, tables_dir, CORRECTED)
+
+
+# Reports ----------------------------------------------------------------------------------
+
+def reading_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Re-delivered and rejected rows per source table and reason, zeros included."""
+    from cohortlens.sources import ingest
+    t = ClinicalTables.read(spark, tables_dir)
+    chart = t.chartevents.select("row_id", ingest.chart_reason().alias("reason"))
+    labs = ingest.typed_lab_rows(t.labevents).select("row_id", "reason")
+    dx = t.diagnoses_icd.select("row_id", F.when(~F.coalesce(ingest.diagnosis_valid(), F.lit(False)),
+                                                 F.lit("missing_code")).alias("reason"))
+    return (reports.rejection_counts(chart, "chartevents", ingest.CHART_REASONS)
+            .unionByName(reports.rejection_counts(labs, "labevents", ingest.LAB_REASONS))
+            .unionByName(reports.rejection_counts(dx, "diagnoses_icd", ingest.DIAGNOSIS_REASONS)))
+
+
+def late_arrival_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: how late bedside readings are stored after they are taken."""
+    from cohortlens.sources import ingest
+    chart = ClinicalTables.read(spark, tables_dir).chartevents
+    rows = ingest.collapse_copies(ingest.valid_chart_rows(chart, ("storetime",)))
+    return reports.late_arrival_summary(rows)
+
+
+def hourly_vital_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly count, mean, min and max of each patient's chart concepts."""
+    return reports.hourly_means(_corrected(spark, tables_dir).chart_concepts())
+
+
+def episodes_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily number of sustained low-pressure episodes and of patients having them."""
+    return reports.episodes_per_day(_corrected(spark, tables_dir).episodes())
+
+
+def _concept_rows(st: Study) -> DataFrame:
+    return st.chart_concepts().unionByName(st.lab_concepts())
+
+
+def concept_value_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distribution summary of each study concept's values."""
+    return reports.concept_value_stats(_concept_rows(_corrected(spark, tables_dir)))
+
+
+def feature_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feature and label: patients with it, their mean, and their share (corrected)."""
+    st = _corrected(spark, tables_dir)
+    return reports.feature_coverage(st.labeled_features(), st.labels)
+
+
+def cohort_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline cohort counts under both presets."""
+    lit, cor = _literal(spark, tables_dir), _corrected(spark, tables_dir)
+    episodes = cor.episodes()
+    return (reports.cohort_counts("literal", lit.labels, lit.index_times, episodes)
+            .unionByName(reports.cohort_counts("corrected", cor.labels, cor.index_times, episodes)))
+
+
+def approx_patients_per_item(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per chart item: exact rows and approximate distinct patients."""
+    return reports.approx_patients_per_item(_literal(spark, tables_dir).chart_readings())
+
+
+def approx_daily_active_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: exact readings and approximate distinct patients."""
+    return reports.approx_daily_active_patients(_literal(spark, tables_dir).chart_readings())
+
+
+def approx_concept_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 5th, 50th and 95th percentiles of each study concept."""
+    return reports.approx_quantiles(_concept_rows(_corrected(spark, tables_dir)))

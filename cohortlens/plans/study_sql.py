@@ -282,3 +282,110 @@ ENCODED_FEATURES_SQL = f"""
 SELECT f.subject_id, d.feature_id, f.value
 FROM ({LABELED_FEATURES_SQL}) f JOIN ({FEATURE_DICTIONARY_SQL}) d USING (feature)
 """
+
+ALLOW_LIST_AUDIT_SQL = f"""
+WITH listed AS (
+  SELECT a.list_name, a.code,
+         CASE a.list_name WHEN 'chart' THEN 'chartevents' ELSE 'labevents' END AS linksto
+  FROM ({_ALLOW_LIST_CODES}) a)
+SELECT l.list_name, l.code,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM d_items i WHERE CAST(i.itemid AS VARCHAR) = l.code)
+              THEN 'listed_unknown'
+            WHEN NOT EXISTS (SELECT 1 FROM d_items i WHERE CAST(i.itemid AS VARCHAR) = l.code
+                             AND i.linksto = l.linksto AND i.concept IS NOT NULL)
+              THEN 'listed_unmapped'
+            ELSE 'listed_mapped' END AS status,
+       (SELECT max(i.concept) FROM d_items i WHERE CAST(i.itemid AS VARCHAR) = l.code
+        AND i.linksto = l.linksto) AS concept
+FROM listed l
+UNION ALL
+SELECT p.list_name, CAST(i.itemid AS VARCHAR), 'mapped_unlisted', i.concept
+FROM d_items i
+JOIN (VALUES ('chart', 'chartevents'), ('lab', 'labevents')) p(list_name, linksto)
+  ON p.linksto = i.linksto
+WHERE i.concept IS NOT NULL
+  AND CAST(i.itemid AS VARCHAR) NOT IN (SELECT code FROM ({_ALLOW_LIST_CODES}) a
+                                        WHERE a.list_name = p.list_name)
+"""
+
+READING_QUALITY_REPORT_SQL = f"""
+WITH reasons(source, reason) AS (VALUES
+  ('chartevents', 'duplicate_copy'), ('chartevents', 'missing_time'),
+  ('chartevents', 'missing_value'), ('chartevents', 'nan_value'),
+  ('labevents', 'duplicate_copy'), ('labevents', 'missing_item'),
+  ('labevents', 'bad_time'), ('labevents', 'bad_value'),
+  ('diagnoses_icd', 'duplicate_copy'), ('diagnoses_icd', 'missing_code')),
+chart AS (SELECT DISTINCT row_id,
+            CASE WHEN charttime IS NULL THEN 'missing_time'
+                 WHEN valuenum IS NULL THEN 'missing_value'
+                 WHEN isnan(valuenum) THEN 'nan_value' END AS reason FROM chartevents),
+lab AS (SELECT DISTINCT row_id,
+          CASE WHEN itemid IS NULL THEN 'missing_item'
+               WHEN charttime IS NULL THEN 'bad_time'
+               WHEN valuenum IS NULL THEN 'bad_value' END AS reason FROM ({_LAB_TYPED})),
+dx AS (SELECT DISTINCT row_id,
+         CASE WHEN icd9_code IS NULL OR icd9_code = '' THEN 'missing_code' END AS reason
+       FROM diagnoses_icd),
+counts AS (
+  SELECT 'chartevents' AS source, 'duplicate_copy' AS reason,
+         (SELECT count(*) FROM chartevents) - (SELECT count(DISTINCT row_id) FROM chartevents) AS n
+  UNION ALL SELECT 'labevents', 'duplicate_copy',
+         (SELECT count(*) FROM labevents) - (SELECT count(DISTINCT row_id) FROM labevents)
+  UNION ALL SELECT 'diagnoses_icd', 'duplicate_copy',
+         (SELECT count(*) FROM diagnoses_icd) - (SELECT count(DISTINCT row_id) FROM diagnoses_icd)
+  UNION ALL SELECT 'chartevents', reason, count(*) FROM chart WHERE reason IS NOT NULL GROUP BY reason
+  UNION ALL SELECT 'labevents', reason, count(*) FROM lab WHERE reason IS NOT NULL GROUP BY reason
+  UNION ALL SELECT 'diagnoses_icd', reason, count(*) FROM dx WHERE reason IS NOT NULL GROUP BY reason)
+SELECT r.source, r.reason, CAST(coalesce(c.n, 0) AS BIGINT) AS n_rows
+FROM reasons r LEFT JOIN counts c USING (source, reason)
+"""
+
+LATE_ARRIVAL_SUMMARY_SQL = """
+WITH r AS (SELECT DISTINCT row_id, charttime, storetime FROM chartevents
+           WHERE charttime IS NOT NULL AND valuenum IS NOT NULL AND NOT isnan(valuenum))
+SELECT CAST(charttime AS DATE) AS day, count(*) AS n_readings, count(storetime) AS n_with_store,
+       count(*) FILTER (WHERE storetime > charttime + INTERVAL 1 HOUR) AS n_late,
+       max(CAST(datesub('second', charttime, storetime) AS BIGINT)) AS max_delay_seconds
+FROM r GROUP BY ALL
+"""
+
+HOURLY_VITAL_MEANS_SQL = f"""
+SELECT subject_id, concept, date_trunc('hour', charttime) AS hour_start, count(*) AS n,
+       avg(valuenum) AS mean_value, min(valuenum) AS min_value, max(valuenum) AS max_value
+FROM ({_CHART_CONCEPTS_CORRECTED}) GROUP BY ALL
+"""
+
+EPISODES_PER_DAY_SQL = f"""
+SELECT CAST(onset_ts AS DATE) AS day, count(*) AS n_episodes, count(DISTINCT subject_id) AS n_patients
+FROM ({_EPISODES}) GROUP BY ALL
+"""
+
+CONCEPT_VALUE_STATS_SQL = f"""
+SELECT concept, count(*) AS n, count(DISTINCT subject_id) AS n_patients, min(valuenum) AS min_value,
+       max(valuenum) AS max_value, avg(valuenum) AS mean_value, stddev_samp(valuenum) AS sd_value
+FROM (SELECT subject_id, concept, valuenum FROM ({_CHART_CONCEPTS_CORRECTED})
+      UNION ALL SELECT subject_id, concept, valuenum FROM ({_LAB_CONCEPTS}))
+GROUP BY concept
+"""
+
+FEATURE_COVERAGE_SQL = f"""
+WITH f AS ({LABELED_FEATURES_CORRECTED_SQL}),
+n AS (SELECT label, count(*) AS n_label FROM ({_LABELS_CORRECTED}) GROUP BY label)
+SELECT f.feature, f.label, count(DISTINCT f.subject_id) AS n_patients, avg(f.value) AS mean_value,
+       count(DISTINCT f.subject_id) / any_value(n.n_label) AS share
+FROM f JOIN n USING (label) WHERE f.feature IS NOT NULL GROUP BY f.feature, f.label
+"""
+
+COHORT_SUMMARY_SQL = f"""
+SELECT 'literal' AS preset, (SELECT count(*) FROM ({_LABELS})) AS n_patients,
+       (SELECT count(*) FROM ({_LABELS}) WHERE label = 1) AS n_cases,
+       (SELECT count(*) FROM ({_LABELS}) WHERE label = 0) AS n_controls,
+       (SELECT count(*) FROM ({_INDEX_TIMES})) AS n_with_index,
+       (SELECT count(*) FROM ({_EPISODES})) AS n_episodes
+UNION ALL
+SELECT 'corrected', (SELECT count(*) FROM ({_LABELS_CORRECTED})),
+       (SELECT count(*) FROM ({_LABELS_CORRECTED}) WHERE label = 1),
+       (SELECT count(*) FROM ({_LABELS_CORRECTED}) WHERE label = 0),
+       (SELECT count(*) FROM ({_INDEX_TIMES_CORRECTED})),
+       (SELECT count(*) FROM ({_EPISODES}))
+"""
