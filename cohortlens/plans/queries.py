@@ -428,3 +428,61 @@ def approx_daily_active_patients(spark: SparkSession, tables_dir: str) -> DataFr
 def approx_concept_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate 5th, 50th and 95th percentiles of each study concept."""
     return reports.approx_quantiles(_concept_rows(_corrected(spark, tables_dir)))
+
+
+# Streams over the delivered readings ------------------------------------------------------
+
+def _chart_source(tables_dir: str) -> str:
+    """The delivered readings as a stream source. A file source watches a folder or a glob;
+    the pattern matches the table whether it is one file or a folder of parts."""
+    return f"{tables_dir.rstrip('/')}/chartevents.parquet*"
+
+
+def stream_chart_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings ingested as a stream into the curated table, never writing a row_id twice."""
+    from cohortlens.storage import scratch_path
+    from cohortlens.streaming.jobs import ingest_stream
+    return ingest_stream(spark, _chart_source(tables_dir), scratch_path(spark, "stream-ingest"))
+
+
+def stream_late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings reaching the stream more than six hours behind the event time seen."""
+    from cohortlens.storage import scratch_path
+    from cohortlens.streaming.jobs import LateReadings
+    job = LateReadings(spark, scratch_path(spark, "stream-late"))
+    job.run(_chart_source(tables_dir))
+    return job.result()
+
+
+def stream_low_pressure_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sustained low-pressure episodes detected from the stream, each emitted once."""
+    from cohortlens.storage import scratch_path
+    from cohortlens.streaming.jobs import LowPressureAlerts
+    tables = ClinicalTables.read(spark, tables_dir)
+    job = LowPressureAlerts(spark, scratch_path(spark, "stream-alerts"), tables.d_items)
+    job.run(_chart_source(tables_dir))
+    job.finish()
+    return job.result()
+
+
+def stream_hourly_vitals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly vital means maintained from the stream, each hour emitted once closed."""
+    from cohortlens.storage import scratch_path
+    from cohortlens.streaming.jobs import HourlyVitals
+    tables = ClinicalTables.read(spark, tables_dir)
+    job = HourlyVitals(spark, scratch_path(spark, "stream-hourly"), tables.d_items)
+    job.run(_chart_source(tables_dir))
+    job.finish()
+    return job.result()
+
+
+def stream_case_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases labelled as their episodes confirm in the stream (corrected rules)."""
+    from cohortlens.storage import scratch_path
+    from cohortlens.streaming.jobs import CaseDetection
+    st = _corrected(spark, tables_dir)
+    job = CaseDetection(spark, scratch_path(spark, "stream-cases"), st.tables.d_items,
+                        st.sepsis_codes())
+    job.run(_chart_source(tables_dir))
+    job.finish()
+    return job.result()

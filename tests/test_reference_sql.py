@@ -8,6 +8,7 @@ import pytest
 
 from cohortlens.plans import queries as q
 from cohortlens.plans import study_sql as sql
+from cohortlens.streaming import stream_sql
 
 TABLES = ["chartevents", "labevents", "diagnoses_icd", "d_items", "allow_lists", "dx_rules"]
 
@@ -61,6 +62,11 @@ PAIRS = {
     "concept_value_stats": "CONCEPT_VALUE_STATS_SQL",
     "feature_coverage": "FEATURE_COVERAGE_SQL",
     "cohort_summary": "COHORT_SUMMARY_SQL",
+    "stream_chart_ingest": "STREAM_CHART_INGEST_SQL",
+    "stream_late_readings": "STREAM_LATE_READINGS_SQL",
+    "stream_low_pressure_alerts": "STREAM_LOW_PRESSURE_ALERTS_SQL",
+    "stream_hourly_vitals": "STREAM_HOURLY_VITALS_SQL",
+    "stream_case_detection": "STREAM_CASE_DETECTION_SQL",
 }
 
 
@@ -97,6 +103,7 @@ def test_query_matches_reference_sql(spark, duck, name):
     for folder, con in duck.items():
         df = getattr(q, name)(spark, folder)
         got = _rows(df.collect())
-        expected = _rows(con.execute(getattr(sql, PAIRS[name])).fetchall())
+        reference = getattr(sql, PAIRS[name], None) or getattr(stream_sql, PAIRS[name])
+        expected = _rows(con.execute(reference).fetchall())
         assert len(got) == len(expected), (folder, name)
         assert got == expected, (folder, name)
