@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions import hour_number, minutes
+from cohortlens.storage import materialize
 
 
 def segment_readings(readings: DataFrame, threshold: float = 90.0) -> DataFrame:
@@ -45,7 +46,9 @@ def segment_readings(readings: DataFrame, threshold: float = 90.0) -> DataFrame:
 
 
 def _runs(readings: DataFrame, threshold: float, sustain_minutes: int):
-    seg = segment_readings(readings, threshold)
+    # Onsets, confirmations and spans all read the numbered readings; numbering them once
+    # and writing the result keeps the scan, sort and window from running once per use.
+    seg = materialize(segment_readings(readings, threshold), "segments")
     members = seg.where(F.col("high") == 0)
     onsets = (members.where(F.col("valuenum") < threshold)
               .groupBy("subject_id", "seg").agg(F.min("charttime").alias("onset_ts")))

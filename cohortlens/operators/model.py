@@ -153,6 +153,7 @@ def svm_sgd(train: DataFrame, iterations: int = 100, step: float = 2.0, reg: flo
     # small training sets do not pay for idle tasks and large ones keep full parallelism.
     parts = max(1, min(rows.rdd.getNumPartitions(), math.ceil(n / ROWS_PER_TASK)))
     points = rows.rdd.coalesce(parts).map(lambda r: LabeledPoint(r[0], r[1])).persist()
+    points.count()  # build the cached points once; training reads them 100 times
     try:
         fitted = SVMWithSGD.train(points, iterations=iterations, step=step, regParam=reg,
                                   miniBatchFraction=1.0, regType="l2", intercept=False,

@@ -15,12 +15,12 @@ from cohortlens.plans.study import Study
 from cohortlens.sources.tables import ClinicalTables
 
 
-def _literal(spark: SparkSession, tables_dir: str) -> Study:
-    return Study.read(spark, tables_dir, LITERAL)
+def _literal(spark: SparkSession, tables_dir: str, reuse_inputs: bool = True) -> Study:
+    return Study.read(spark, tables_dir, LITERAL, reuse_inputs)
 
 
-def _corrected(spark: SparkSession, tables_dir: str) -> Study:
-    return Study.read(spark, tables_dir, CORRECTED)
+def _corrected(spark: SparkSession, tables_dir: str, reuse_inputs: bool = True) -> Study:
+    return Study.read(spark, tables_dir, CORRECTED, reuse_inputs)
 
 
 CONCEPT_OUTPUT = ["row_id", "subject_id", "itemid", "charttime", "valuenum", "concept"]
@@ -63,17 +63,17 @@ def unmatched_diagnosis_codes(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def chart_concepts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allowed chart readings with study concepts; urine output lost (literal)."""
-    return _literal(spark, tables_dir).chart_concepts().select(*CONCEPT_OUTPUT)
+    return _literal(spark, tables_dir, reuse_inputs=False).chart_concepts().select(*CONCEPT_OUTPUT)
 
 
 def chart_concepts_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid chart readings with study concepts, urine output kept (corrected)."""
-    return _corrected(spark, tables_dir).chart_concepts().select(*CONCEPT_OUTPUT)
+    return _corrected(spark, tables_dir, reuse_inputs=False).chart_concepts().select(*CONCEPT_OUTPUT)
 
 
 def lab_concepts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allowed lab results with the three lab concepts."""
-    return _literal(spark, tables_dir).lab_concepts().select(*CONCEPT_OUTPUT)
+    return _literal(spark, tables_dir, reuse_inputs=False).lab_concepts().select(*CONCEPT_OUTPUT)
 
 
 def allow_list_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,7 +121,7 @@ def cohort_labels_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_low_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each patient's first systolic reading strictly below 90."""
-    return _literal(spark, tables_dir).first_low_pressure()
+    return _literal(spark, tables_dir, reuse_inputs=False).first_low_pressure()
 
 
 def index_times(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -384,7 +384,7 @@ def late_arrival_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_vital_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly count, mean, min and max of each patient's chart concepts."""
-    return reports.hourly_means(_corrected(spark, tables_dir).chart_concepts())
+    return reports.hourly_means(_corrected(spark, tables_dir, reuse_inputs=False).chart_concepts())
 
 
 def episodes_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -398,7 +398,7 @@ def _concept_rows(st: Study) -> DataFrame:
 
 def concept_value_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distribution summary of each study concept's values."""
-    return reports.concept_value_stats(_concept_rows(_corrected(spark, tables_dir)))
+    return reports.concept_value_stats(_concept_rows(_corrected(spark, tables_dir, reuse_inputs=False)))
 
 
 def feature_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -427,7 +427,7 @@ def approx_daily_active_patients(spark: SparkSession, tables_dir: str) -> DataFr
 
 def approx_concept_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate 5th, 50th and 95th percentiles of each study concept."""
-    return reports.approx_quantiles(_concept_rows(_corrected(spark, tables_dir)))
+    return reports.approx_quantiles(_concept_rows(_corrected(spark, tables_dir, reuse_inputs=False)))
 
 
 # Streams over the delivered readings ------------------------------------------------------

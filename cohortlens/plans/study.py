@@ -45,6 +45,7 @@ class StudyCodes:
     def __init__(self, tables: ClinicalTables):
         self.tables = tables
         self._items: dict = {}
+        self.concept_rows: dict = {}
 
     @cached_property
     def chart_list(self) -> CodeTable:
@@ -69,18 +70,24 @@ class Study:
     """Every step of the study for one set of tables under one preset."""
 
     def __init__(self, tables: ClinicalTables, preset: StudyPreset = CORRECTED,
-                 codes: StudyCodes | None = None):
+                 codes: StudyCodes | None = None, reuse_inputs: bool = True):
+        """``reuse_inputs`` writes the recognised chart and lab rows once (a narrow table:
+        only concept items, six columns) when a step first needs them, so the several passes
+        of the study read that instead of rescanning the delivered tables. Turn it off for
+        one-pass queries."""
         self.tables = tables
         self.preset = preset
         self.codes = codes or StudyCodes(tables)
+        self.reuse_inputs = reuse_inputs
 
     @classmethod
-    def read(cls, spark: SparkSession, tables_dir: str, preset: StudyPreset = CORRECTED) -> "Study":
-        return cls(ClinicalTables.read(spark, tables_dir), preset)
+    def read(cls, spark: SparkSession, tables_dir: str, preset: StudyPreset = CORRECTED,
+             reuse_inputs: bool = True) -> "Study":
+        return cls(ClinicalTables.read(spark, tables_dir), preset, reuse_inputs=reuse_inputs)
 
     def under(self, preset: StudyPreset) -> "Study":
         """The same tables under another preset."""
-        return Study(self.tables, preset, self.codes)
+        return Study(self.tables, preset, self.codes, self.reuse_inputs)
 
     # Validated inputs -------------------------------------------------------------------
 
@@ -115,18 +122,29 @@ class Study:
         """Chart readings with a concept. Literal: allow-listed items only and urine output
         lost. Corrected: every item with a chart concept."""
         p = self.preset
-        valid = ingest.valid_chart_rows(self.tables.chartevents)
-        if p.use_chart_allow_list:
-            valid = concepts.keep_allowed(valid, self.codes.chart_list)
-        items = self.codes.items(CHART_TABLE, p.dropped_chart_concepts)
-        rows = concepts.map_concepts(valid, items).select(*CONCEPT_COLUMNS)
+        key = ("chart", p.use_chart_allow_list, p.dropped_chart_concepts)
+        rows = self.codes.concept_rows.get(key)
+        if rows is None:
+            valid = ingest.valid_chart_rows(self.tables.chartevents)
+            if p.use_chart_allow_list:
+                valid = concepts.keep_allowed(valid, self.codes.chart_list)
+            items = self.codes.items(CHART_TABLE, p.dropped_chart_concepts)
+            rows = concepts.map_concepts(valid, items).select(*CONCEPT_COLUMNS)
+            if self.reuse_inputs:
+                rows = materialize(rows, "chart-concept-rows")
+                self.codes.concept_rows[key] = rows
         return collapse_copies(rows) if collapse else rows
 
     @_memo
     def lab_concepts(self, collapse: bool = True) -> DataFrame:
-        valid = concepts.keep_allowed(ingest.valid_lab_rows(self.tables.labevents),
-                                      self.codes.lab_list)
-        rows = concepts.map_concepts(valid, self.codes.items(LAB_TABLE)).select(*CONCEPT_COLUMNS)
+        rows = self.codes.concept_rows.get("lab")
+        if rows is None:
+            valid = concepts.keep_allowed(ingest.valid_lab_rows(self.tables.labevents),
+                                          self.codes.lab_list)
+            rows = concepts.map_concepts(valid, self.codes.items(LAB_TABLE)).select(*CONCEPT_COLUMNS)
+            if self.reuse_inputs:
+                rows = materialize(rows, "lab-concept-rows")
+                self.codes.concept_rows["lab"] = rows
         return collapse_copies(rows) if collapse else rows
 
     @_memo

@@ -62,3 +62,29 @@ def read_code_list(spark: SparkSession, path: str) -> DataFrame:
     raw = spark.read.text(path)
     return (raw.select(strip_whitespace("value").alias("item_id"))
             .where(F.col("item_id") != "").distinct())
+
+
+def extract_measurements(spark: SparkSession, view: str, require_item_and_time: bool,
+                         strict: bool = False) -> DataFrame:
+    """Typed (patient_id, item_id, ts, value) rows from a raw header table registered as
+    ``view`` with SUBJECT_ID, ITEMID, CHARTTIME and VALUENUM text columns. Rows need a
+    non-empty VALUENUM; lab extracts (``require_item_and_time``) also need ITEMID and
+    CHARTTIME. Rows whose time or value does not parse are dropped (or raise when strict)."""
+    where = "VALUENUM IS NOT NULL AND VALUENUM <> ''"
+    if require_item_and_time:
+        where += " AND CHARTTIME IS NOT NULL AND CHARTTIME <> '' AND ITEMID IS NOT NULL AND ITEMID <> ''"
+    raw = spark.sql(f"SELECT SUBJECT_ID, ITEMID, CHARTTIME, VALUENUM FROM `{view}` WHERE {where}")
+    typed = raw.select(F.col("SUBJECT_ID").alias("patient_id"), F.col("ITEMID").alias("item_id"),
+                       parse_timestamp_text("CHARTTIME").alias("ts"),
+                       parse_decimal_text("VALUENUM").alias("value"))
+    bad = F.col("ts").isNull() | F.col("value").isNull()
+    if strict:
+        _check_strict(typed, bad, "measurement")
+    return typed.where(~bad)
+
+
+def extract_diagnoses(spark: SparkSession, view: str) -> DataFrame:
+    """(patient_id, code) from a raw header table with SUBJECT_ID and ICD9_CODE text columns,
+    where the code is non-empty; codes stay text."""
+    return spark.sql(f"SELECT SUBJECT_ID AS patient_id, ICD9_CODE AS code FROM `{view}` "
+                     "WHERE ICD9_CODE IS NOT NULL AND ICD9_CODE <> ''")

@@ -23,8 +23,11 @@ DIAGNOSIS_REASONS = ("missing_code",)
 
 
 def collapse_copies(df: DataFrame) -> DataFrame:
-    """One row per row_id. Copies are identical, so any of them may be kept."""
-    return df.dropDuplicates(["row_id"])
+    """One row per row_id. Rows sharing a row_id are identical copies, so a DISTINCT over
+    any projection that keeps row_id leaves exactly one per row_id. It plans as a hash
+    aggregate on the projected columns (partially applied before the shuffle), where keeping
+    "any one row per row_id" would need a sort-based aggregate."""
+    return df.distinct()
 
 
 # Bedside readings -------------------------------------------------------------------------

@@ -60,3 +60,16 @@ def test_csv_round_trip(spark, scratch):
             assert len(parts) == 1
         with open(os.path.join(path, parts[0])) as f:
             assert f.readline().strip() == "subject_id,label,feature,value"
+
+
+def test_header_extracts(spark, scratch):
+    # made-up raw rows in the header layout: an empty value, an empty time, a junk number
+    chart = _write(os.path.join(scratch, "CHART.csv"),
+                   "ROW_ID,SUBJECT_ID,ITEMID,CHARTTIME,VALUENUM\n1,7,211,2024-01-03 07:59:59,70\n"
+                   "2,7,211,2024-01-03 08:00:00,\n3,8,51,,85\n4,8,51,2024-01-03 08:00:00,x\n")
+    csv_files.read_csv_table(spark, chart, "chart_raw")
+    rows = csv_files.extract_measurements(spark, "chart_raw", require_item_and_time=False).collect()
+    assert [(r.patient_id, r.value) for r in rows] == [("7", 70.0)]
+    dx = _write(os.path.join(scratch, "DX.csv"), "SUBJECT_ID,ICD9_CODE\n1,042\n2,\n")
+    csv_files.read_csv_table(spark, dx, "dx_raw")
+    assert [tuple(r) for r in csv_files.extract_diagnoses(spark, "dx_raw").collect()] == [("1", "042")]
