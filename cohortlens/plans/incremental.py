@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -19,6 +19,7 @@ from cohortlens.config import CORRECTED, StudyPreset
 from cohortlens.plans.study import Study
 from cohortlens.sources import ingest
 from cohortlens.sources.tables import ClinicalTables
+from cohortlens.storage import materialize
 
 
 def _bucket(col: str, buckets: int):
@@ -32,32 +33,49 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def append_new_rows(spark: SparkSession, rows: DataFrame, path: str, buckets: int,
-                    partition_by: tuple[str, ...] = ()) -> None:
-    """Append the rows whose row_id the table at ``path`` does not hold yet, stored by
-    row_id bucket so the check reads only the buckets the batch touches. Copies of a
+# Stored rows are partitioned by row_id range. Delivery ids grow over time, so a new batch
+# touches only the latest few ranges and the duplicate check reads only those partitions.
+ROW_RANGE = 50_000_000
+MAX_PRUNED_RANGES = 10_000
+
+
+def _row_range() -> Column:
+    return F.floor(F.col("row_id") / F.lit(ROW_RANGE)).cast("long")
+
+
+def append_new_rows(spark: SparkSession, rows: DataFrame, path: str,
+                    partition_by: tuple[str, ...] = (), extra: dict | None = None) -> None:
+    """Append the rows whose row_id the table at ``path`` does not hold yet. Copies of a
     row_id are identical, so keeping the stored one equals replacing it; replaying a batch
-    appends nothing."""
-    rows = ingest.collapse_copies(rows).withColumn("bucket", _bucket("row_id", buckets))
+    appends nothing. The check reads only the row_id ranges the batch touches (listed on
+    the driver when there are at most MAX_PRUNED_RANGES of them, else all)."""
+    rows = ingest.collapse_copies(rows).withColumn("row_range", _row_range())
+    for name, col in (extra or {}).items():
+        rows = rows.withColumn(name, col)
+    rows = materialize(rows, "delivery")
     existing = _read_or_none(spark, path)
     if existing is not None:
-        rows = rows.join(existing.select("bucket", "row_id"), ["bucket", "row_id"], "left_anti")
-    rows.write.mode("append").partitionBy(*partition_by, "bucket").parquet(path)
+        ranges = [r[0] for r in rows.select("row_range").distinct()
+                  .limit(MAX_PRUNED_RANGES + 1).collect()]
+        stored = existing.select("row_range", "row_id")
+        if len(ranges) <= MAX_PRUNED_RANGES:
+            stored = stored.where(F.col("row_range").isin(ranges))
+        rows = rows.join(stored, ["row_range", "row_id"], "left_anti")
+    rows.write.mode("append").partitionBy(*partition_by, "row_range").parquet(path)
 
 
 class ReadingsStore:
     """Curated bedside readings keyed by row_id, with invalid rows quarantined beside them
     (one table partitioned by status, as the batch ingest writes it)."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.buckets = buckets
 
     def merge(self, batch: DataFrame) -> None:
         rows = batch.select(*ingest.CHART_COLUMNS, F.coalesce(ingest.chart_reason(), F.lit("valid"))
                             .alias("status"))
-        append_new_rows(self.spark, rows, self.path, self.buckets, ("status",))
+        append_new_rows(self.spark, rows, self.path, ("status",))
 
     def readings(self) -> DataFrame:
         return (self.spark.read.parquet(self.path).where(F.col("status") == "valid")
@@ -97,8 +115,11 @@ class FeatureStore:
         unknown = set(batch) - set(DELIVERED)
         if unknown:
             raise ValueError(f"not a delivered table: {sorted(unknown)}")
+        patient_bucket = {"bucket": _bucket("subject_id", self.buckets)}
         for name, rows in batch.items():
-            append_new_rows(self.spark, rows, self._received(name), self.buckets)
+            # received rows are stored by patient bucket, so recomputing a few patients
+            # reads only their buckets
+            append_new_rows(self.spark, rows, self._received(name), ("bucket",), patient_bucket)
         mentioned = [rows.select("subject_id") for rows in batch.values()]
         if not mentioned:
             return
@@ -111,13 +132,15 @@ class FeatureStore:
         affected = self.spark.read.parquet(f"{staging}/affected")
 
         # Recompute the affected patients from everything received for them.
+        touched = [r[0] for r in affected.select("bucket").distinct().collect()]
         delivered = {}
         for name in DELIVERED:
             received = _read_or_none(self.spark, self._received(name))
             if received is None:
-                received = self.codes._get(name).limit(0)
-            delivered[name] = received.drop("bucket").join(
-                affected.select("subject_id"), "subject_id", "left_semi")
+                received = getattr(self.codes, name).limit(0)
+            else:
+                received = received.where(F.col("bucket").isin(touched)).drop("bucket", "row_range")
+            delivered[name] = received.join(affected.select("subject_id"), "subject_id", "left_semi")
         tables = ClinicalTables(self.spark, None, **delivered, d_items=self.codes.d_items,
                                 allow_lists=self.codes.allow_lists, dx_rules=self.codes.dx_rules)
         fresh = Study(tables, self.preset).labeled_features() \
@@ -127,8 +150,7 @@ class FeatureStore:
         content = fresh
         existing = _read_or_none(self.spark, self.features_path)
         if existing is not None:
-            touched = affected.select("bucket").distinct()
-            kept = (existing.join(touched, "bucket", "left_semi")
+            kept = (existing.where(F.col("bucket").isin(touched))
                     .join(affected.select("subject_id"), "subject_id", "left_anti"))
             content = kept.select(*FEATURE_COLUMNS, "bucket").unionByName(fresh)
         content.write.parquet(f"{staging}/features")

@@ -22,7 +22,7 @@ def _by_row_id_thirds(df):
 
 def test_readings_store_merges_and_ignores_replays(spark, data_dir, tmp_path):
     chart = ClinicalTables.read(spark, os.path.join(data_dir, "sf0.001")).chartevents
-    store = ReadingsStore(spark, str(tmp_path / "store"), buckets=4)
+    store = ReadingsStore(spark, str(tmp_path / "store"))
     parts = _by_row_id_thirds(chart)
     for p in parts + [parts[0], chart]:
         store.merge(p)
