@@ -39,18 +39,20 @@ def _dot_sql(array_col: str, weights) -> str:
 
 def column_stats(vectors: DataFrame, column: str = "features") -> tuple[np.ndarray, np.ndarray, int]:
     """Mean and sample standard deviation of every position (NaN where undefined), and the
-    row count. Computed as one grouped aggregate over (position, value) pairs, partially
+    row count, from one grouped aggregate over (position, value) pairs, partially
     aggregated on each task before the shuffle."""
     pairs = vectors.select(F.posexplode(column).alias("i", "x"))
-    stats = (pairs.groupBy("i").agg(F.avg("x").alias("m"), F.stddev_samp("x").alias("s"))
+    stats = (pairs.groupBy("i").agg(F.avg("x").alias("m"), F.stddev_samp("x").alias("s"),
+                                    F.count(F.lit(1)).alias("n"))
              .collect())
-    n = vectors.count()
     width = (max(r["i"] for r in stats) + 1) if stats else 0
     mean = np.zeros(width)
     sd = np.full(width, np.nan)
+    n = 0
     for r in stats:
         mean[r["i"]] = r["m"]
         sd[r["i"]] = np.nan if r["s"] is None else r["s"]
+        n = max(n, r["n"])
     return mean, sd, n
 
 
@@ -67,22 +69,30 @@ def scale_columns(vectors: DataFrame, mean: np.ndarray, sd: np.ndarray,
 # Principal components -------------------------------------------------------------------
 
 def covariance(vectors: DataFrame, column: str = "features") -> tuple[np.ndarray, np.ndarray, int]:
-    """Sample covariance matrix of the rows, centred on their mean (two passes, so large
-    means do not cancel), with the mean and the row count."""
-    mean, _, n = column_stats(vectors, column)
-    d = len(mean)
-    if n < 2 or d == 0:
-        return np.zeros((d, d)), mean, n
-    centred = vectors.select(F.expr(
-        f"zip_with({column}, {_array_sql(mean)}, (x, m) -> x - m)").alias("c"))
-    products = (centred.select(F.posexplode("c").alias("i", "xi"), "c")
-                .select("i", F.posexplode("c").alias("j", "xj"), "xi")
-                .where(F.col("j") >= F.col("i"))
-                .groupBy("i", "j").agg(F.sum(F.col("xi") * F.col("xj")).alias("s"))
-                .collect())
-    cov = np.zeros((d, d))
-    for r in products:
-        cov[r["i"], r["j"]] = cov[r["j"], r["i"]] = r["s"] / (n - 1)
+    """Sample covariance matrix of the rows, with their mean and count, from one grouped
+    aggregate over position pairs (i <= j): sums of products, sums and counts, partially
+    aggregated before the shuffle. Meant for standardised rows, whose means are near 0, so
+    the one-pass formula loses no precision."""
+    pairs = (vectors.select(F.posexplode(column).alias("i", "xi"), F.col(column).alias("v"))
+             .select("i", "xi", F.posexplode("v").alias("j", "xj"))
+             .where(F.col("j") >= F.col("i"))
+             .groupBy("i", "j")
+             .agg(F.sum(F.col("xi") * F.col("xj")).alias("sxy"), F.sum("xi").alias("sx"),
+                  F.count(F.lit(1)).alias("n"))
+             .collect())
+    d = (max(r["j"] for r in pairs) + 1) if pairs else 0
+    sums = np.zeros(d)
+    prods = np.zeros((d, d))
+    n = 0
+    for r in pairs:
+        prods[r["i"], r["j"]] = prods[r["j"], r["i"]] = r["sxy"]
+        if r["i"] == r["j"]:
+            sums[r["i"]] = r["sx"]
+            n = max(n, r["n"])
+    if n < 2:
+        return np.zeros((d, d)), (sums / n if n else sums), n
+    mean = sums / n
+    cov = (prods - n * np.outer(mean, mean)) / (n - 1)
     return cov, mean, n
 
 
@@ -153,7 +163,6 @@ def svm_sgd(train: DataFrame, iterations: int = 100, step: float = 2.0, reg: flo
     # small training sets do not pay for idle tasks and large ones keep full parallelism.
     parts = max(1, min(rows.rdd.getNumPartitions(), math.ceil(n / ROWS_PER_TASK)))
     points = rows.rdd.coalesce(parts).map(lambda r: LabeledPoint(r[0], r[1])).persist()
-    points.count()  # build the cached points once; training reads them 100 times
     try:
         fitted = SVMWithSGD.train(points, iterations=iterations, step=step, regParam=reg,
                                   miniBatchFraction=1.0, regType="l2", intercept=False,

@@ -98,7 +98,7 @@ def evaluate(spark: SparkSession, tables_dir: str, preset: StudyPreset = LITERAL
     vectors and the scaler and PCA see training rows only."""
     study = Study.read(spark, tables_dir, preset)
     pv = patient_vectors(study.labeled_features(), keep_featureless=preset.keep_featureless)
-    run = ModelRun(pv.vectors, preset, solver)
+    run = ModelRun(pv.vectors, preset, solver, width=pv.width)
     auc, n_pos, n_neg = run.auc()
     return Holdout(run.test_scores(), auc, n_pos, n_neg)
 

@@ -49,12 +49,15 @@ class ModelRun:
     Each step is built on first use; tables used by several steps are materialized. The
     preset decides whether the scaler and PCA see all rows or training rows only."""
 
-    def __init__(self, vectors: DataFrame, preset: StudyPreset, solver: str = "sgd"):
+    def __init__(self, vectors: DataFrame, preset: StudyPreset, solver: str = "sgd",
+                 width: int | None = None):
         if solver not in ("sgd", "lbfgs"):
             raise ValueError(f"unknown solver {solver!r}")
         self.vectors = vectors
         self.preset = preset
         self.solver = solver
+        if width is not None:
+            self.width = width
 
     @cached_property
     def split(self) -> DataFrame:

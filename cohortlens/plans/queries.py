@@ -235,8 +235,10 @@ def _literal_vectors(st: Study) -> PatientVectors:
     return patient_vectors(st.labeled_features(), keep_featureless=False)
 
 
-def _literal_run(spark: SparkSession, tables_dir: str, solver: str = "sgd") -> ModelRun:
-    return ModelRun(_literal_vectors(_literal(spark, tables_dir)).vectors, LITERAL, solver)
+def _literal_run(spark: SparkSession, tables_dir: str, solver: str = "sgd",
+                 preset=LITERAL) -> ModelRun:
+    pv = _literal_vectors(_literal(spark, tables_dir))
+    return ModelRun(pv.vectors, preset, solver, width=pv.width)
 
 
 def assemble_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -254,9 +256,11 @@ def attach_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _literal_vectors(_literal(spark, tables_dir)).vectors
 
 
-def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_test_split(spark: SparkSession, tables_dir: str, seed: str = "42",
+                     fraction: float = 0.6) -> DataFrame:
     """Labelled patients split about 60/40 by a seeded hash of the patient id."""
-    return with_split(attach_labels(spark, tables_dir), LITERAL).select(
+    preset = LITERAL.with_(split_seed=seed, train_fraction=fraction)
+    return with_split(attach_labels(spark, tables_dir), preset).select(
         "subject_id", "label", "is_train")
 
 
@@ -269,13 +273,13 @@ def standardize_on_train(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Corrected vectors scaled with training-patient statistics; featureless patients
     keep zero vectors."""
     pv = patient_vectors(_corrected(spark, tables_dir).labeled_features(), keep_featureless=True)
-    return ModelRun(pv.vectors, CORRECTED).scaled.select("subject_id", "label", "is_train",
-                                                         "features")
+    return ModelRun(pv.vectors, CORRECTED, width=pv.width).scaled.select(
+        "subject_id", "label", "is_train", "features")
 
 
-def pca_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top principal components of the standardised literal vectors."""
-    comps, variances = _literal_run(spark, tables_dir).pca
+def pca_fit(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Top ``k`` principal components of the standardised literal vectors."""
+    comps, variances = _literal_run(spark, tables_dir, preset=LITERAL.with_(n_components=k)).pca
     return model.components_frame(spark, comps, variances)
 
 
@@ -343,10 +347,13 @@ def export_feature_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Held-out patients' margins under the literal study; prints the ROC area."""
+    """Held-out patients' margins under the literal study. The area under the ROC curve is
+    printed and travels beside the rows in the score column's metadata
+    (``df.schema["score"].metadata["area_under_roc"]``)."""
     result = jobs.evaluate(spark, tables_dir, LITERAL)
     print(f"held-out area under ROC = {result.auc}")
-    return result.rows
+    meta = {"area_under_roc": result.auc, "n_pos": result.n_pos, "n_neg": result.n_neg}
+    return result.rows.select("subject_id", "label", F.col("score").alias("score", metadata=meta))
 
 
 def sepsis_risk_study(spark: SparkSession, tables_dir: str) -> DataFrame:
