@@ -4,7 +4,9 @@ not touch.
 ``ReadingsStore`` merges deliveries into curated readings keyed by row_id. ``FeatureStore``
 keeps a labelled feature table equal to a full recomputation over everything received:
 every feature of a patient depends only on that patient's own rows, so a batch changes only
-the patients it mentions, and only the storage buckets holding them are rewritten.
+the patients it mentions, and only the storage buckets holding them get a new version.
+Nothing is overwritten or deleted: new versions are appended and a manifest names the
+current version of each bucket.
 """
 
 from __future__ import annotations
@@ -127,9 +129,7 @@ class FeatureStore:
         for m in mentioned[1:]:
             affected = affected.unionByName(m)
         affected = affected.distinct().withColumn("bucket", _bucket("subject_id", self.buckets))
-        staging = f"{self.root}/staging/{uuid.uuid4().hex}"
-        affected.write.parquet(f"{staging}/affected")
-        affected = self.spark.read.parquet(f"{staging}/affected")
+        affected = materialize(affected, "affected-patients")
 
         # Recompute the affected patients from everything received for them.
         touched = [r[0] for r in affected.select("bucket").distinct().collect()]
@@ -146,17 +146,37 @@ class FeatureStore:
         fresh = Study(tables, self.preset).labeled_features() \
             .withColumn("bucket", _bucket("subject_id", self.buckets))
 
-        # Rewrite only the touched buckets: their untouched patients plus the fresh rows.
+        # Write new versions of the touched buckets only: their untouched patients plus the
+        # fresh rows. Old versions stay on disk; the manifest names the current one.
+        version = uuid.uuid4().hex
         content = fresh
-        existing = _read_or_none(self.spark, self.features_path)
-        if existing is not None:
-            kept = (existing.where(F.col("bucket").isin(touched))
+        current = self._current()
+        if current is not None:
+            kept = (current.where(F.col("bucket").isin(touched))
                     .join(affected.select("subject_id"), "subject_id", "left_anti"))
             content = kept.select(*FEATURE_COLUMNS, "bucket").unionByName(fresh)
-        content.write.parquet(f"{staging}/features")
-        (self.spark.read.parquet(f"{staging}/features").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
-         .parquet(self.features_path))
+        (content.withColumn("version", F.lit(version)).write.mode("append")
+         .partitionBy("bucket", "version").parquet(self.features_path))
+        manifest = self.spark.createDataFrame([(int(b), version) for b in touched],
+                                              "bucket int, version string")
+        manifest.withColumn("committed_at", F.current_timestamp()).write.mode("append") \
+            .parquet(self.manifest_path)
+
+    @property
+    def manifest_path(self) -> str:
+        return f"{self.root}/manifest"
+
+    def _current(self) -> DataFrame | None:
+        """Rows of the current version of every bucket (with their bucket column)."""
+        manifest = _read_or_none(self.spark, self.manifest_path)
+        if manifest is None:
+            return None
+        latest = manifest.groupBy("bucket").agg(F.max_by("version", "committed_at").alias("version"))
+        stored = self.spark.read.parquet(self.features_path)
+        return stored.join(F.broadcast(latest), ["bucket", "version"], "left_semi").drop("version")
 
     def features(self) -> DataFrame:
-        return self.spark.read.parquet(self.features_path).select(*FEATURE_COLUMNS)
+        current = self._current()
+        if current is None:
+            return self.spark.createDataFrame([], "subject_id long, label int, feature string, value double")
+        return current.select(*FEATURE_COLUMNS)

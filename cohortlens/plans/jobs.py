@@ -63,9 +63,8 @@ def patient_vectors_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     path = _out(spark, out_dir, "patient-vectors")
     pv = patient_vectors(Study.read(spark, tables_dir, preset).labeled_features(),
                          keep_featureless=True)
-    pv.dictionary.write.mode("overwrite").parquet(f"{path}/dictionary")
-    pv.vectors.select("subject_id", "label", "features").write.mode("overwrite") \
-        .parquet(f"{path}/vectors")
+    pv.dictionary.write.parquet(f"{path}/dictionary")
+    pv.vectors.select("subject_id", "label", "features").write.parquet(f"{path}/vectors")
     return spark.read.parquet(f"{path}/vectors")
 
 

@@ -103,6 +103,7 @@ class ReadingStream:
         def process(batch: DataFrame, batch_id: int) -> None:
             batch.persist()
             try:
+                self.tables.begin()
                 self.process(batch, batch_id)
             finally:
                 batch.unpersist()
@@ -157,7 +158,12 @@ class LowPressureAlerts(ReadingStream):
         self.tables.write("episodes", batch_id, new)
 
     def process(self, batch, batch_id):
+        self._process_alerts(batch, batch_id)
+        self.tables.commit(batch_id, self._pending_max)
+
+    def _process_alerts(self, batch, batch_id):
         flagged, new_max = self.judge(batch, batch_id)
+        self._pending_max = new_max
         accepted = self._sbp(flagged.where(~F.col("late")))
         prior = self.tables.state("open", SBP_SCHEMA, batch_id)
         open_rows = accepted if prior is None else prior.unionByName(accepted)
@@ -171,18 +177,23 @@ class LowPressureAlerts(ReadingStream):
                 .where(F.col("settled").isNull() | (F.struct("charttime", "valuenum") > F.col("settled")))
                 .drop("settled"))
         self.tables.write("open", batch_id, kept)
-        self.tables.commit(batch_id, new_max)
         open_rows.unpersist()
 
     def finish(self) -> None:
         """End of stream: everything still open is final."""
+        final = self._finish_alerts()
+        if final is not None:
+            self.tables.commit(*final)
+
+    def _finish_alerts(self):
         last = self.tables.last_commit()
         if last is None:
-            return
+            return None
         final_id = last[0] + 1
+        self.tables.begin()
         self._emit(self.tables.state("open", SBP_SCHEMA, final_id), final_id, None, final=True)
         self.tables.write("open", final_id, self.spark.createDataFrame([], SBP_SCHEMA))
-        self.tables.commit(final_id, last[1])
+        return final_id, last[1]
 
     def result(self) -> DataFrame:
         return self.tables.output("episodes", EPISODE_SCHEMA)
@@ -220,6 +231,7 @@ class HourlyVitals(ReadingStream):
         if last is None:
             return
         final_id = last[0] + 1
+        self.tables.begin()
         self.tables.write("hourly", final_id,
                           self._aggregate(self.tables.state("open", OPEN_SCHEMA, final_id)))
         self.tables.write("open", final_id, self.spark.createDataFrame([], OPEN_SCHEMA))
@@ -259,14 +271,15 @@ class CaseDetection(LowPressureAlerts):
         self.tables.write("new_cases", batch_id, now.join(logged, "subject_id", "left_anti"))
 
     def process(self, batch, batch_id):
-        super().process(batch, batch_id)
+        self._process_alerts(batch, batch_id)
         self._log_new_cases(batch_id)
+        self.tables.commit(batch_id, self._pending_max)
 
     def finish(self) -> None:
-        super().finish()
-        last = self.tables.last_commit()
-        if last is not None:
-            self._log_new_cases(last[0])
+        final = self._finish_alerts()
+        if final is not None:
+            self._log_new_cases(final[0])
+            self.tables.commit(*final)
 
     def result(self) -> DataFrame:
         return self.cases()
