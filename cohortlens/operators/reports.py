@@ -14,8 +14,9 @@ def rejection_counts(rows_with_reason: DataFrame, source: str, reasons: tuple[st
     """(source, reason, n_rows) for one delivered table: duplicate_copy = rows beyond the
     first of each row_id, then, after collapsing copies, rows per first failing check.
     Every reason appears, with 0 when nothing failed it. One grouped pass by row_id."""
-    per_id = rows_with_reason.groupBy("row_id").agg(
-        F.count(F.lit(1)).alias("copies"), F.first("reason", ignorenulls=True).alias("reason"))
+    # copies of a row_id are identical, so they share their reason: grouping by both keeps
+    # one row per row_id and stays a hash aggregate
+    per_id = rows_with_reason.groupBy("row_id", "reason").agg(F.count(F.lit(1)).alias("copies"))
     totals = per_id.agg(
         F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("duplicate_copy"),
         *[F.count(F.when(F.col("reason") == r, 1)).alias(r) for r in reasons])
