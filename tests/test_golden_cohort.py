@@ -78,3 +78,18 @@ def test_redelivered_copies_change_nothing(spark, data_dir):
     for preset in (LITERAL, CORRECTED):
         _close(_features(Study(once, preset).labeled_features()),
                _features(Study(twice, preset).labeled_features()))
+
+
+def test_flagship_does_not_depend_on_partitioning(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    results = []
+    for parts in ("3", "11"):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        try:
+            rows = Study.read(spark, folder, CORRECTED).labeled_features().collect()
+            # means are summed in partition order, so compare them to 12 significant digits
+            results.append(sorted((r[0], r[1], r[2], None if r[3] is None else float(f"{r[3]:.12g}"))
+                                  for r in rows))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert results[0] == results[1]
