@@ -1,6 +1,6 @@
 """Study parameters and the two presets.
 
-``LITERAL`` reproduces what the original study computes, slips included: the
+``LITERAL`` applies the study rules exactly as first specified, slips included: the
 sustained-low-pressure detector never fires, urine output is lost, labs are averaged over
 all time, and the diagnosis codes that define the label are also features. ``CORRECTED``
 repairs those slips. Both share every threshold below.
