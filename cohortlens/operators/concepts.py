@@ -77,13 +77,37 @@ def _rule_condition(code_sql: str, kind: str, code_from: str, code_to: str | Non
     raise ValueError(f"unknown diagnosis rule kind {kind!r}")
 
 
-def diagnosis_rules(dx_rules: DataFrame) -> list:
-    """The grouping rules, collected once. The rule table is a fixed code table; its size is
-    checked because every rule becomes a branch of one expression."""
+def diagnosis_rules(dx_rules: DataFrame):
+    """The grouping rules, collected once when there are at most MAX_LITERAL_ENTRIES of them
+    (each becomes a branch of one expression); a larger rule table is returned as is and
+    matched by joins instead."""
     rules = dx_rules.select(*RULE_COLUMNS).limit(MAX_LITERAL_ENTRIES + 1).collect()
-    if len(rules) > MAX_LITERAL_ENTRIES:
-        raise ValueError(f"more than {MAX_LITERAL_ENTRIES} diagnosis rules")
-    return rules
+    return dx_rules if len(rules) > MAX_LITERAL_ENTRIES else rules
+
+
+def _group_by_joins(diagnoses: DataFrame, dx_rules: DataFrame) -> DataFrame:
+    """The first matching rule per diagnosis for rule tables too large for one expression.
+    Exact rules join on the code, prefix rules on each prefix of the code, range rules on
+    the code's three-digit head expanded over the range; the match with the lowest
+    (priority, rule_id) wins."""
+    rules = dx_rules.select(*RULE_COLUMNS)
+    codes = diagnoses.select("row_id", "subject_id", "icd9_code")
+    exact = codes.join(rules.where(F.col("kind") == "exact"),
+                       F.col("icd9_code") == F.col("code_from"))
+    prefixes = codes.select("*", F.explode(F.sequence(F.lit(1), F.greatest(F.length("icd9_code"), F.lit(1))))
+                            .alias("n"))
+    prefixes = prefixes.select("row_id", "subject_id", "icd9_code",
+                               F.expr("substring(icd9_code, 1, n)").alias("prefix"))
+    prefix = prefixes.join(rules.where(F.col("kind") == "prefix"), F.col("prefix") == F.col("code_from")) \
+        .drop("prefix")
+    ranges = (rules.where(F.col("kind") == "range")
+              .select("*", F.explode(F.sequence(F.col("code_from").cast("int"), F.col("code_to").cast("int")))
+                      .alias("head")))
+    ranged = codes.withColumn("head", three_digit_prefix("icd9_code")).join(ranges, "head").drop("head")
+    matches = exact.unionByName(prefix).unionByName(ranged)
+    return (matches.groupBy("row_id", "subject_id", "icd9_code")
+            .agg(F.min(F.struct("priority", "rule_id", "group_name")).alias("first"))
+            .select("row_id", "subject_id", "icd9_code", F.col("first.group_name").alias("group_name")))
 
 
 def diagnosis_group(rules, code: str = "icd9_code") -> Column:
@@ -93,6 +117,8 @@ def diagnosis_group(rules, code: str = "icd9_code") -> Column:
     no join and no shuffle."""
     if isinstance(rules, DataFrame):
         rules = diagnosis_rules(rules)
+        if isinstance(rules, DataFrame):
+            raise ValueError("rule table too large for one expression; use group_diagnoses")
     if not rules:
         return F.lit(None).cast("string")
     code_sql = f"`{code}`"
@@ -106,21 +132,35 @@ def diagnosis_group(rules, code: str = "icd9_code") -> Column:
 def group_diagnoses(diagnoses: DataFrame, dx_rules) -> DataFrame:
     """Each diagnosis with its study group; codes no rule matches are dropped, repeated
     codes are all kept."""
+    if isinstance(dx_rules, DataFrame):
+        dx_rules = diagnosis_rules(dx_rules)
+        if isinstance(dx_rules, DataFrame):
+            return _group_by_joins(diagnoses, dx_rules)
     return (diagnoses.select("row_id", "subject_id", "icd9_code",
                              diagnosis_group(dx_rules).alias("group_name"))
             .where(F.col("group_name").isNotNull()))
 
 
 def select_diagnoses(diagnoses: DataFrame, dx_rules) -> DataFrame:
-    """The diagnoses some grouping rule matches, unchanged. Uses the same expression as
+    """The diagnoses some grouping rule matches, unchanged. Uses the same matching as
     ``group_diagnoses``, so both keep exactly the same rows."""
+    if isinstance(dx_rules, DataFrame):
+        dx_rules = diagnosis_rules(dx_rules)
+        if isinstance(dx_rules, DataFrame):
+            return group_diagnoses(diagnoses, dx_rules).select("row_id", "subject_id", "icd9_code")
     return (diagnoses.where(diagnosis_group(dx_rules).isNotNull())
             .select("row_id", "subject_id", "icd9_code"))
 
 
 def unmatched_diagnosis_codes(diagnoses: DataFrame, dx_rules) -> DataFrame:
     """Codes, exactly as stored, that no rule matches, with row and patient counts."""
-    return (diagnoses.where(diagnosis_group(dx_rules).isNull())
+    if isinstance(dx_rules, DataFrame):
+        dx_rules = diagnosis_rules(dx_rules)
+    if isinstance(dx_rules, DataFrame):
+        unmatched = diagnoses.join(group_diagnoses(diagnoses, dx_rules).select("row_id"), "row_id", "left_anti")
+    else:
+        unmatched = diagnoses.where(diagnosis_group(dx_rules).isNull())
+    return (unmatched
             .groupBy("icd9_code")
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.count_distinct("subject_id").alias("n_patients")))

@@ -62,3 +62,11 @@ def test_text_parsing(spark):
     df = spark.createDataFrame([(t,) for t in times], "t string")
     got = [r[0] for r in df.select(parse_timestamp_text("t")).collect()]
     assert got[0] == got[1] and got[0] is not None and got[2:] == [None] * 4
+
+
+def test_join_path_for_large_rule_tables_agrees(spark, rules):
+    codes = list(GROUPS) + UNMATCHED
+    dx = spark.createDataFrame([(i, i, c) for i, c in enumerate(codes)],
+                               "row_id bigint, subject_id bigint, icd9_code string")
+    by_joins = {r["icd9_code"]: r["group_name"] for r in concepts._group_by_joins(dx, rules).collect()}
+    assert by_joins == GROUPS
