@@ -493,3 +493,14 @@ def stream_case_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     job.run(_chart_source(tables_dir))
     job.finish()
     return job.result()
+
+
+def window_reading_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per patient and concept, how many chart readings and lab results fall inside the
+    observation window, with their first and last time (corrected). Shows how many values
+    each window mean rests on, so thinly observed features can be judged before modelling."""
+    st = _corrected(spark, tables_dir)
+    rows = st.window_chart().unionByName(st.window_labs())
+    return (rows.groupBy("subject_id", "concept")
+            .agg(F.count(F.lit(1)).alias("n_values"), F.min("charttime").alias("first_ts"),
+                 F.max("charttime").alias("last_ts")))

@@ -389,3 +389,9 @@ SELECT 'corrected', (SELECT count(*) FROM ({_LABELS_CORRECTED})),
        (SELECT count(*) FROM ({_INDEX_TIMES_CORRECTED})),
        (SELECT count(*) FROM ({_EPISODES}))
 """
+
+WINDOW_READING_COUNTS_SQL = f"""
+SELECT subject_id, concept, count(*) AS n_values, min(charttime) AS first_ts, max(charttime) AS last_ts
+FROM ({_WINDOW_CHART_CORRECTED} UNION ALL {_WINDOW_LABS_CORRECTED})
+GROUP BY subject_id, concept
+"""

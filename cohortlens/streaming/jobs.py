@@ -39,13 +39,19 @@ def source_schema(spark: SparkSession, source: str):
 
 
 def _run(spark: SparkSession, source: str, checkpoint: str, process,
-         files_per_batch: int | None) -> None:
+         files_per_batch: int | None, every: str | None = None):
+    """Process what is in ``source`` and stop (``every`` unset), or keep running with a
+    micro-batch every ``every`` (for example "1 minute") and return the running query."""
     reader = spark.readStream.schema(source_schema(spark, source))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    query = (reader.parquet(source).writeStream.foreachBatch(process)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    writer = (reader.parquet(source).writeStream.foreachBatch(process)
+              .option("checkpointLocation", checkpoint))
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    return query
 
 
 # Ingest ---------------------------------------------------------------------------------
@@ -99,7 +105,10 @@ class ReadingStream:
         """Readings that are not late can no longer be earlier than this time."""
         return None if max_ts is None else F.lit(max_ts).cast("timestamp_ntz") - hours(self.lag_hours)
 
-    def run(self, source: str, files_per_batch: int | None = None) -> None:
+    def run(self, source: str, files_per_batch: int | None = None, every: str | None = None):
+        """Consume ``source``: everything available, then stop; or, with ``every``, keep
+        running and return the streaming query (stop it, then call ``finish`` only at the
+        true end of the stream)."""
         def process(batch: DataFrame, batch_id: int) -> None:
             batch.persist()
             try:
@@ -107,7 +116,7 @@ class ReadingStream:
                 self.process(batch, batch_id)
             finally:
                 batch.unpersist()
-        _run(self.spark, source, f"{self.out_dir}/_checkpoint", process, files_per_batch)
+        return _run(self.spark, source, f"{self.out_dir}/_checkpoint", process, files_per_batch, every)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         raise NotImplementedError
