@@ -55,14 +55,19 @@ def last_values(rows: DataFrame, index_times: DataFrame, index_rows: int | None
     """Latest value of each concept at or before the index (largest value on a tied time),
     with its age in whole minutes."""
     idx = index_times.select("subject_id", "index_ts")
-    latest = (join_per_patient(rows, idx, rows=index_rows)
-              .where(F.col("charttime") <= F.col("index_ts"))
-              .groupBy("subject_id", "concept")
-              .agg(F.max(F.struct("charttime", "valuenum", "index_ts")).alias("m")))
+    # Largest value per (patient, concept, time) first; the times are then unique per
+    # (patient, concept), so max_by picks the latest exactly. Both steps are hash
+    # aggregates with fixed-width buffers.
+    per_time = (join_per_patient(rows, idx, rows=index_rows)
+                .where(F.col("charttime") <= F.col("index_ts"))
+                .groupBy("subject_id", "concept", "charttime")
+                .agg(F.max("valuenum").alias("value"), F.max("index_ts").alias("index_ts")))
+    latest = per_time.groupBy("subject_id", "concept").agg(
+        F.max("charttime").alias("charttime"), F.max_by("value", "charttime").alias("value"),
+        F.max("index_ts").alias("index_ts"))
     return latest.select(
-        "subject_id", "concept", F.col("m.charttime").alias("charttime"),
-        F.col("m.valuenum").alias("value"),
-        whole_minutes_between(F.col("m.index_ts"), F.col("m.charttime")).alias("age_minutes"))
+        "subject_id", "concept", "charttime", "value",
+        whole_minutes_between(F.col("index_ts"), F.col("charttime")).alias("age_minutes"))
 
 
 # Dictionary and vectors -------------------------------------------------------------------
