@@ -13,7 +13,7 @@ change a result. ``finish`` marks the end of the stream and releases what is sti
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.config import CORRECTED, StudyPreset
@@ -34,6 +34,12 @@ HOURLY_SCHEMA = ("subject_id long, concept string, hour_start timestamp_ntz, n l
                  "mean_value double")
 
 
+def ntz_literal(value) -> Column:
+    """A zone-free timestamp literal. Going through text keeps it independent of both the
+    Python process's and the session's time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def source_schema(spark: SparkSession, source: str):
     return spark.read.parquet(source).schema
 
@@ -95,7 +101,7 @@ class ReadingStream:
         last = self.tables.last_commit(batch_id)
         prior = None if last is None or last[1] is None else last[1]
         rows = ingest.collapse_copies(ingest.valid_chart_rows(batch, ("storetime",)))
-        prior_col = None if prior is None else F.lit(prior).cast("timestamp_ntz")
+        prior_col = None if prior is None else ntz_literal(prior)
         flagged = arrival.flag_late(rows, self.lag_hours, prior_col)
         batch_max = rows.agg(F.max("charttime")).collect()[0][0]
         candidates = [t for t in (prior, batch_max) if t is not None]
@@ -103,7 +109,7 @@ class ReadingStream:
 
     def horizon(self, max_ts):
         """Readings that are not late can no longer be earlier than this time."""
-        return None if max_ts is None else F.lit(max_ts).cast("timestamp_ntz") - hours(self.lag_hours)
+        return None if max_ts is None else ntz_literal(max_ts) - hours(self.lag_hours)
 
     def run(self, source: str, files_per_batch: int | None = None, every: str | None = None):
         """Consume ``source``: everything available, then stop; or, with ``every``, keep

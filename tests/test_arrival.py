@@ -37,3 +37,15 @@ def test_prior_maximum_carries_over(spark):
     prior = F.lit(t0 + timedelta(hours=7)).cast("timestamp_ntz")
     row = flag_late(df, prior_max=prior).collect()[0]
     assert row["late"] and row["lag_seconds"] == 7 * 3600
+
+
+def test_time_literals_ignore_session_time_zone(spark):
+    from cohortlens.streaming.jobs import ntz_literal
+    t = datetime(2121, 3, 13, 2, 30)   # inside a spring-forward gap in some zones
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert spark.range(1).select(ntz_literal(t)).collect()[0][0] == t
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
