@@ -100,3 +100,15 @@ def test_split_is_repeatable_and_partition_free(spark):
     for sid in (0, 1, 42, 1999):
         h = int(hashlib.md5(f"42:{sid}".encode()).hexdigest()[:8], 16)
         assert a[sid] == (h < 0.6 * 2 ** 32)
+
+
+def test_svm_objective_matches_numpy(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(50, 3))
+    y = (rng.random(50) > 0.5).astype(int)
+    w = np.array([0.3, -0.2, 0.1])
+    df = spark.createDataFrame([(int(y[i]), [float(v) for v in x[i]]) for i in range(50)],
+                               "label int, projected array<double>")
+    ys = np.where(y == 1, 1.0, -1.0)
+    expected = np.maximum(0, 1 - ys * (x @ w)).mean() + 0.05 * w @ w
+    assert model.svm_objective(df, w, 0.1) == pytest.approx(expected)

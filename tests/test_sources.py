@@ -73,3 +73,34 @@ def test_header_extracts(spark, scratch):
     dx = _write(os.path.join(scratch, "DX.csv"), "SUBJECT_ID,ICD9_CODE\n1,042\n2,\n")
     csv_files.read_csv_table(spark, dx, "dx_raw")
     assert [tuple(r) for r in csv_files.extract_diagnoses(spark, "dx_raw").collect()] == [("1", "042")]
+
+
+def test_ingest_jobs_write_clean_rows_and_quarantine(spark, data_dir, scratch):
+    import duckdb
+
+    from cohortlens.plans import jobs
+    from cohortlens.sources.sinks import read_quarantine
+    folder = os.path.join(data_dir, "odd")
+    con = duckdb.connect()
+    for t in ("chartevents", "labevents", "diagnoses_icd"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    chart_out = os.path.join(scratch, "chart")
+    clean = jobs.ingest_chart_job(spark, folder, chart_out)
+    quarantined = read_quarantine(spark, chart_out)
+    n_ids = con.execute("SELECT count(DISTINCT row_id) FROM chartevents").fetchone()[0]
+    assert clean.count() + quarantined.count() == n_ids
+    assert quarantined.select("row_id").distinct().count() == quarantined.count()
+    expected = dict(con.execute(
+        "SELECT reason, count(*) FROM (SELECT DISTINCT row_id, CASE WHEN charttime IS NULL THEN 'missing_time' "
+        "WHEN valuenum IS NULL THEN 'missing_value' WHEN isnan(valuenum) THEN 'nan_value' END AS reason "
+        "FROM chartevents) WHERE reason IS NOT NULL GROUP BY reason").fetchall())
+    got = {r[0]: r[1] for r in quarantined.groupBy("reason").count().collect()}
+    assert got == expected
+    lab_out = os.path.join(scratch, "lab")
+    labs = jobs.ingest_lab_job(spark, folder, lab_out)
+    n_lab_ids = con.execute("SELECT count(DISTINCT row_id) FROM labevents").fetchone()[0]
+    assert labs.count() + read_quarantine(spark, lab_out).count() == n_lab_ids
+    dx_out = os.path.join(scratch, "dx")
+    dx = jobs.ingest_diagnoses_job(spark, folder, dx_out)
+    assert dx.count() + read_quarantine(spark, dx_out).count() == \
+        con.execute("SELECT count(*) FROM diagnoses_icd").fetchone()[0]
