@@ -25,6 +25,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def output_root(spark: SparkSession) -> str:
+    """Where jobs put outputs that were given no folder: the checkpoint folder, else the
+    session's warehouse folder (both are shared storage on a configured cluster)."""
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
+    if not base:
+        raise ValueError("no output folder given and the session names no checkpoint or "
+                         "warehouse folder")
+    return base
+
+
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """Compute ``df`` once, write it as Parquet under the shared checkpoint folder and
     return the written table. This cuts the lineage in one job, and the planner then knows
@@ -42,10 +52,5 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new, unused folder name under the checkpoint folder for this run's outputs."""
-    base = checkpoint_dir(spark)
-    if base is None:
-        raise ValueError(
-            "no output folder given and the session has no spark.checkpoint.dir to write under"
-        )
-    return f"{base.rstrip('/')}/cohortlens-out/{label}-{uuid.uuid4().hex}"
+    """A new, unused folder name for this run's outputs (see ``output_root``)."""
+    return f"{output_root(spark).rstrip('/')}/cohortlens-out/{label}-{uuid.uuid4().hex}"
