@@ -12,6 +12,7 @@ from cohortlens.operators import model
 from cohortlens.plans import jobs
 from cohortlens.plans.modeling import ModelRun, PatientVectors, patient_vectors, with_split
 from cohortlens.plans.study import Study
+from cohortlens.sources.ingest import collapse_copies
 from cohortlens.sources.tables import ClinicalTables
 
 
@@ -391,7 +392,8 @@ def late_arrival_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_vital_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly count, mean, min and max of each patient's chart concepts."""
-    return reports.hourly_means(_corrected(spark, tables_dir, reuse_inputs=False).chart_concepts())
+    rows = _corrected(spark, tables_dir, reuse_inputs=False).chart_concepts(collapse=False)
+    return reports.hourly_means(collapse_copies(rows.select(*WINDOW_OUTPUT)))
 
 
 def episodes_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -400,7 +402,9 @@ def episodes_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _concept_rows(st: Study) -> DataFrame:
-    return st.chart_concepts().unionByName(st.lab_concepts())
+    cols = ["row_id", "subject_id", "concept", "valuenum"]
+    return collapse_copies(st.chart_concepts(collapse=False).select(*cols)).unionByName(
+        collapse_copies(st.lab_concepts(collapse=False).select(*cols)))
 
 
 def concept_value_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

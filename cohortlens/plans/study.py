@@ -24,6 +24,8 @@ from cohortlens.sources.tables import ClinicalTables
 from cohortlens.storage import materialize
 
 CONCEPT_COLUMNS = ["row_id", "subject_id", "itemid", "charttime", "valuenum", "concept"]
+WINDOW_COLUMNS = ["row_id", "subject_id", "concept", "charttime", "valuenum"]
+MEAN_COLUMNS = ["row_id", "subject_id", "concept", "valuenum"]
 
 
 def _memo(method):
@@ -157,8 +159,11 @@ class Study:
     def sbp_readings(self, collapse: bool = False) -> DataFrame:
         """Systolic readings of every item with the sbp concept (allow-list not applied)."""
         rows = self.under(self.preset.with_(use_chart_allow_list=False, dropped_chart_concepts=())) \
-            .chart_concepts(collapse=collapse)
-        return rows.where(F.col("concept") == self.preset.sbp_concept)
+            .chart_concepts(collapse=False)
+        rows = rows.where(F.col("concept") == self.preset.sbp_concept)
+        if collapse:
+            rows = collapse_copies(rows.select("row_id", "subject_id", "charttime", "valuenum"))
+        return rows
 
     @_memo
     def sepsis_codes(self) -> DataFrame:
@@ -229,17 +234,20 @@ class Study:
 
     # Features ----------------------------------------------------------------------------
 
+    # Copies are collapsed after projecting to the columns a step needs (any projection that
+    # keeps row_id leaves one row per row_id), so the collapsing shuffle carries narrow rows.
+
     @_memo
     def window_chart(self) -> DataFrame:
         rows = features.window_rows(self.chart_concepts(collapse=False), self.index_times,
                                     self.preset.window_hours, self.index_count)
-        return collapse_copies(rows)
+        return collapse_copies(rows.select(*WINDOW_COLUMNS))
 
     @_memo
     def window_labs(self) -> DataFrame:
         rows = features.window_rows(self.lab_concepts(collapse=False), self.index_times,
                                     self.preset.window_hours, self.index_count)
-        return collapse_copies(rows)
+        return collapse_copies(rows.select(*WINDOW_COLUMNS))
 
     @_memo
     def chart_means(self) -> DataFrame:
@@ -247,7 +255,10 @@ class Study:
 
     @_memo
     def lab_means(self) -> DataFrame:
-        rows = self.window_labs() if self.preset.window_labs else self.lab_concepts()
+        if self.preset.window_labs:
+            rows = self.window_labs()
+        else:
+            rows = collapse_copies(self.lab_concepts(collapse=False).select(*MEAN_COLUMNS))
         return features.concept_means(rows)
 
     @_memo
