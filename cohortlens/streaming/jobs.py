@@ -21,6 +21,7 @@ from cohortlens.functions import hour_start, hours
 from cohortlens.operators import arrival, concepts, episodes, reports
 from cohortlens.operators.concepts import CHART_TABLE
 from cohortlens.sources import ingest
+from cohortlens.storage import materialize
 from cohortlens.streaming.state import BatchTables
 
 READING_SCHEMA = "row_id long, subject_id long, itemid long, charttime timestamp_ntz, valuenum double"
@@ -266,7 +267,8 @@ class CaseDetection(LowPressureAlerts):
     def __init__(self, spark, out_dir, d_items, sepsis_codes: DataFrame,
                  preset: StudyPreset = CORRECTED, lag_hours: int = 6):
         super().__init__(spark, out_dir, d_items, preset, lag_hours)
-        self.sepsis_codes = sepsis_codes
+        # read every micro-batch, so computed once from the diagnoses
+        self.sepsis_codes = materialize(sepsis_codes, "sepsis-codes")
 
     def cases(self, before: int | None = None) -> DataFrame:
         p = self.preset
