@@ -28,7 +28,8 @@ def listed_item_ids(allow_lists: DataFrame, list_name: str) -> CodeTable:
     """Item ids whose decimal text is a listed code. A code that is not the canonical
     decimal form of an integer can never equal an itemid written in decimal, so it is left
     out here (it still appears in the list and in the audit)."""
-    codes = allow_list_codes(allow_lists).where(F.col("list_name") == list_name)
+    codes = (allow_lists.select("list_name", strip_whitespace("line").alias("code"))
+             .where((F.col("list_name") == list_name) & (F.col("code") != "")))
     canonical = F.col("code").rlike("^(0|-?[1-9][0-9]{0,17})$")
     return CodeTable.of(codes.where(canonical).select(F.col("code").cast("long").alias("itemid")),
                         "itemid")

@@ -35,10 +35,15 @@ class CodeTable:
            limit: int = MAX_LITERAL_ENTRIES) -> "CodeTable":
         cols = [F.col(key).alias("key")]
         cols.append((F.col(value) if value else F.lit(None)).alias("value"))
-        frame = table.select(*cols).where(F.col("key").isNotNull()).distinct()
-        rows = frame.limit(limit + 1).collect()
-        pairs = None if len(rows) > limit else tuple((r["key"], r["value"]) for r in rows)
-        return cls(frame, pairs)
+        rows = table.select(*cols).where(F.col("key").isNotNull())
+        # The size check reads at most limit + 1 raw rows in one stage; repeats are removed
+        # here rather than with a shuffle. (A table with many repeated rows may fall back
+        # to a join although few distinct pairs exist; the result is the same.)
+        found = rows.limit(limit + 1).collect()
+        pairs = None
+        if len(found) <= limit:
+            pairs = tuple(dict.fromkeys((r["key"], r["value"]) for r in found))
+        return cls(rows.distinct(), pairs)
 
     @property
     def keys(self) -> list:
