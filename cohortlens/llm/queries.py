@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import decontamination, near_duplicates, packing, quality_rules
+from cohortlens.llm import (decontamination, line_dedup, near_duplicates, packing, quality_model, quality_rules,
+                            sharding, token_counts, warc)
+from cohortlens.storage import scratch_path
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -29,6 +31,26 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
                         (F.size("hits") > 0).alias("contaminated"), "items", "near_items", "hits")
 
 
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the lines taken out that repeat an earlier line or are within two
+    edits of one."""
+    return line_dedup.remove_repeated_lines(_table(spark, tables_dir, "documents"))
+
+
+def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Texts and tokens by source, language and tokenizer, from new totals to which all
+    documents are committed as one batch."""
+    totals = token_counts.TokenTotals(spark, scratch_path(spark, "token-totals"))
+    counted = token_counts.count_tokens(_table(spark, tables_dir, "documents"))
+    totals.commit("documents", token_counts.changes(None, counted))
+    return totals.totals()
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality score from a model fitted on the labelled ones."""
+    return quality_model.score_quality(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's class of near duplicates and its number of links."""
     return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"))
@@ -37,3 +59,15 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place in training sequences of 2048 tokens."""
     return packing.pack(_table(spark, tables_dir, "documents"), keep_ids=False)
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in 24 shards of nearly equal size that keep copies together."""
+    return sharding.shard_texts(_table(spark, tables_dir, "documents"), 24).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written as web archives, and what the archives say about each."""
+    return warc.archive_and_list(_table(spark, tables_dir, "pages"))
