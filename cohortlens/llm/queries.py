@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import (decontamination, line_dedup, near_duplicates, packing, quality_model, quality_rules,
-                            sharding, token_counts, warc)
+                            repeated_spans, sharding, token_counts, warc)
 from cohortlens.storage import scratch_path
 
 
@@ -21,6 +21,11 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_rules.judge_texts(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
 
 
+def documents_without_repeated_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes that also start earlier."""
+    return repeated_spans.remove_repeated_spans(_table(spark, tables_dir, "documents"), keep_text=False).drop("kept")
+
+
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which benchmark items occur in each document, and how many of its words they hit."""
     found = decontamination.search(decontamination.build_index(_table(spark, tables_dir, "documents")),
