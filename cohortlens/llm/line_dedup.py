@@ -19,29 +19,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.llm.joins import small_enough
 from cohortlens.storage import materialize
 
 _LINE = ["line_1", "line_2"]
 
 
 def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """(doc_id, line_no, line, line_1, line_2) of the lines that can count as repeated."""
+    """(doc_id, line_no, line, length, line_1, line_2) of the lines that can count as repeated."""
     split = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return split.where(F.length("line") >= min_chars).withColumns(
+    return split.withColumn("length", F.length("line")).where(F.col("length") >= min_chars).withColumns(
         {"line_1": F.xxhash64("line"), "line_2": F.xxhash64(F.lit(1), "line")})
 
 
-def _keys(length: Column, max_edits: int) -> Column:
+def _keys(max_edits: int) -> Column:
     """(key, indexed) of a line's segments and of its substrings that may match a segment of
-    a line that is up to ``max_edits`` shorter."""
+    a line that is up to ``max_edits`` shorter. Of two lines of equal length, the one whose
+    substring lies further on finds the other."""
     parts, keys = max_edits + 1, []
     for shorter in range(max_edits + 1):
-        other = length - shorter
+        other = F.col("length") - shorter
         for i in range(parts):
             start, end = F.floor(other * i / parts), F.floor(other * (i + 1) / parts)
             # With i segments changed before this one and the rest after it, it has moved by
             # no more than the edits on either side allow.
-            for shift in range(max(-i, shorter - (max_edits - i)), min(i, shorter + max_edits - i) + 1):
+            for shift in range(max(-i, shorter - (max_edits - i)) if shorter else 0, min(i, shorter + max_edits - i) + 1):
                 content = F.substr("line", (start + shift + 1).cast("int"), (end - start).cast("int"))
                 keys.append(F.struct(F.xxhash64(other, F.lit(i), content).alias("key"),
                                      F.lit(shorter == 0 and shift == 0).alias("indexed")))
@@ -101,14 +103,14 @@ def within_edits(a: str, b: str, max_edits: int) -> Column:
 def similar_lines(lines: DataFrame, max_edits: int) -> DataFrame:
     """Pairs of different lines within ``max_edits`` edits: their hashes as (line_1, line_2,
     other_1, other_2), each pair once or in both orders."""
-    keyed = lines.select(*_LINE, F.inline(_keys(F.length("line"), max_edits)))
+    keyed = lines.select(*_LINE, F.inline(_keys(max_edits)))
     shared = materialize(keyed.groupBy("key").agg(
         F.min("line_1").alias("least"), F.max("line_1").alias("most"), F.max("indexed").alias("indexed"))
         .where("indexed and least < most").select("key"), "shared-keys")
-    members = materialize(keyed.join(shared, "key").distinct(), "members")
+    members = materialize(keyed.join(small_enough(shared, "8"), "key").distinct(), "members")
     ids = materialize(members.select(*_LINE).distinct(), "member-lines")
     chars, neighbours = _neighbours("line")
-    texts = materialize(lines.select(*_LINE, "line").join(ids, _LINE).dropDuplicates(_LINE)
+    texts = materialize(lines.select(*_LINE, "line").join(small_enough(ids, "16"), _LINE).dropDuplicates(_LINE)
                         .select(*_LINE, chars.alias("chars")).withColumn("neighbours", neighbours), "member-texts")
     members = materialize(members.join(texts.select(*_LINE, F.size("chars").alias("length"), "neighbours"), _LINE), "members")
     other = members.where("indexed").select("key", *[F.col(c).alias(f"other_{c}") for c in (*_LINE, "length", "neighbours")])
@@ -149,17 +151,18 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int =
     A line of fewer than ``min_chars`` characters stays: short lines are alike in unrelated
     texts. A null text stays null and has no lines; rows with equal doc_id count as one.
     """
-    removed = repeated_lines(docs, max_edits, min_chars).select(
+    removed = small_enough(repeated_lines(docs, max_edits, min_chars), "8 + 4 * size(removed)").select(
         F.col("doc_id").alias("__repeated_in"), F.col("removed").alias("__repeated"))
     own = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
     joined = docs.select(*own).join(removed, F.col("doc_id") == F.col("__repeated_in"), "left")
-    lines = F.split("text", "\n")
+    joined = joined.withColumn("__lines", F.when(F.col("__repeated").isNotNull(), F.split("text", "\n")))
     # The stretches between removed lines, one after the other.
     kept = F.flatten(F.transform(F.concat(F.array(F.lit(-1)), "__repeated"), lambda at, i: F.slice(
-        lines, at + 2, F.coalesce(F.get("__repeated", i), F.size(lines)) - at - 1)))
+        "__lines", at + 2, F.coalesce(F.get("__repeated", i), F.size("__lines")) - at - 1)))
     text = F.when(F.col("__repeated").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    line_feeds = F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit("")))
     return joined.select(*[text.alias(c) if c == "text" else c for c in own],
-                         F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
+                         F.coalesce(line_feeds + 1, F.lit(0)).alias("n_lines"),
                          F.coalesce(F.size("__repeated"), F.lit(0)).alias("n_removed"))
 
 
