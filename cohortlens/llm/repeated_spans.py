@@ -130,7 +130,7 @@ def repeated_suffixes(texts: DataFrame, length: int) -> DataFrame:
     place = F.struct("doc_id", "start")
     shared = materialize(texts.mapInArrow(_first_digits(length), "digit_1 long").groupBy("digit_1").count()
                          .where("count > 1").select("digit_1"), "shared-digits")
-    runs = materialize(texts.mapInArrow(_runs(length), _RUN).join(small_enough(shared), "digit_1"), "runs")
+    runs = materialize(texts.mapInArrow(_runs(length), _RUN).join(small_enough(shared, "8"), "digit_1"), "runs")
     contents = materialize(runs.groupBy("digit_1", "digit_2").agg(
         F.min(F.struct("doc_id", "start", "left", "right")).alias("first"), F.count("*").alias("times")), "contents")
     copies = runs.join(materialize(contents.where("times > 1").select("digit_1", "digit_2", "first"), "copied"),
@@ -143,9 +143,9 @@ def repeated_suffixes(texts: DataFrame, length: int) -> DataFrame:
         .select("digit_1", "doc_id", "side.*").where("digit_3 is not null")
     still_shared = materialize(sides.groupBy("digit_1", "digit_3").count().where("count > 1")
                                .select("digit_1", "digit_3"), "shared-sides")
-    halves = materialize(sides.join(small_enough(still_shared), ["digit_1", "digit_3"]).groupBy("doc_id").agg(
+    halves = materialize(sides.join(small_enough(still_shared, "16"), ["digit_1", "digit_3"]).groupBy("doc_id").agg(
         F.array_sort(F.collect_set("half")).alias("open")), "open-runs")
-    suffixes = texts.join(small_enough(halves, "size(open)"), "doc_id").mapInArrow(
+    suffixes = texts.join(small_enough(halves, "8 + 8 * size(open)"), "doc_id").mapInArrow(
         _open_suffixes(length), "digit_1 long, digit_4 long, doc_id long, start int")
     suffixes = materialize(suffixes, "suffixes")
     firsts = materialize(suffixes.groupBy("digit_1", "digit_4").agg(F.min(place).alias("first"), F.count("*").alias("times"))
@@ -201,4 +201,4 @@ def remove_repeated_spans(docs: DataFrame, length: int = 100, keep_text: bool =
     end = F.col("start").cast("long") + F.col("suffixes") + (length - 1)
     spans = materialize(repeated_suffixes(texts, length).groupBy("doc_id").agg(
         F.collect_list(F.shiftleft(F.col("start").cast("long"), 32) + end).alias("spans")), "spans")
-    return texts.join(small_enough(spans, "size(spans)"), "doc_id", "left").mapInArrow(_cut(keep_text), _RESULT + ", kept binary")
+    return texts.join(small_enough(spans, "8 + 8 * size(spans)"), "doc_id", "left").mapInArrow(_cut(keep_text), _RESULT + ", kept binary")

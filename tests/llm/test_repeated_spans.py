@@ -24,9 +24,9 @@ def expected(rows, length):
     return result
 
 
-@pytest.mark.parametrize("limit", [2_000_000, 0])
+@pytest.mark.parametrize("limit", [64 << 20, 0])
 def test_equals_brute_force(spark, monkeypatch, limit):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
     rng = random.Random(9)
     make = lambda n: "".join(rng.choice("abcdé \n") for _ in range(n))
     passages = [make(n) for n in (60, 99, 100, 101, 150, 400)] + ["ab" * 130, "z" * 333]
