@@ -92,16 +92,18 @@ def _group_by_joins(diagnoses: DataFrame, dx_rules: DataFrame) -> DataFrame:
     the code's three-digit head expanded over the range; the match with the lowest
     (priority, rule_id) wins."""
     rules = dx_rules.select(*RULE_COLUMNS)
+    unknown = rules.where(~F.col("kind").isin("exact", "prefix", "range") | F.col("kind").isNull()).first()
+    if unknown:
+        raise ValueError(f"unknown diagnosis rule kind {unknown['kind']!r}")
     codes = diagnoses.select("row_id", "subject_id", "icd9_code")
     exact = codes.join(rules.where(F.col("kind") == "exact"),
                        F.col("icd9_code") == F.col("code_from"))
-    prefixes = codes.select("*", F.explode(F.sequence(F.lit(1), F.greatest(F.length("icd9_code"), F.lit(1))))
-                            .alias("n"))
+    prefixes = codes.select("*", F.explode(F.sequence(F.lit(0), F.length("icd9_code"))).alias("n"))
     prefixes = prefixes.select("row_id", "subject_id", "icd9_code",
                                F.expr("substring(icd9_code, 1, n)").alias("prefix"))
     prefix = prefixes.join(rules.where(F.col("kind") == "prefix"), F.col("prefix") == F.col("code_from")) \
         .drop("prefix")
-    ranges = (rules.where(F.col("kind") == "range")
+    ranges = (rules.where((F.col("kind") == "range") & (F.col("code_from").cast("int") <= F.col("code_to").cast("int")))
               .select("*", F.explode(F.sequence(F.col("code_from").cast("int"), F.col("code_to").cast("int")))
                       .alias("head")))
     ranged = codes.withColumn("head", three_digit_prefix("icd9_code")).join(ranges, "head").drop("head")

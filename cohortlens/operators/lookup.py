@@ -73,21 +73,6 @@ def attach_code(rows: DataFrame, column: str, codes: CodeTable, alias: str) -> D
     return rows.join(right, F.col(column) == F.col("__key"), "inner").drop("__key")
 
 
-def join_per_patient(facts: DataFrame, per_patient: DataFrame, how: str = "inner",
-                     on: str = "subject_id", rows: int | None = None) -> DataFrame:
-    """Join a large fact table to a table with one row per patient.
-
-    The per-patient table should already be materialized; its row count (``rows``, or
-    counted here) decides the strategy. When small it is broadcast, so the fact table is
-    never shuffled by patient; otherwise it is a shuffle join, where adaptive execution
-    splits a patient holding a large share of the rows.
-    """
-    n = per_patient.count() if rows is None else rows
-    if n <= MAX_BROADCAST_ROWS:
-        per_patient = F.broadcast(per_patient)
-    return facts.join(per_patient, on, how)
-
-
 def in_window(ts: Column, end: Column, length: Column) -> Column:
     """``end - length <= ts <= end``, both ends inclusive."""
     return (ts >= end - length) & (ts <= end)

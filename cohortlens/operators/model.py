@@ -12,6 +12,8 @@ import math
 
 import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,31 +71,16 @@ def scale_columns(vectors: DataFrame, mean: np.ndarray, sd: np.ndarray,
 # Principal components -------------------------------------------------------------------
 
 def covariance(vectors: DataFrame, column: str = "features") -> tuple[np.ndarray, np.ndarray, int]:
-    """Sample covariance matrix of the rows, with their mean and count, from one grouped
-    aggregate over position pairs (i <= j): sums of products, sums and counts, partially
-    aggregated before the shuffle. Meant for standardised rows, whose means are near 0, so
-    the one-pass formula loses no precision."""
-    pairs = (vectors.select(F.posexplode(column).alias("i", "xi"), F.col(column).alias("v"))
-             .select("i", "xi", F.posexplode("v").alias("j", "xj"))
-             .where(F.col("j") >= F.col("i"))
-             .groupBy("i", "j")
-             .agg(F.sum(F.col("xi") * F.col("xj")).alias("sxy"), F.sum("xi").alias("sx"),
-                  F.count(F.lit(1)).alias("n"))
-             .collect())
-    d = (max(r["j"] for r in pairs) + 1) if pairs else 0
-    sums = np.zeros(d)
-    prods = np.zeros((d, d))
-    n = 0
-    for r in pairs:
-        prods[r["i"], r["j"]] = prods[r["j"], r["i"]] = r["sxy"]
-        if r["i"] == r["j"]:
-            sums[r["i"]] = r["sx"]
-            n = max(n, r["n"])
-    if n < 2:
-        return np.zeros((d, d)), (sums / n if n else sums), n
-    mean = sums / n
-    cov = (prods - n * np.outer(mean, mean)) / (n - 1)
-    return cov, mean, n
+    """Sample covariance matrix of the rows, with their mean and count: Spark's distributed
+    correlation matrix (one tree aggregate over the vectors), scaled by the deviations. A
+    position that doesn't vary has covariance 0 with every other."""
+    mean, sd, n = column_stats(vectors, column)
+    d = len(mean)
+    if n < 2 or not d:
+        return np.zeros((d, d)), mean, n
+    found = Correlation.corr(vectors.select(array_to_vector(column).alias("v")), "v").first()[0].toArray()
+    sd = np.nan_to_num(sd)
+    return np.where(np.outer(sd, sd) > 0, found, 0.0) * np.outer(sd, sd), mean, n
 
 
 def principal_components(cov: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -187,7 +174,6 @@ def svm_lbfgs(train: DataFrame, reg: float = 0.1, iterations: int = 100,
     """Minimise the same objective with Spark ML's LinearSVC (quasi-Newton, no intercept,
     no internal standardisation)."""
     from pyspark.ml.classification import LinearSVC
-    from pyspark.ml.functions import array_to_vector
     data = train.select(array_to_vector(column).alias("v"), F.col(label).cast("double").alias("l"))
     model = LinearSVC(featuresCol="v", labelCol="l", maxIter=iterations, regParam=reg,
                       fitIntercept=False, standardization=False, tol=1e-9).fit(data)

@@ -114,3 +114,22 @@ def approx_quantiles(rows: DataFrame, accuracy: int = 10_000) -> DataFrame:
     return (rows.groupBy("concept").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
             .select("concept", "n", F.col("q")[0].alias("p05"), F.col("q")[1].alias("p50"),
                     F.col("q")[2].alias("p95")))
+
+
+#: Lowest and highest plausible value of each concept; both are plausible themselves.
+PLAUSIBLE = {
+    "sbp": (20, 300), "heart_rate": (10, 300), "resp_rate": (1, 100), "urine_output": (0, 3000),
+    "wbc": (0.1, 500), "potassium": (1, 12), "bicarbonate": (1, 60), "bun": (1, 300), "creatinine": (0.1, 40),
+}
+
+
+def implausible_values(rows: DataFrame, plausible: dict[str, tuple[float, float]] | None = None) -> DataFrame:
+    """Per item and day with a value outside its concept's range: all readings of the item on
+    that day, and those below and above the range."""
+    low, high = F.lit(False), F.lit(False)
+    for concept, (least, most) in (plausible or PLAUSIBLE).items():
+        low = low | ((F.col("concept") == concept) & (F.col("valuenum") < least))
+        high = high | ((F.col("concept") == concept) & (F.col("valuenum") > most))
+    return rows.groupBy("itemid", "concept", F.col("charttime").cast("date").alias("day")).agg(
+        F.count("*").alias("n_readings"), F.count_if(low).alias("n_low"),
+        F.count_if(high).alias("n_high")).where("n_low + n_high > 0")

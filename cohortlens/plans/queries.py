@@ -441,6 +441,32 @@ def approx_concept_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.approx_quantiles(_concept_rows(_corrected(spark, tables_dir, reuse_inputs=False)))
 
 
+# Stays, trends and plausibility -------------------------------------------------------------
+
+def stay_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Window means per intensive-care stay instead of per patient (corrected)."""
+    return _corrected(spark, tables_dir).stay_features()
+
+
+def vital_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Slope and variability of each vital sign inside the observation window (corrected)."""
+    return _corrected(spark, tables_dir).vital_trends()
+
+
+def onset_to_index_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours from each case's first sustained low-pressure episode to its index time."""
+    return _corrected(spark, tables_dir).onset_to_index_gap()
+
+
+def implausible_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values outside the plausible range of their concept, counted per item and day."""
+    study = _corrected(spark, tables_dir, reuse_inputs=False)
+    columns = ["row_id", "itemid", "concept", "charttime", "valuenum"]
+    return reports.implausible_values(
+        collapse_copies(study.chart_concepts(collapse=False).select(*columns))
+        .unionByName(collapse_copies(study.lab_concepts(collapse=False).select(*columns))))
+
+
 # Streams over the delivered readings ------------------------------------------------------
 
 def _chart_source(tables_dir: str) -> str:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.config import CORRECTED, StudyPreset
-from cohortlens.operators import cohort, concepts, episodes, features
+from cohortlens.operators import cohort, concepts, episodes, features, lookup, stays
 from cohortlens.operators.concepts import CHART_TABLE, LAB_TABLE
 from cohortlens.operators.lookup import CodeTable
 from cohortlens.sources import ingest
@@ -175,7 +175,10 @@ class Study:
     def severe_sepsis_readings(self, collapse: bool = False) -> DataFrame:
         """Systolic readings of severe-sepsis patients: the input of case finding."""
         severe = self.sepsis_codes().where(F.col("code") == self.preset.severe_sepsis_code)
-        return self.sbp_readings(collapse).join(severe.select("subject_id"), "subject_id", "left_semi")
+        severe = severe.select("subject_id")
+        if severe.count() <= lookup.MAX_BROADCAST_ROWS:
+            severe = F.broadcast(severe)
+        return self.sbp_readings(collapse).join(severe, "subject_id", "left_semi")
 
     @_memo
     def episodes(self, readings: DataFrame | None = None) -> DataFrame:
@@ -205,8 +208,13 @@ class Study:
         p = self.preset
         if not p.episode_cases:
             return cohort.case_patients(self.sepsis_codes(), p.septic_shock_code)
+        # Keeping only the readings of severe sepsis saves work while the list of patients can
+        # go to every task. A longer list would gather each patient's readings in one task, so
+        # the episodes of all patients are found first, hour by hour.
+        severe = self.sepsis_codes().where(F.col("code") == p.severe_sepsis_code)
+        few = severe.count() <= lookup.MAX_BROADCAST_ROWS
         return cohort.case_patients(self.sepsis_codes(), p.septic_shock_code, p.severe_sepsis_code,
-                                    self.episodes(self.severe_sepsis_readings()))
+                                    self.episodes(self.severe_sepsis_readings()) if few else self.episodes())
 
     @_memo
     def control_patients(self) -> DataFrame:
@@ -275,3 +283,31 @@ class Study:
     def last_values(self) -> DataFrame:
         rows = self.chart_concepts(collapse=False).unionByName(self.lab_concepts(collapse=False))
         return features.last_values(rows, self.index_times, self.index_count)
+
+    @_memo
+    def vital_trends(self) -> DataFrame:
+        rows = features.window_rows(self.chart_concepts(collapse=False), self.index_times,
+                                    self.preset.window_hours, self.index_count, keep_index=True)
+        return features.trends(collapse_copies(rows.select(*WINDOW_COLUMNS, "index_ts")))
+
+    @_memo
+    def stay_features(self) -> DataFrame:
+        """Window means of each intensive-care stay."""
+        p = self.preset
+        valid = ingest.valid_chart_rows(self.tables.chartevents).where(F.col("icustay_id").isNotNull())
+        chart = concepts.map_concepts(valid, self.codes.items(CHART_TABLE, p.dropped_chart_concepts))
+        chart = materialize(collapse_copies(chart.select(*WINDOW_COLUMNS, "icustay_id")), "stay-readings")
+        times = materialize(stays.stay_index_times(chart, self.labels, p), "stay-index-times")
+        return stays.stay_features(times, chart, self.window_input_labs(), p.window_hours)
+
+    def window_input_labs(self) -> DataFrame:
+        return collapse_copies(self.lab_concepts(collapse=False).select(*WINDOW_COLUMNS))
+
+    @_memo
+    def onset_to_index_gap(self) -> DataFrame:
+        """How long before or after its index time each case's pressure first stayed low."""
+        onsets = self.episodes().groupBy("subject_id").agg(F.min("onset_ts").alias("onset_ts"))
+        gap = F.timestamp_diff("MICROSECOND", F.col("onset_ts"), F.col("index_ts")) / 3_600_000_000
+        return (self.case_patients().select("subject_id").join(onsets, "subject_id", "left")
+                .join(self.index_times.select("subject_id", "index_ts"), "subject_id", "left")
+                .select("subject_id", "onset_ts", "index_ts", gap.alias("gap_hours")))

@@ -39,7 +39,9 @@ class BatchTables:
         try:
             return self.spark.read.schema(schema + ", batch_id long, attempt string") \
                 .parquet(self.path(name))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def _commits(self, before: int | None = None) -> DataFrame | None:
