@@ -26,6 +26,8 @@ from cohortlens.storage import materialize
 
 #: Benchmark text in one block; a task holds one block at a time.
 BLOCK_BYTES = 8 << 20
+#: Training text in one segment of the index.
+SEGMENT_BYTES = 2 << 20
 
 _INDEX = "doc_ids binary, word_offsets binary, terms binary, term_offsets binary, positions binary"
 _HITS = "doc_id long, row long, n_words long, starts array<int>, ends array<int>, items array<string>, near_items array<string>"
@@ -48,7 +50,7 @@ def build_index(docs: DataFrame) -> DataFrame:
     def run(batches):
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            for chunk in text_chunks(batch.column("text")):
+            for chunk in text_chunks(batch.column("text"), SEGMENT_BYTES):
                 hashes, offsets = words(chunk)
                 order = np.argsort(hashes, kind="stable")
                 by_term = hashes[order]
