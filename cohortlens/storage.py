@@ -9,9 +9,13 @@ uses a machine-local folder, and nothing deletes a folder it did not create in t
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: The folder of each table that ``materialize`` wrote in this run.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The session's shared checkpoint folder, or None when it has none."""
@@ -48,7 +52,20 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
         return df
     path = scratch_path(spark, label)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    written = spark.read.parquet(path)
+    _written[written] = path
+    return written
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove the files of tables that ``materialize`` returned, once everything computed from
+    them has been written itself. Other tables are left alone."""
+    for table in tables:
+        path = _written.pop(table, None)
+        if path is not None:
+            spark = table.sparkSession
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
