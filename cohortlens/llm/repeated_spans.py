@@ -23,6 +23,7 @@ Equal strings agree in two independent 64-bit hashes.
 from __future__ import annotations
 
 import hashlib
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +32,11 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.joins import small_enough
 from cohortlens.llm.text_bytes import SubstringHashes, TextChunk, mix, random_numbers, signed, text_chunks
-from cohortlens.storage import materialize
+from cohortlens.storage import discard, materialize
 
 _SAMPLES = 64  # short strings that are compared for a suffix's first digit
 _SIDE = _SAMPLES // 2
-_CHUNK = 2 << 20
+_CHUNK = 1 << 18  # bytes of text whose hashes fit a processor's cache
 
 
 class _Runs:
@@ -63,14 +64,27 @@ class _Runs:
         self.text, self.count = text[self.at], last - self.at + 1
         self.start = self.at - chunk.offsets[self.text]
         self.anchor = anchor[self.at]
+        self.last, self.width = last, width
         self.first_digit = samples[self.anchor]
-        self.second_digit = mix(self.hashes.between(self.at, last + length) + mix(self.count.astype(np.uint64)))
-        end = self.anchor + width
-        near = lambda a, b, there: np.where(there, mix(self.hashes.between(np.where(there, a, 0), np.where(there, b, 0))), 0)
-        self.has_left = self.anchor - self.at >= _SIDE
-        self.has_right = self.anchor - last < _SIDE
-        self.left = near(self.anchor - _SIDE, self.anchor, self.has_left)
-        self.right = near(end, end + _SIDE, self.has_right)
+
+    @cached_property
+    def second_digit(self) -> np.ndarray:
+        return mix(self.hashes.between(self.at, self.last + self.length) + mix(self.count.astype(np.uint64)))
+
+    @cached_property
+    def left(self) -> pa.Array:
+        """The third digit of the suffixes that reach far to the left, null where none does."""
+        return self._near(self.anchor - _SIDE, self.anchor, self.anchor - self.at >= _SIDE)
+
+    @cached_property
+    def right(self) -> pa.Array:
+        end = self.anchor + self.width
+        return self._near(end, end + _SIDE, self.anchor - self.last < _SIDE)
+
+    def _near(self, starts: np.ndarray, ends: np.ndarray, there: np.ndarray) -> pa.Array:
+        # Half a hash will do: two that agree by chance only have their suffixes compared.
+        digits = mix(self.hashes.between(np.where(there, starts, 0), np.where(there, ends, 0)))
+        return pa.array((digits >> np.uint64(32)).astype(np.uint32).view(np.int32), mask=~there)
 
     def suffixes(self, chosen: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(run, start in its text, hash of the first bytes) of the suffixes on one side of
@@ -95,15 +109,14 @@ def _first_digits(length: int):
     return lambda batches: _each_chunk(batches, emit)
 
 
-_RUN = "digit_1 long, digit_2 long, left long, right long, doc_id long, start int, suffixes int"
+_RUN = "digit_1 long, digit_2 long, left int, right int, doc_id long, start int, suffixes int"
 
 
 def _runs(length: int):
     def emit(rows, chunk):
         r = _Runs(chunk, length)
         return pa.RecordBatch.from_arrays([
-            signed(r.first_digit), signed(r.second_digit), pa.array(r.left.view(np.int64), mask=~r.has_left),
-            pa.array(r.right.view(np.int64), mask=~r.has_right), rows.column("doc_id").take(pa.array(r.text)),
+            signed(r.first_digit), signed(r.second_digit), r.left, r.right, rows.column("doc_id").take(pa.array(r.text)),
             pa.array(r.start.astype(np.int32)), pa.array(r.count.astype(np.int32))],
             ["digit_1", "digit_2", "left", "right", "doc_id", "start", "suffixes"])
     return lambda batches: _each_chunk(batches, emit)
@@ -133,9 +146,11 @@ def repeated_suffixes(texts: DataFrame, length: int) -> DataFrame:
     runs = materialize(texts.mapInArrow(_runs(length), _RUN).join(small_enough(shared, "8"), "digit_1"), "runs")
     contents = materialize(runs.groupBy("digit_1", "digit_2").agg(
         F.min(F.struct("doc_id", "start", "left", "right")).alias("first"), F.count("*").alias("times")), "contents")
-    copies = runs.join(materialize(contents.where("times > 1").select("digit_1", "digit_2", "first"), "copied"),
-                       ["digit_1", "digit_2"]).where(place > F.struct("first.doc_id", "first.start")) \
-        .select("doc_id", "start", "suffixes")
+    copies = materialize(
+        runs.join(contents.where("times > 1").select("digit_1", "digit_2", "first.doc_id", "first.start")
+                  .toDF("digit_1", "digit_2", "first_doc", "first_start"), ["digit_1", "digit_2"])
+        .where(place > F.struct("first_doc", "first_start")).select("doc_id", "start", "suffixes"), "copies")
+    discard(shared, runs)
 
     sides = contents.select("digit_1", "first.doc_id", F.explode(F.array(*[
         F.struct(F.col(f"first.{side}").alias("digit_3"), (F.col("first.start").cast("long") * 2 + i).alias("half"))
@@ -148,10 +163,13 @@ def repeated_suffixes(texts: DataFrame, length: int) -> DataFrame:
     suffixes = texts.join(small_enough(halves, "8 + 8 * size(open)"), "doc_id").mapInArrow(
         _open_suffixes(length), "digit_1 long, digit_4 long, doc_id long, start int")
     suffixes = materialize(suffixes, "suffixes")
+    discard(contents, still_shared, halves)
     firsts = materialize(suffixes.groupBy("digit_1", "digit_4").agg(F.min(place).alias("first"), F.count("*").alias("times"))
                          .where("times > 1").drop("times"), "first-suffixes")
-    single = suffixes.join(firsts, ["digit_1", "digit_4"]).where(place > F.col("first"))
-    return copies.unionByName(single.select("doc_id", "start", F.lit(1).alias("suffixes")))
+    single = materialize(suffixes.join(firsts, ["digit_1", "digit_4"]).where(place > F.col("first"))
+                         .select("doc_id", "start", F.lit(1).alias("suffixes")), "single-suffixes")
+    discard(suffixes, firsts)
+    return copies.unionByName(single)
 
 
 _RESULT = ("doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, "
@@ -199,6 +217,7 @@ def remove_repeated_spans(docs: DataFrame, length: int = 100, keep_text: bool =
         raise ValueError(f"length must be at least {_SAMPLES + _SIDE}")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     end = F.col("start").cast("long") + F.col("suffixes") + (length - 1)
-    spans = materialize(repeated_suffixes(texts, length).groupBy("doc_id").agg(
+    repeats = repeated_suffixes(texts, length)
+    spans = materialize(repeats.groupBy("doc_id").agg(
         F.collect_list(F.shiftleft(F.col("start").cast("long"), 32) + end).alias("spans")), "spans")
     return texts.join(small_enough(spans, "8 + 8 * size(spans)"), "doc_id", "left").mapInArrow(_cut(keep_text), _RESULT + ", kept binary")
