@@ -176,8 +176,20 @@ _RESULT = ("doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256
            "starts array<long>, ends array<long>")
 
 
+def _unbroken(batches):
+    """Each text's overlapping and touching spans as one. Spans are start * 2**32 + end."""
+    for batch in batches:
+        merged = []
+        for spans in batch.column("spans"):
+            both = np.sort(spans.values.to_numpy(zero_copy_only=False))
+            start, end = both >> 32, np.maximum.accumulate(both & 0xFFFFFFFF)
+            gap = start[1:] > end[:-1]
+            merged.append((start[np.concatenate([[True], gap])] << 32) + end[np.concatenate([gap, [True]])])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(merged, pa.list_(pa.int64()))], ["doc_id", "spans"])
+
+
 def _cut(keep_text: bool):
-    """What is left of each text. ``spans`` holds starts and ends as start * 2**32 + end."""
+    """What is left of each text without its ``spans``."""
     def run(batches):
         for batch in batches:
             columns = [[] for _ in range(7)]
@@ -219,5 +231,6 @@ def remove_repeated_spans(docs: DataFrame, length: int = 100, keep_text: bool =
     end = F.col("start").cast("long") + F.col("suffixes") + (length - 1)
     repeats = repeated_suffixes(texts, length)
     spans = materialize(repeats.groupBy("doc_id").agg(
-        F.collect_list(F.shiftleft(F.col("start").cast("long"), 32) + end).alias("spans")), "spans")
+        F.collect_list(F.shiftleft(F.col("start").cast("long"), 32) + end).alias("spans"))
+        .mapInArrow(_unbroken, "doc_id long, spans array<long>"), "spans")
     return texts.join(small_enough(spans, "8 + 8 * size(spans)"), "doc_id", "left").mapInArrow(_cut(keep_text), _RESULT + ", kept binary")
