@@ -488,6 +488,7 @@ def stream_late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     from cohortlens.streaming.jobs import LateReadings
     job = LateReadings(spark, scratch_path(spark, "stream-late"))
     job.run(_chart_source(tables_dir))
+    job.finish()
     return job.result()
 
 

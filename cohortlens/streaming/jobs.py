@@ -8,7 +8,9 @@ under its output folder, so it can be stopped at any point and restarted.
 reading against all readings that arrived before it, which Spark's per-batch watermark
 cannot express, so they run their logic in ``foreachBatch`` over batch-versioned state
 (see ``state``): the running maximum event time, plus only the readings that can still
-change a result. ``finish`` marks the end of the stream and releases what is still open.
+change a result. A row_id counts at its first delivery. Readings without a storetime arrive
+last of all, so they are held until ``finish``, which marks the end of the stream, judges
+them and releases what is still open. A finished stream takes no further deliveries.
 """
 
 from __future__ import annotations
@@ -31,9 +33,15 @@ EPISODE_SCHEMA = "subject_id long, onset_ts timestamp_ntz, confirmed_ts timestam
 SBP_SCHEMA = "row_id long, subject_id long, charttime timestamp_ntz, valuenum double"
 OPEN_SCHEMA = ("row_id long, subject_id long, concept string, charttime timestamp_ntz, "
                "valuenum double")
+HELD_SCHEMA = ("row_id long, subject_id long, hadm_id long, icustay_id long, itemid long, "
+               "charttime timestamp_ntz, valuenum double, storetime timestamp_ntz")
 HOURLY_SCHEMA = ("subject_id long, concept string, hour_start timestamp_ntz, n long, "
                  "mean_value double")
 
+#: Batch ids of the two steps of ``finish``, beyond those of any micro-batch.
+HELD_BATCH = 1 << 62
+LAST_BATCH = HELD_BATCH + 1
+
 
 def ntz_literal(value) -> Column:
     """A zone-free timestamp literal. Going through text keeps it independent of both the
@@ -47,12 +55,13 @@ def source_schema(spark: SparkSession, source: str):
 
 def _run(spark: SparkSession, source: str, checkpoint: str, process,
          files_per_batch: int | None, every: str | None = None):
-    """Process what is in ``source`` and stop (``every`` unset), or keep running with a
+    """Process the valid readings in ``source``, each row_id once, and stop (``every`` unset), or keep running with a
     micro-batch every ``every`` (for example "1 minute") and return the running query."""
     reader = spark.readStream.schema(source_schema(spark, source))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    writer = (reader.parquet(source).writeStream.foreachBatch(process)
+    rows = ingest.valid_chart_rows(reader.parquet(source), ("storetime",)).dropDuplicates(["row_id"])
+    writer = (rows.writeStream.foreachBatch(process)
               .option("checkpointLocation", checkpoint))
     if every:
         return writer.trigger(processingTime=every).start()
@@ -88,7 +97,7 @@ def ingest_stream(spark: SparkSession, source: str, out_dir: str,
 # Lateness -------------------------------------------------------------------------------
 
 class ReadingStream:
-    """Shared steps of the detection jobs: validation, copies collapsed, lateness judged
+    """Shared steps of the detection jobs: readings without a storetime held back, lateness judged
     against the running maximum event time kept in the commits table."""
 
     def __init__(self, spark: SparkSession, out_dir: str, lag_hours: int = 6):
@@ -98,13 +107,12 @@ class ReadingStream:
         self.lag_hours = lag_hours
 
     def judge(self, batch: DataFrame, batch_id: int):
-        """Valid readings of the batch with late, lag_seconds and the new running max."""
+        """Readings of the batch with late, lag_seconds and the new running max."""
         last = self.tables.last_commit(batch_id)
         prior = None if last is None or last[1] is None else last[1]
-        rows = ingest.collapse_copies(ingest.valid_chart_rows(batch, ("storetime",)))
         prior_col = None if prior is None else ntz_literal(prior)
-        flagged = arrival.flag_late(rows, self.lag_hours, prior_col)
-        batch_max = rows.agg(F.max("charttime")).collect()[0][0]
+        flagged = arrival.flag_late(batch, self.lag_hours, prior_col)
+        batch_max = batch.agg(F.max("charttime")).collect()[0][0]
         candidates = [t for t in (prior, batch_max) if t is not None]
         return flagged, (max(candidates) if candidates else None)
 
@@ -116,11 +124,16 @@ class ReadingStream:
         """Consume ``source``: everything available, then stop; or, with ``every``, keep
         running and return the streaming query (stop it, then call ``finish`` only at the
         true end of the stream)."""
+        last = self.tables.last_commit()
+        if last is not None and last[0] >= HELD_BATCH:
+            raise ValueError(f"the stream in {self.out_dir} is finished and takes no further deliveries")
+
         def process(batch: DataFrame, batch_id: int) -> None:
             batch.persist()
             try:
                 self.tables.begin()
-                self.process(batch, batch_id)
+                self.tables.write("held", batch_id, batch.where("storetime is null"))
+                self.process(batch.where("storetime is not null"), batch_id)
             finally:
                 batch.unpersist()
         return _run(self.spark, source, f"{self.out_dir}/_checkpoint", process, files_per_batch, every)
@@ -128,6 +141,23 @@ class ReadingStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         raise NotImplementedError
 
+    def finish(self) -> None:
+        """End of stream: the held readings arrive, and everything still open is final. If it is
+        interrupted, a second call completes it."""
+        last = self.tables.last_commit()
+        if last is None or last[0] == LAST_BATCH:
+            return
+        if last[0] < HELD_BATCH:
+            held = self.tables.output("held", HELD_SCHEMA)
+            self.tables.begin()
+            self.process(held, HELD_BATCH)
+        self.tables.begin()
+        self.release(LAST_BATCH)
+        self.tables.commit(LAST_BATCH, self.tables.last_commit()[1])
+
+    def release(self, batch_id: int) -> None:
+        """Write the results that were still open; jobs that keep none have nothing to do."""
+
 
 class LateReadings(ReadingStream):
     """Readings that reach the stream more than ``lag_hours`` behind the event time already
@@ -195,21 +225,8 @@ class LowPressureAlerts(ReadingStream):
         self.tables.write("open", batch_id, kept)
         open_rows.unpersist()
 
-    def finish(self) -> None:
-        """End of stream: everything still open is final."""
-        final = self._finish_alerts()
-        if final is not None:
-            self.tables.commit(*final)
-
-    def _finish_alerts(self):
-        last = self.tables.last_commit()
-        if last is None:
-            return None
-        final_id = last[0] + 1
-        self.tables.begin()
-        self._emit(self.tables.state("open", SBP_SCHEMA, final_id), final_id, None, final=True)
-        self.tables.write("open", final_id, self.spark.createDataFrame([], SBP_SCHEMA))
-        return final_id, last[1]
+    def release(self, batch_id):
+        self._emit(self.tables.state("open", SBP_SCHEMA, batch_id), batch_id, None, final=True)
 
     def result(self) -> DataFrame:
         return self.tables.output("episodes", EPISODE_SCHEMA)
@@ -242,16 +259,8 @@ class HourlyVitals(ReadingStream):
         self.tables.commit(batch_id, new_max)
         open_rows.unpersist()
 
-    def finish(self) -> None:
-        last = self.tables.last_commit()
-        if last is None:
-            return
-        final_id = last[0] + 1
-        self.tables.begin()
-        self.tables.write("hourly", final_id,
-                          self._aggregate(self.tables.state("open", OPEN_SCHEMA, final_id)))
-        self.tables.write("open", final_id, self.spark.createDataFrame([], OPEN_SCHEMA))
-        self.tables.commit(final_id, last[1])
+    def release(self, batch_id):
+        self.tables.write("hourly", batch_id, self._aggregate(self.tables.state("open", OPEN_SCHEMA, batch_id)))
 
     def result(self) -> DataFrame:
         return self.tables.output("hourly", HOURLY_SCHEMA)
@@ -292,11 +301,9 @@ class CaseDetection(LowPressureAlerts):
         self._log_new_cases(batch_id)
         self.tables.commit(batch_id, self._pending_max)
 
-    def finish(self) -> None:
-        final = self._finish_alerts()
-        if final is not None:
-            self._log_new_cases(final[0])
-            self.tables.commit(*final)
+    def release(self, batch_id):
+        super().release(batch_id)
+        self._log_new_cases(batch_id)
 
     def result(self) -> DataFrame:
         return self.cases()

@@ -5,6 +5,7 @@ import math
 import os
 
 import duckdb
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -19,12 +20,19 @@ FILES = 8
 
 
 def _deliveries(tables_dir, folder):
-    """Write the delivered readings as FILES files in arrival order (storetime, then row_id,
-    readings without a storetime last); file times increase so the source sees that order."""
+    """Write the delivered readings as FILES files in order of storetime, then row_id; file times
+    increase so the source sees that order. Readings without a storetime come in the first file
+    and second copies of a reading in the last one."""
     table = pq.read_table(os.path.join(tables_dir, "chartevents.parquet"))
     order = pc.sort_indices(table, sort_keys=[("storetime", "ascending"), ("row_id", "ascending")],
-                            null_placement="at_end")
+                            null_placement="at_start")
     table = table.take(order)
+    seen, copy = set(), []
+    for row_id in table["row_id"].to_pylist():
+        copy.append(row_id in seen)
+        seen.add(row_id)
+    assert any(copy) and table["storetime"].null_count
+    table = pa.concat_tables([table.filter(pc.invert(pa.array(copy))), table.filter(pa.array(copy))])
     size = math.ceil(table.num_rows / FILES)
     paths = []
     for i in range(FILES):
@@ -63,8 +71,9 @@ def _run_in_two_parts(make_job, paths, source):
         os.utime(os.path.join(source, os.path.basename(p)), (t, t))
     job = make_job()
     job.run(source, files_per_batch=1)
-    if hasattr(job, "finish"):
-        job.finish()
+    job.finish()
+    with pytest.raises(ValueError, match="finished"):
+        make_job().run(source)
     return job.result()
 
 
