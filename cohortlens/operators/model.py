@@ -185,6 +185,15 @@ def score(rows: DataFrame, w: np.ndarray, column: str = "projected") -> Column:
     return F.expr(f"{_dot_sql(column, w)} + CAST(0 AS DOUBLE)")
 
 
+def contributions(scaled: DataFrame, dictionary: DataFrame, effects: np.ndarray,
+                  column: str = "features") -> DataFrame:
+    """(subject_id, feature, contribution): how much each position of a standardised vector adds to
+    the row's score, given the score's change per unit of each. They sum to the score."""
+    parts = scaled.select("subject_id", F.posexplode(F.expr(
+        f"zip_with({column}, {_array_sql(effects)}, (x, e) -> x * e)")).alias("feature_id", "contribution"))
+    return parts.join(F.broadcast(dictionary), "feature_id").select("subject_id", "feature", "contribution")
+
+
 # ROC area -------------------------------------------------------------------------------
 
 def roc_area(scored: DataFrame, score_col: str = "score", label: str = "label",

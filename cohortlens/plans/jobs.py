@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from cohortlens.config import CORRECTED, LITERAL, StudyPreset
 from cohortlens.plans.modeling import ModelRun, patient_vectors
 from cohortlens.plans.study import Study
+from cohortlens.plans.timeline import fit_value_model, hourly_scores
 from cohortlens.sources import ingest
 from cohortlens.sources.sinks import read_csv, read_valid, write_csv, write_validated
 from cohortlens.sources.tables import ClinicalTables
-from cohortlens.storage import scratch_path
+from cohortlens.storage import materialize, scratch_path
 
 LABELED_SCHEMA = "subject_id bigint, label int, feature string, value double"
 
@@ -77,6 +78,16 @@ def export_feature_csv_job(spark: SparkSession, tables_dir: str, out_dir: str |
     return read_csv(spark, path, LABELED_SCHEMA)
 
 
+def risk_timeline_job(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
+                      preset: StudyPreset = CORRECTED) -> DataFrame:
+    """Fit a model of bedside and lab values, store it in ``model_dir``, and score every patient
+    hour by hour with the stored model."""
+    path = _out(spark, model_dir, "value-model")
+    study = Study.read(spark, tables_dir, preset)
+    fit_value_model(study.labeled_features(), study.concept_names(), preset).coalesce(1).write.parquet(path)
+    return hourly_scores(study.concept_readings(), spark.read.parquet(path), preset.window_hours)
+
+
 # Whole study ------------------------------------------------------------------------------
 
 @dataclass
@@ -95,18 +106,34 @@ def evaluate(spark: SparkSession, tables_dir: str, preset: StudyPreset = LITERAL
     standardisation, PCA, split, SVM. Under the literal preset patients without features
     drop out and the scaler and PCA see all rows; under the corrected one they keep zero
     vectors and the scaler and PCA see training rows only."""
-    study = Study.read(spark, tables_dir, preset)
-    pv = patient_vectors(study.labeled_features(), keep_featureless=preset.keep_featureless)
+    return evaluate_features(Study.read(spark, tables_dir, preset).labeled_features(), preset, solver)
+
+
+def evaluate_features(labeled: DataFrame, preset: StudyPreset, solver: str = "sgd") -> Holdout:
+    """Labelled features to held-out scores (see ``evaluate``)."""
+    pv = patient_vectors(labeled, keep_featureless=preset.keep_featureless)
     run = ModelRun(pv.vectors, preset, solver, width=pv.width)
     auc, n_pos, n_neg = run.auc()
     return Holdout(run.test_scores(), auc, n_pos, n_neg)
 
 
+def _print_area(preset: StudyPreset, result: Holdout) -> None:
+    print(f"{preset.name} study: held-out area under ROC = {result.auc} "
+          f"({result.n_pos} cases, {result.n_neg} controls)")
+
+
+def study_features(tables: ClinicalTables, preset: StudyPreset = CORRECTED) -> DataFrame:
+    """The whole study on tables from any source: prints the held-out ROC area and returns the
+    labelled features."""
+    labeled = materialize(Study(tables, preset).labeled_features(), "labeled-features")
+    _print_area(preset, evaluate_features(labeled, preset))
+    return labeled
+
+
 def risk_study(spark: SparkSession, tables_dir: str, preset: StudyPreset = LITERAL,
                solver: str = "sgd") -> DataFrame:
     """The whole study; prints the held-out ROC area and returns it as one row (null when
     the test rows hold one class)."""
     result = evaluate(spark, tables_dir, preset, solver)
-    print(f"{preset.name} study: held-out area under ROC = {result.auc} "
-          f"({result.n_pos} cases, {result.n_neg} controls)")
+    _print_area(preset, result)
     return spark.createDataFrame([(result.auc,)], "auc double")

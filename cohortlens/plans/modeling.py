@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.config import StudyPreset
+from cohortlens.functions import split_bucket
 from cohortlens.operators import features, model
 from cohortlens.storage import materialize
 
@@ -47,7 +48,8 @@ class ModelRun:
     linear SVM on training rows and score rows, for one table of labelled vectors.
 
     Each step is built on first use; tables used by several steps are materialized. The
-    preset decides whether the scaler and PCA see all rows or training rows only."""
+    preset decides whether the scaler and PCA see all rows or training rows only. Vectors that
+    carry ``is_train`` are split by it, others by the preset's hash."""
 
     def __init__(self, vectors: DataFrame, preset: StudyPreset, solver: str = "sgd",
                  width: int | None = None):
@@ -61,6 +63,8 @@ class ModelRun:
 
     @cached_property
     def split(self) -> DataFrame:
+        if "is_train" in self.vectors.columns:
+            return self.vectors
         return materialize(with_split(self.vectors, self.preset), "split-vectors")
 
     def _fit_rows(self, df: DataFrame) -> DataFrame:
@@ -109,3 +113,19 @@ class ModelRun:
 
     def auc(self, bins: int = 0) -> tuple[float | None, int, int]:
         return model.roc_area(self.test_scores(), bins=bins)
+
+
+def cross_validate(pv: PatientVectors, preset: StudyPreset, folds: int = 5) -> list[tuple]:
+    """(fold, patients, cases, area under the ROC curve) of each fold, scored by a model that was
+    fitted on the other folds. A patient's fold depends on its id only. The area is None for a
+    fold that lacks cases or controls."""
+    if pv.width < preset.n_components:
+        raise ValueError(f"{preset.n_components} components need as many features, found {pv.width}")
+    fold = F.pmod(split_bucket(preset.split_seed, "subject_id"), F.lit(folds))
+    rows = materialize(pv.vectors.withColumn("fold", fold), "folds")
+    found = []
+    for i in range(folds):
+        run = ModelRun(rows.withColumn("is_train", F.col("fold") != i), preset.with_(fit_on_train=True), width=pv.width)
+        area, cases, controls = run.auc()
+        found.append((i, cases + controls, cases, area))
+    return found

@@ -10,7 +10,7 @@ from cohortlens.config import CORRECTED, LITERAL
 from cohortlens.operators import concepts, features, reports
 from cohortlens.operators import model
 from cohortlens.plans import jobs
-from cohortlens.plans.modeling import ModelRun, PatientVectors, patient_vectors, with_split
+from cohortlens.plans.modeling import ModelRun, PatientVectors, cross_validate, patient_vectors, with_split
 from cohortlens.plans.study import Study
 from cohortlens.sources.ingest import collapse_copies
 from cohortlens.sources.tables import ClinicalTables
@@ -305,6 +305,25 @@ def score_all_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _literal_run(spark, tables_dir).scored
 
 
+def score_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each feature adds to, or takes from, each patient's risk score (literal)."""
+    pv = _literal_vectors(_literal(spark, tables_dir))
+    run = ModelRun(pv.vectors, LITERAL, width=pv.width)
+    return model.contributions(run.scaled, pv.dictionary, run.weights @ run.pca[0])
+
+
+def cross_validated_study(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The corrected study's ROC area in each of five patient folds, to see how far it depends on
+    one split."""
+    pv = patient_vectors(_corrected(spark, tables_dir).labeled_features(), keep_featureless=True)
+    return spark.createDataFrame(cross_validate(pv, CORRECTED), "fold int, n_patients bigint, n_cases bigint, auc double")
+
+
+def risk_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every patient's risk hour by hour, from the bedside and lab values of the 30 hours before."""
+    return jobs.risk_timeline_job(spark, tables_dir)
+
+
 def _auc_frame(spark: SparkSession, auc, n_pos: int, n_neg: int) -> DataFrame:
     return spark.createDataFrame([(auc, n_pos, n_neg)], "auc double, n_pos bigint, n_neg bigint")
 

@@ -300,6 +300,16 @@ class Study:
         times = materialize(stays.stay_index_times(chart, self.labels, p), "stay-index-times")
         return stays.stay_features(times, chart, self.window_input_labs(), p.window_hours)
 
+    def concept_names(self) -> list[str]:
+        """The chart and lab concepts of the item dictionary, in name order."""
+        items = [self.codes.items(CHART_TABLE, self.preset.dropped_chart_concepts), self.codes.items(LAB_TABLE)]
+        return sorted({r[0] for t in items for r in t.frame.select("value").distinct().collect()})
+
+    def concept_readings(self) -> DataFrame:
+        """All chart readings and lab results with a concept, copies collapsed."""
+        chart = collapse_copies(self.chart_concepts(collapse=False).select(*WINDOW_COLUMNS))
+        return chart.unionByName(self.window_input_labs())
+
     def window_input_labs(self) -> DataFrame:
         return collapse_copies(self.lab_concepts(collapse=False).select(*WINDOW_COLUMNS))
 
