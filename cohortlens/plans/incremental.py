@@ -37,6 +37,13 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _write_by(rows: DataFrame, path: str, *columns: str) -> None:
+    """Append rows to a table partitioned by ``columns``. They are first brought together by
+    partition, so that not every task writes a file to each; adaptive execution splits large
+    partitions over several tasks."""
+    rows.hint("rebalance", *columns).write.mode("append").partitionBy(*columns).parquet(path)
+
+
 # Stored rows are partitioned by row_id range. Delivery ids grow over time, so a new batch
 # touches only the latest few ranges and the duplicate check reads only those partitions.
 ROW_RANGE = 50_000_000
@@ -65,7 +72,7 @@ def append_new_rows(spark: SparkSession, rows: DataFrame, path: str,
         if len(ranges) <= MAX_PRUNED_RANGES:
             stored = stored.where(F.col("row_range").isin(ranges))
         rows = rows.join(stored, ["row_range", "row_id"], "left_anti")
-    rows.write.mode("append").partitionBy(*partition_by, "row_range").parquet(path)
+    _write_by(rows, path, *partition_by, "row_range")
 
 
 class ReadingsStore:
@@ -92,20 +99,36 @@ class ReadingsStore:
 
 DELIVERED = ("chartevents", "labevents", "diagnoses_icd")
 FEATURE_COLUMNS = ["subject_id", "label", "feature", "value"]
+MIN_BUCKETS = 32
+ROWS_PER_BUCKET = 20_000_000
 
 
 class FeatureStore:
     """A stored labelled feature table kept equal to a full recomputation over all rows
-    received so far."""
+    received so far.
+
+    Patients are spread over ``buckets``; without a number, a new store takes one for every
+    ROWS_PER_BUCKET rows of its first delivery, and at least MIN_BUCKETS. A store keeps the
+    number that it began with."""
 
     def __init__(self, spark: SparkSession, root: str, code_tables: ClinicalTables,
-                 preset: StudyPreset = CORRECTED, buckets: int = 32):
+                 preset: StudyPreset = CORRECTED, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.codes = code_tables
         self.preset = preset
         self.buckets = buckets
 
+    def _settle_buckets(self, batch: dict[str, DataFrame]) -> int:
+        """The store's number of buckets, chosen and written down at its first delivery."""
+        path = f"{self.root}/buckets"
+        stored = _read_or_none(self.spark, path)
+        if stored is not None:
+            return stored.first()["buckets"]
+        chosen = self.buckets or max(MIN_BUCKETS, sum(rows.count() for rows in batch.values()) // ROWS_PER_BUCKET)
+        self.spark.createDataFrame([(chosen,)], "buckets int").coalesce(1).write.parquet(path)
+        return chosen
+
     def _received(self, name: str) -> str:
         return f"{self.root}/received/{name}"
 
@@ -119,18 +142,19 @@ class FeatureStore:
         unknown = set(batch) - set(DELIVERED)
         if unknown:
             raise ValueError(f"not a delivered table: {sorted(unknown)}")
-        patient_bucket = {"bucket": _bucket("subject_id", self.buckets)}
+        if not batch:
+            return
+        buckets = self._settle_buckets(batch)
+        patient_bucket = {"bucket": _bucket("subject_id", buckets)}
         for name, rows in batch.items():
             # received rows are stored by patient bucket, so recomputing a few patients
             # reads only their buckets
             append_new_rows(self.spark, rows, self._received(name), ("bucket",), patient_bucket)
         mentioned = [rows.select("subject_id") for rows in batch.values()]
-        if not mentioned:
-            return
         affected = mentioned[0]
         for m in mentioned[1:]:
             affected = affected.unionByName(m)
-        affected = affected.distinct().withColumn("bucket", _bucket("subject_id", self.buckets))
+        affected = affected.distinct().withColumn("bucket", _bucket("subject_id", buckets))
         affected = materialize(affected, "affected-patients")
 
         # Recompute the affected patients from everything received for them.
@@ -146,7 +170,7 @@ class FeatureStore:
         tables = ClinicalTables(self.spark, None, **delivered, d_items=self.codes.d_items,
                                 allow_lists=self.codes.allow_lists, dx_rules=self.codes.dx_rules)
         fresh = Study(tables, self.preset).labeled_features() \
-            .withColumn("bucket", _bucket("subject_id", self.buckets))
+            .withColumn("bucket", _bucket("subject_id", buckets))
 
         # Write new versions of the touched buckets only: their untouched patients plus the
         # fresh rows. Old versions stay on disk; the manifest names the current one.
@@ -157,8 +181,7 @@ class FeatureStore:
             kept = (current.where(F.col("bucket").isin(touched))
                     .join(affected.select("subject_id"), "subject_id", "left_anti"))
             content = kept.select(*FEATURE_COLUMNS, "bucket").unionByName(fresh)
-        (content.withColumn("version", F.lit(version)).write.mode("append")
-         .partitionBy("bucket", "version").parquet(self.features_path))
+        _write_by(content.withColumn("version", F.lit(version)), self.features_path, "bucket", "version")
         manifest = self.spark.createDataFrame([(int(b), version) for b in touched],
                                               "bucket int, version string")
         manifest.withColumn("committed_at", F.current_timestamp()).write.mode("append") \

@@ -490,8 +490,8 @@ def implausible_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _chart_source(tables_dir: str) -> str:
     """The delivered readings as a stream source. A file source watches a folder or a glob;
-    the pattern matches the table whether it is one file or a folder of parts."""
-    return f"{tables_dir.rstrip('/')}/chartevents.parquet*"
+    this pattern matches only the table, whether it is one file or a folder of parts."""
+    return f"{tables_dir.rstrip('/')}/chartevents.parque[t]"
 
 
 def stream_chart_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

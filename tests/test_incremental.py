@@ -40,5 +40,8 @@ def test_feature_store_tracks_recomputation(spark, data_dir, tmp_path):
         so_far = {n: getattr(tables, n).where(F.pmod("row_id", F.lit(3)) <= i) for n in names}
         expected = Study(tables.replace(**so_far), CORRECTED).labeled_features()
         assert _rows(store.features()) == _rows(expected)
+    # A store that is opened again keeps its number of buckets, whatever is asked for.
+    store = FeatureStore(spark, store.root, tables, buckets=7)
     store.apply(**{n: cut[n][1] for n in names})
+    assert store._current().select(F.max("bucket")).first()[0] < 4
     assert _rows(store.features()) == _rows(Study(tables, CORRECTED).labeled_features())
