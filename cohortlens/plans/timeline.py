@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.config import StudyPreset
-from cohortlens.functions import hour_start, hours
+from cohortlens.functions import hour_start
 from cohortlens.operators import model
 from cohortlens.plans.modeling import with_split
 from cohortlens.storage import materialize
@@ -36,14 +36,13 @@ def hourly_scores(readings: DataFrame, fitted: DataFrame, window_hours: int) ->
 
     Readings are summed by hour before each hour's sums go to the scores that they count for, so
     a long record is spread over many tasks by patient and hour."""
-    # A reading on the hour still counts for the score at the window's far end.
+    # A reading on the hour counts for the score at that hour, any other from the next hour on.
     totals = (readings.withColumn("hour", hour_start("charttime"))
-              .withColumn("first", F.when(F.col("charttime") == F.col("hour"), F.col("hour"))
-                          .otherwise(F.col("hour") + hours(1)))
+              .withColumn("first", F.when(F.col("charttime") == F.col("hour"), 0).otherwise(1))
               .groupBy("subject_id", "concept", "hour", "first")
               .agg(F.sum("valuenum").alias("total"), F.count("valuenum").alias("n")))
-    spread = totals.withColumn("score_ts", F.explode(F.sequence(
-        F.col("first"), F.col("hour") + hours(window_hours), hours(1))))
+    spread = (totals.withColumn("later", F.explode(F.sequence(F.col("first"), F.lit(window_hours))))
+              .withColumn("score_ts", F.col("hour") + F.make_dt_interval(hours=F.col("later"))))
     score = F.lit(0.0)
     for c in fitted.orderBy("concept").collect():  # one row per concept
         of = F.col("concept") == c["concept"]
@@ -51,5 +50,5 @@ def hourly_scores(readings: DataFrame, fitted: DataFrame, window_hours: int) ->
         if c["scale"] != 0:
             score = score + (value - c["mean"]) * (c["scale"] * c["weight"])
     return (spread.groupBy("subject_id", "score_ts")
-            .agg(score.alias("score"), F.bool_or(F.col("score_ts") == F.col("first")).alias("fresh"))
+            .agg(score.alias("score"), F.bool_or(F.col("later") == F.col("first")).alias("fresh"))
             .where("fresh").select("subject_id", "score_ts", "score"))
