@@ -30,7 +30,7 @@ BLOCK_BYTES = 8 << 20
 SEGMENT_BYTES = 2 << 20
 
 _INDEX = "doc_ids binary, word_offsets binary, terms binary, term_offsets binary, positions binary"
-_HITS = "doc_id long, row long, n_words long, starts array<int>, ends array<int>, items array<string>, near_items array<string>"
+_HITS = "doc_id long, segment long, row long, n_words long, starts array<int>, ends array<int>, items array<string>, near_items array<string>"
 
 
 def _packed(numbers: np.ndarray) -> bytes:
@@ -196,16 +196,16 @@ def _search(windows: Windows, slack: int):
                     near_items.setdefault(doc, set()).add(item)
                 offsets = segment.word_offsets
                 spans = {doc: _runs(covered[offsets[doc]:offsets[doc + 1]]) for doc in items}
-                n, first = len(segment.doc_ids), batch.column(0)[row].as_py() << 24
+                n = len(segment.doc_ids)
                 listed = lambda found, doc: sorted(x for x in found.get(doc, ()) if x is not None)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(segment.doc_ids), pa.array(first + np.arange(n)),
+                    pa.array(segment.doc_ids), pa.array(np.full(n, batch.column(0)[row].as_py())), pa.array(np.arange(n)),
                     pa.array(np.diff(offsets).astype(np.int64)),
                     pa.array([spans.get(d, ([], []))[0] for d in range(n)], pa.list_(pa.int32())),
                     pa.array([spans.get(d, ([], []))[1] for d in range(n)], pa.list_(pa.int32())),
                     pa.array([listed(items, d) for d in range(n)], pa.list_(pa.string())),
                     pa.array([listed(near_items, d) for d in range(n)], pa.list_(pa.string()))],
-                    ["doc_id", "row", "n_words", "starts", "ends", "items", "near_items"])
+                    ["doc_id", "segment", "row", "n_words", "starts", "ends", "items", "near_items"])
     return run
 
 
@@ -230,7 +230,7 @@ def search(index: DataFrame, benchmark: DataFrame, size: int = 10, slack: int =
         found = part if found is None else found.unionByName(part)
     union = lambda name: F.array_sort(F.array_distinct(F.flatten(F.collect_list(name))))
     if blocks > 1:
-        found = found.groupBy("row", "doc_id", "n_words").agg(
+        found = found.groupBy("segment", "row", "doc_id", "n_words").agg(
             F.flatten(F.collect_list(F.arrays_zip("starts", "ends"))).alias("spans"),
             union("items").alias("items"), union("near_items").alias("near_items"))
         found = found.withColumn("spans", _merged("spans"))

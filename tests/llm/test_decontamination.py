@@ -53,6 +53,19 @@ def test_equals_brute_force(spark, monkeypatch, block_bytes):
     assert all(set(r["items"]) <= set(r.near_items) for r in found)
 
 
+@pytest.mark.parametrize("block_bytes", [8 << 20, 200])
+def test_index_in_many_partitions(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(decontamination, "SEGMENT_BYTES", 1)
+    docs, items = made_up()
+    docs = docs[:-1] + [(200 + i, f"more text w{i} w{i + 1}", None) for i in range(20)]
+    index = build_index(spark.createDataFrame(docs, DOCS))
+    spread = spark.createDataFrame(spark.sparkContext.parallelize(index.collect(), 70), index.schema)
+    found = search(spread, spark.createDataFrame(items, ITEMS), size=6).select("*", n_hit().alias("n_hit")).collect()
+    assert len(found) == len(docs) > 70
+    assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in found} == expected(docs, items, 6)
+
+
 def test_proximity_takes_any_order_within_reach(spark):
     item = "alpha beta gamma delta"
     docs = [(1, "gamma x alpha delta y beta", None), (2, "alpha beta gamma", None),
