@@ -29,7 +29,7 @@ BLOCK_BYTES = 8 << 20
 #: Training text in one segment of the index.
 SEGMENT_BYTES = 2 << 20
 
-_INDEX = "doc_ids binary, word_offsets binary, terms binary, term_offsets binary, positions binary"
+_INDEX = "doc_ids array<long>, word_offsets binary, terms binary, term_offsets binary, positions binary"
 _HITS = "doc_id long, segment long, row long, n_words long, starts array<int>, ends array<int>, items array<string>, near_items array<string>"
 
 
@@ -49,17 +49,17 @@ def build_index(docs: DataFrame) -> DataFrame:
     per segment in the session's checkpoint folder. Null texts have no words."""
     def run(batches):
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            ids = batch.column("doc_id")
             for chunk in text_chunks(batch.column("text"), SEGMENT_BYTES):
                 hashes, offsets = words(chunk)
                 order = np.argsort(hashes, kind="stable")
                 by_term = hashes[order]
                 firsts = np.flatnonzero(np.concatenate([[True], by_term[1:] != by_term[:-1]])) \
                     if len(hashes) else np.zeros(0, np.int64)
-                columns = [ids[chunk.first:chunk.last].astype(np.int64), offsets.astype(np.int32),
-                           by_term[firsts], np.append(firsts, len(hashes)).astype(np.int32),
+                columns = [offsets.astype(np.int32), by_term[firsts], np.append(firsts, len(hashes)).astype(np.int32),
                            order.astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([pa.array([_packed(c)], pa.binary()) for c in columns],
+                doc_ids = pa.ListArray.from_arrays([0, chunk.last - chunk.first], ids[chunk.first:chunk.last])
+                yield pa.RecordBatch.from_arrays([doc_ids, *[pa.array([_packed(c)], pa.binary()) for c in columns]],
                                                  ["doc_ids", "word_offsets", "terms", "term_offsets", "positions"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -98,7 +98,6 @@ class Segment:
     """One row of the index, opened for look-ups."""
 
     def __init__(self, row: dict):
-        self.doc_ids = _unpacked(row["doc_ids"], np.int64)
         self.word_offsets = _unpacked(row["word_offsets"], np.int32)
         self.terms = _unpacked(row["terms"], np.uint64)
         self.term_offsets = _unpacked(row["term_offsets"], np.int32).astype(np.int64)
@@ -182,7 +181,7 @@ def _search(windows: Windows, slack: int):
     def run(batches):
         for batch in batches:
             for row in range(batch.num_rows):
-                segment = Segment({n: batch.column(n)[row].as_py() for n in batch.schema.names[1:]})
+                segment = Segment({n: batch.column(n)[row].as_py() for n in batch.schema.names[2:]})
                 window, start, near_window, near_doc = _matches(segment, windows, slack)
                 change = np.zeros(segment.total + 1, np.int64)
                 np.add.at(change, start, 1)
@@ -196,10 +195,11 @@ def _search(windows: Windows, slack: int):
                     near_items.setdefault(doc, set()).add(item)
                 offsets = segment.word_offsets
                 spans = {doc: _runs(covered[offsets[doc]:offsets[doc + 1]]) for doc in items}
-                n = len(segment.doc_ids)
+                doc_ids = batch.column("doc_ids")[row].values
+                n = len(doc_ids)
                 listed = lambda found, doc: sorted(x for x in found.get(doc, ()) if x is not None)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(segment.doc_ids), pa.array(np.full(n, batch.column(0)[row].as_py())), pa.array(np.arange(n)),
+                    doc_ids, pa.array(np.full(n, batch.column(0)[row].as_py())), pa.array(np.arange(n)),
                     pa.array(np.diff(offsets).astype(np.int64)),
                     pa.array([spans.get(d, ([], []))[0] for d in range(n)], pa.list_(pa.int32())),
                     pa.array([spans.get(d, ([], []))[1] for d in range(n)], pa.list_(pa.int32())),

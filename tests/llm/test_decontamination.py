@@ -85,6 +85,17 @@ def test_drop_contaminated_keeps_clean_rows_and_columns(spark):
     assert sorted(map(tuple, kept.collect())) == rows[1:]
 
 
+def test_large_ids_beside_a_null_one(spark):
+    item = " ".join(f"q{i}" for i in range(12))
+    large = (1 << 53) + 1
+    rows = [(None, item, "a"), (large, item, "b"), (large + 1, "clean text", "c"), (None, "clean text", "d")]
+    docs, items = spark.createDataFrame(rows, DOCS).coalesce(1), spark.createDataFrame([(7, item, 0)], ITEMS)
+    found = search(build_index(docs), items).collect()
+    assert {(r.doc_id, r.n_words, bool(r.hits)) for r in found} == {
+        (None, 12, True), (large, 12, True), (large + 1, 2, False), (None, 2, False)}
+    assert {r[2] for r in drop_contaminated(docs, items).collect()} == {"a", "c", "d"}
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([(1, "some words", None)], DOCS), spark.createDataFrame([], ITEMS)
     found = search(build_index(docs), items).collect()
