@@ -23,12 +23,16 @@ from cohortlens.llm.joins import small_enough
 from cohortlens.storage import materialize
 
 _LINE = ["line_1", "line_2"]
+#: Matches what has a word: a letter or a digit.
+_WORD = r"[\p{L}\p{N}]"
 
 
 def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """(doc_id, line_no, line, length, line_1, line_2) of the lines that can count as repeated."""
+    """(doc_id, line_no, line, length, line_1, line_2) of the lines that can count as repeated:
+    those with a word and those of ``min_chars`` characters."""
     split = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return split.withColumn("length", F.length("line")).where(F.col("length") >= min_chars).withColumns(
+    return split.withColumn("length", F.length("line")).where(
+        (F.col("length") >= min_chars) | F.col("line").rlike(_WORD)).withColumns(
         {"line_1": F.xxhash64("line"), "line_2": F.xxhash64(F.lit(1), "line")})
 
 
@@ -126,14 +130,15 @@ def similar_lines(lines: DataFrame, max_edits: int) -> DataFrame:
 def repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 25) -> DataFrame:
     """(doc_id, removed): the numbers, from 0 and in order, of the lines that an earlier line
     repeats; documents without one are left out. See ``remove_repeated_lines``."""
-    lines = _lines(docs, max_edits + 1 if min_chars <= max_edits else min_chars)
+    min_chars = max(min_chars, max_edits + 1)
+    lines = _lines(docs, min_chars)
     place = F.struct("doc_id", "line_no")
     firsts = materialize(lines.groupBy(*_LINE).agg(F.min(place).alias("first"), F.count("*").alias("times")), "first-lines")
     copies = lines.select(*_LINE, place.alias("place")).join(
         materialize(firsts.where("times > 1").select(*_LINE, "first"), "copied-lines"), _LINE) \
         .where("place > first").select("place.*")
 
-    pairs = materialize(similar_lines(lines, max_edits), "similar-lines")
+    pairs = materialize(similar_lines(lines.where(F.col("length") >= min_chars), max_edits), "similar-lines")
     pairs = pairs.unionByName(pairs.toDF("other_1", "other_2", *_LINE)).distinct()
     near = pairs.join(firsts.select(*_LINE, "first"), _LINE).join(
         firsts.select(F.col("line_1").alias("other_1"), F.col("line_2").alias("other_2"), F.col("first").alias("other_first")),
@@ -148,8 +153,9 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int =
 
     Lines are what line feeds separate. A line is removed if an earlier one, in a document
     with a smaller doc_id or further up in the same one, is within ``max_edits`` edits of it.
-    A line of fewer than ``min_chars`` characters stays: short lines are alike in unrelated
-    texts. A null text stays null and has no lines; rows with equal doc_id count as one.
+    Of lines of fewer than ``min_chars`` characters, only exact copies are removed, since
+    different short lines are often a few edits apart, and only if they have a letter or a
+    digit: blank lines and rules structure a text. A null text stays null and has no lines; rows with equal doc_id count as one.
     """
     removed = small_enough(repeated_lines(docs, max_edits, min_chars), "8 + 4 * size(removed)").select(
         F.col("doc_id").alias("__repeated_in"), F.col("removed").alias("__repeated"))
@@ -167,10 +173,10 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int =
 
 
 def drop_repeated_lines(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with repeated lines taken out; a text of which nothing is left goes. Columns
+    """``docs`` with repeated lines taken out; a text of which no word is left goes. Columns
     are unchanged, with ``n_chars``, where there is one, counted anew for changed texts."""
     cleaned = remove_repeated_lines(docs, **options)
-    cleaned = cleaned.where((F.col("n_removed") == 0) | (F.trim(F.regexp_replace("text", r"\s+", " ")) != ""))
+    cleaned = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(_WORD))
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast(
             docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))

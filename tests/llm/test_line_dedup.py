@@ -45,14 +45,17 @@ def test_equals_brute_force(spark):
     for i in range(50):
         lines = [changed(rng, rng.choice(base), rng.choice([0, 0, 1, 2, 3, 4])) for _ in range(rng.randint(0, 6))]
         docs.append((i, "\n".join(lines), "own", 5))
+    docs += [(60, "ab\n--\n\nab c", "own", 5), (61, "ab\n--\n\nab d\nab c", "own", 5)]
     docs += [(90, None, None, None), (91, "", "a", 0), (92, "\n\n", "a", 2), (93, "z" * 100_000 + "\n" + "z" * 99_999, "b", 1)]
     found = remove_repeated_lines(spark.createDataFrame(docs, SCHEMA).repartition(4), 2, 12).collect()
-    earlier, expected = [], {}
+    earlier, seen, expected = [], set(), {}
     for doc_id, text, _, _ in docs[:-1]:
         kept = []
         for line in (text or "").split("\n"):
-            if len(line) < 12 or all(abs(len(line) - len(e)) > 2 or distance(line, e) > 2 for e in earlier):
+            copied = line in seen and any(c.isalnum() for c in line)
+            if not copied and (len(line) < 12 or all(abs(len(line) - len(e)) > 2 or distance(line, e) > 2 for e in earlier)):
                 kept.append(line)
+            seen.add(line)
             if len(line) >= 12:
                 earlier.append(line)
         expected[doc_id] = None if text is None else "\n".join(kept)
@@ -71,5 +74,13 @@ def test_texts_without_a_line_left_go(spark):
     assert sorted(map(tuple, kept.collect())) == [rows[0], (4, "new", "x", 3), rows[4], rows[5]]
 
 
+def test_nothing_is_left_of_a_full_copy(spark):
+    text = "A heading\n\nThis line is long enough to count.\n***\nAll rights reserved."
+    docs = spark.createDataFrame([(1, text, "x", len(text)), (2, text, "x", len(text)), (3, "***", "x", 3)], SCHEMA)
+    assert sorted(r.doc_id for r in drop_repeated_lines(docs).collect()) == [1, 3]
+    removed = remove_repeated_lines(docs).where("doc_id = 2").first()
+    assert (removed.text, removed.n_lines, removed.n_removed) == ("\n***", 5, 3)
+
+
 def test_empty_table(spark):
     assert remove_repeated_lines(spark.createDataFrame([], SCHEMA)).collect() == []
