@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import (decontamination, line_dedup, near_duplicates, packing, quality_model, quality_rules,
-                            repeated_spans, sharding, token_counts, warc)
+from cohortlens.llm import (decontamination, filter_audit, importance, line_dedup, near_duplicates, packing,
+                            quality_model, quality_rules, repeated_spans, sharding, token_counts, warc)
 from cohortlens.storage import scratch_path
 
 
@@ -76,3 +76,14 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All pages written as web archives, and what the archives say about each."""
     return warc.archive_and_list(_table(spark, tables_dir, "pages"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five filters takes out of every language, for all orders of the filters."""
+    return filter_audit.audit_filters(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def benchmark_like_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's weight towards the benchmark's wording, and the tenth that is drawn by it."""
+    return importance.resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", F.col("rank").cast("long").alias("rank"))
