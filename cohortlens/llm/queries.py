@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import (decontamination, filter_audit, importance, line_dedup, near_duplicates, packing,
-                            quality_model, quality_rules, repeated_spans, sharding, token_counts, warc)
+                            quality_model, quality_rules, repeated_spans, secret_scan, sharding, token_counts, warc)
 from cohortlens.storage import scratch_path
 
 
@@ -87,3 +87,13 @@ def benchmark_like_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's weight towards the benchmark's wording, and the tenth that is drawn by it."""
     return importance.resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")).select(
         "doc_id", "n_features", "weight", "score", F.col("rank").cast("long").alias("rank"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many secrets of each pattern every document holds, and where all of its secrets are."""
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    return secret_scan.find_secrets(_table(spark, tables_dir, "documents")).select(
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in secret_scan.KINDS],
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "tagged")), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"))
