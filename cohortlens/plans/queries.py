@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.config import CORRECTED, LITERAL
-from cohortlens.operators import concepts, features, reports
+from cohortlens.operators import asof, concepts, features, reports
 from cohortlens.operators import model
 from cohortlens.plans import jobs
 from cohortlens.plans.modeling import ModelRun, PatientVectors, cross_validate, patient_vectors, with_split
@@ -25,6 +25,8 @@ def _corrected(spark: SparkSession, tables_dir: str, reuse_inputs: bool = True)
 
 
 CONCEPT_OUTPUT = ["row_id", "subject_id", "itemid", "charttime", "valuenum", "concept"]
+#: The concepts measured at the bedside, in the order of their columns.
+CHART_CONCEPTS = ("sbp", "resp_rate", "heart_rate", "urine_output", "wbc", "potassium")
 WINDOW_OUTPUT = ["row_id", "subject_id", "concept", "charttime", "valuenum"]
 
 
@@ -367,13 +369,11 @@ def export_feature_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Held-out patients' margins under the literal study. The area under the ROC curve is
-    printed and travels beside the rows in the score column's metadata
-    (``df.schema["score"].metadata["area_under_roc"]``)."""
+    """Held-out patients' margins under the literal study, each with the area under the ROC
+    curve of all of them, which is also printed. It is null if they are of one class."""
     result = jobs.evaluate(spark, tables_dir, LITERAL)
     print(f"held-out area under ROC = {result.auc}")
-    meta = {"area_under_roc": result.auc, "n_pos": result.n_pos, "n_neg": result.n_neg}
-    return result.rows.select("subject_id", "label", F.col("score").alias("score", metadata=meta))
+    return result.rows.select("subject_id", "label", "score", F.lit(result.auc).cast("double").alias("auc"))
 
 
 def sepsis_risk_study(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -486,6 +486,14 @@ def implausible_values(spark: SparkSession, tables_dir: str) -> DataFrame:
         .unionByName(collapse_copies(study.lab_concepts(collapse=False).select(*columns))))
 
 
+def vitals_at_lab_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every lab result with the patient's latest bedside values of the 30 hours up to the draw, so
+    that both can be read and modelled together."""
+    study = _corrected(spark, tables_dir)
+    return asof.values_at(study.window_input_labs().select("row_id", "subject_id", "charttime", "concept", "valuenum"),
+                          study.chart_concepts(collapse=False), list(CHART_CONCEPTS), CORRECTED.window_hours)
+
+
 # Streams over the delivered readings ------------------------------------------------------
 
 def _chart_source(tables_dir: str) -> str:

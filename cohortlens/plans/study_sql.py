@@ -395,3 +395,19 @@ SELECT subject_id, concept, count(*) AS n_values, min(charttime) AS first_ts, ma
 FROM ({_WINDOW_CHART_CORRECTED} UNION ALL {_WINDOW_LABS_CORRECTED})
 GROUP BY subject_id, concept
 """
+
+# The latest value of a concept up to each lab result: one as-of join per concept.
+_VITAL_TIMES = f"""
+SELECT subject_id, concept, charttime, max(valuenum) AS valuenum FROM ({_CHART_CONCEPTS_CORRECTED}) GROUP BY ALL
+"""
+
+_CHART_CONCEPT_NAMES = ("sbp", "resp_rate", "heart_rate", "urine_output", "wbc", "potassium")
+
+VITALS_AT_LAB_TIME_SQL = f"""
+WITH labs AS ({_LAB_CONCEPTS}), vitals AS MATERIALIZED ({_VITAL_TIMES})
+SELECT l.row_id, l.subject_id, l.charttime, l.concept, l.valuenum,
+       {", ".join(f"CASE WHEN {c}.charttime >= l.charttime - INTERVAL 30 HOUR THEN {c}.valuenum END AS {c}"
+                  for c in _CHART_CONCEPT_NAMES)}
+FROM labs l
+""" + "\n".join(f"""ASOF LEFT JOIN (SELECT * FROM vitals WHERE concept = '{c}') {c}
+  ON {c}.subject_id = l.subject_id AND l.charttime >= {c}.charttime""" for c in _CHART_CONCEPT_NAMES)

@@ -63,6 +63,7 @@ PAIRS = {
     "feature_coverage": "FEATURE_COVERAGE_SQL",
     "cohort_summary": "COHORT_SUMMARY_SQL",
     "window_reading_counts": "WINDOW_READING_COUNTS_SQL",
+    "vitals_at_lab_time": "VITALS_AT_LAB_TIME_SQL",
     "stream_chart_ingest": "STREAM_CHART_INGEST_SQL",
     "stream_late_readings": "STREAM_LATE_READINGS_SQL",
     "stream_low_pressure_alerts": "STREAM_LOW_PRESSURE_ALERTS_SQL",
