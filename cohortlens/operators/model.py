@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions import split_bucket
+from cohortlens.storage import scratch_path
 
 
 def _num(x: float) -> str:
@@ -136,27 +137,29 @@ def svm_sgd(train: DataFrame, iterations: int = 100, step: float = 2.0, reg: flo
     from w = 0, for t = 1..T with eta = step / sqrt(t),
     w <- (1 - reg * eta) * w + eta * mean(y * x * [y * (w . x) < 1]), with y in {-1, +1}.
 
-    Runs Spark's SVMWithSGD, which performs exactly this recurrence with one distributed
-    tree aggregate per step inside the JVM; the convergence test is switched off so every
-    step runs. Its API takes an RDD of labelled points, built once from the rows."""
-    from pyspark.mllib.classification import SVMWithSGD
-    from pyspark.mllib.regression import LabeledPoint
-
-    rows = train.select(F.col(label).cast("double").alias("l"), F.col(column).alias("x"))
-    n = rows.count()
+    Runs Spark's SVMWithSGD, which performs exactly this recurrence with one distributed tree
+    aggregate per step; the convergence test is switched off so every step runs. It takes labelled
+    points, which Spark itself makes from the rows in LIBSVM form, so no row passes through
+    Python."""
+    spark = train.sparkSession
+    rows = train.select(F.col(label).cast("double").alias("label"), F.col(column).alias("x"))
+    n, width = rows.agg(F.count("*"), F.max(F.size("x"))).first()
     if n == 0:
         return np.zeros(0)
+    path = scratch_path(spark, "training-rows")
     # Each step is one job over all partitions; keep about ROWS_PER_TASK rows per task so
     # small training sets do not pay for idle tasks and large ones keep full parallelism.
-    parts = max(1, min(rows.rdd.getNumPartitions(), math.ceil(n / ROWS_PER_TASK)))
-    points = rows.rdd.coalesce(parts).map(lambda r: LabeledPoint(r[0], r[1])).persist()
+    rows.coalesce(math.ceil(n / ROWS_PER_TASK)).select("label", array_to_vector("x").alias("features")) \
+        .write.format("libsvm").save(path)
+    mllib = spark._jvm.org.apache.spark.mllib
+    points = mllib.util.MLUtils.loadLibSVMFile(spark._jsc.sc(), path, width).cache()
     try:
-        fitted = SVMWithSGD.train(points, iterations=iterations, step=step, regParam=reg,
-                                  miniBatchFraction=1.0, regType="l2", intercept=False,
-                                  convergenceTol=0.0)
-        return np.array(fitted.weights.toArray())
+        svm = mllib.classification.SVMWithSGD()
+        svm.optimizer().setNumIterations(iterations).setStepSize(step).setRegParam(reg) \
+            .setMiniBatchFraction(1.0).setConvergenceTol(0.0)
+        return np.array(list(svm.run(points).weights().toArray()))
     finally:
-        points.unpersist()
+        points.unpersist(False)
 
 
 def svm_objective(rows: DataFrame, w: np.ndarray, reg: float, column: str = "projected",

@@ -102,7 +102,7 @@ def test_scores_and_areas(spark, folder, literal, corrected):
     held_out = np.array(m.ids)[~m.train]
     check(q.score_all_patients(spark, folder), m.ids, score=m.scores, is_train=m.train)
     check(q.svm_score(spark, folder), held_out, score=m.scores[~m.train], label=m.y[~m.train])
-    check(q.train_and_evaluate(spark, folder), held_out, score=m.scores[~m.train])
+    check(q.train_and_evaluate(spark, folder), held_out, score=m.scores[~m.train], auc=[m.area] * len(held_out))
     assert q.area_under_roc(spark, folder).first()["auc"] == pytest.approx(m.area)
     assert q.approx_area_under_roc(spark, folder).first()["auc"] == pytest.approx(m.area, abs=0.01)
     assert q.sepsis_risk_study(spark, folder).first()["auc"] == pytest.approx(m.area)
