@@ -1,43 +1,34 @@
-"""Tables kept current as deliveries arrive in batches, without rewriting what a batch does
-not touch.
-
-``ReadingsStore`` merges deliveries into curated readings keyed by row_id. ``FeatureStore``
-keeps a labelled feature table equal to a full recomputation over everything received:
-every feature of a patient depends only on that patient's own rows, so a batch changes only
-the patients it mentions, and only the storage buckets holding them get a new version.
-Nothing is overwritten or deleted: new versions are appended and a manifest names the
-current version of each bucket.
+"""Tables that grow as deliveries arrive in batches, without rewriting what a batch does not touch.
+
+``ReadingsStore`` merges deliveries into curated readings keyed by row_id. Nothing is overwritten
+or deleted.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from cohortlens.config import CORRECTED, StudyPreset
-from cohortlens.plans.study import Study
 from cohortlens.sources import ingest
-from cohortlens.sources.tables import ClinicalTables
 from cohortlens.storage import materialize
 
 
-def _bucket(col: str, buckets: int):
+def patient_bucket(col: str, buckets: int):
     return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was written there or only tables without rows."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return None
 
 
-def _write_by(rows: DataFrame, path: str, *columns: str) -> None:
+def write_by(rows: DataFrame, path: str, *columns: str) -> None:
     """Append rows to a table partitioned by ``columns``. They are first brought together by
     partition, so that not every task writes a file to each; adaptive execution splits large
     partitions over several tasks."""
@@ -64,7 +55,7 @@ def append_new_rows(spark: SparkSession, rows: DataFrame, path: str,
     for name, col in (extra or {}).items():
         rows = rows.withColumn(name, col)
     rows = materialize(rows, "delivery")
-    existing = _read_or_none(spark, path)
+    existing = read_or_none(spark, path)
     if existing is not None:
         ranges = [r[0] for r in rows.select("row_range").distinct()
                   .limit(MAX_PRUNED_RANGES + 1).collect()]
@@ -72,7 +63,7 @@ def append_new_rows(spark: SparkSession, rows: DataFrame, path: str,
         if len(ranges) <= MAX_PRUNED_RANGES:
             stored = stored.where(F.col("row_range").isin(ranges))
         rows = rows.join(stored, ["row_range", "row_id"], "left_anti")
-    _write_by(rows, path, *partition_by, "row_range")
+    write_by(rows, path, *partition_by, "row_range")
 
 
 class ReadingsStore:
@@ -95,113 +86,3 @@ class ReadingsStore:
     def quarantine(self) -> DataFrame:
         return (self.spark.read.parquet(self.path).where(F.col("status") != "valid")
                 .select("row_id", "subject_id", F.col("status").alias("reason")))
-
-
-DELIVERED = ("chartevents", "labevents", "diagnoses_icd")
-FEATURE_COLUMNS = ["subject_id", "label", "feature", "value"]
-MIN_BUCKETS = 32
-ROWS_PER_BUCKET = 20_000_000
-
-
-class FeatureStore:
-    """A stored labelled feature table kept equal to a full recomputation over all rows
-    received so far.
-
-    Patients are spread over ``buckets``; without a number, a new store takes one for every
-    ROWS_PER_BUCKET rows of its first delivery, and at least MIN_BUCKETS. A store keeps the
-    number that it began with."""
-
-    def __init__(self, spark: SparkSession, root: str, code_tables: ClinicalTables,
-                 preset: StudyPreset = CORRECTED, buckets: int | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.codes = code_tables
-        self.preset = preset
-        self.buckets = buckets
-
-    def _settle_buckets(self, batch: dict[str, DataFrame]) -> int:
-        """The store's number of buckets, chosen and written down at its first delivery."""
-        path = f"{self.root}/buckets"
-        stored = _read_or_none(self.spark, path)
-        if stored is not None:
-            return stored.first()["buckets"]
-        chosen = self.buckets or max(MIN_BUCKETS, sum(rows.count() for rows in batch.values()) // ROWS_PER_BUCKET)
-        self.spark.createDataFrame([(chosen,)], "buckets int").coalesce(1).write.parquet(path)
-        return chosen
-
-    def _received(self, name: str) -> str:
-        return f"{self.root}/received/{name}"
-
-    @property
-    def features_path(self) -> str:
-        return f"{self.root}/features"
-
-    def apply(self, **batch: DataFrame) -> None:
-        """Merge one delivery (any of chartevents, labevents, diagnoses_icd) and bring the
-        stored features of every patient it mentions up to date."""
-        unknown = set(batch) - set(DELIVERED)
-        if unknown:
-            raise ValueError(f"not a delivered table: {sorted(unknown)}")
-        if not batch:
-            return
-        buckets = self._settle_buckets(batch)
-        patient_bucket = {"bucket": _bucket("subject_id", buckets)}
-        for name, rows in batch.items():
-            # received rows are stored by patient bucket, so recomputing a few patients
-            # reads only their buckets
-            append_new_rows(self.spark, rows, self._received(name), ("bucket",), patient_bucket)
-        mentioned = [rows.select("subject_id") for rows in batch.values()]
-        affected = mentioned[0]
-        for m in mentioned[1:]:
-            affected = affected.unionByName(m)
-        affected = affected.distinct().withColumn("bucket", _bucket("subject_id", buckets))
-        affected = materialize(affected, "affected-patients")
-
-        # Recompute the affected patients from everything received for them.
-        touched = [r[0] for r in affected.select("bucket").distinct().collect()]
-        delivered = {}
-        for name in DELIVERED:
-            received = _read_or_none(self.spark, self._received(name))
-            if received is None:
-                received = getattr(self.codes, name).limit(0)
-            else:
-                received = received.where(F.col("bucket").isin(touched)).drop("bucket", "row_range")
-            delivered[name] = received.join(affected.select("subject_id"), "subject_id", "left_semi")
-        tables = ClinicalTables(self.spark, None, **delivered, d_items=self.codes.d_items,
-                                allow_lists=self.codes.allow_lists, dx_rules=self.codes.dx_rules)
-        fresh = Study(tables, self.preset).labeled_features() \
-            .withColumn("bucket", _bucket("subject_id", buckets))
-
-        # Write new versions of the touched buckets only: their untouched patients plus the
-        # fresh rows. Old versions stay on disk; the manifest names the current one.
-        version = uuid.uuid4().hex
-        content = fresh
-        current = self._current()
-        if current is not None:
-            kept = (current.where(F.col("bucket").isin(touched))
-                    .join(affected.select("subject_id"), "subject_id", "left_anti"))
-            content = kept.select(*FEATURE_COLUMNS, "bucket").unionByName(fresh)
-        _write_by(content.withColumn("version", F.lit(version)), self.features_path, "bucket", "version")
-        manifest = self.spark.createDataFrame([(int(b), version) for b in touched],
-                                              "bucket int, version string")
-        manifest.withColumn("committed_at", F.current_timestamp()).write.mode("append") \
-            .parquet(self.manifest_path)
-
-    @property
-    def manifest_path(self) -> str:
-        return f"{self.root}/manifest"
-
-    def _current(self) -> DataFrame | None:
-        """Rows of the current version of every bucket (with their bucket column)."""
-        manifest = _read_or_none(self.spark, self.manifest_path)
-        if manifest is None:
-            return None
-        latest = manifest.groupBy("bucket").agg(F.max_by("version", "committed_at").alias("version"))
-        stored = self.spark.read.parquet(self.features_path)
-        return stored.join(F.broadcast(latest), ["bucket", "version"], "left_semi").drop("version")
-
-    def features(self) -> DataFrame:
-        current = self._current()
-        if current is None:
-            return self.spark.createDataFrame([], "subject_id long, label int, feature string, value double")
-        return current.select(*FEATURE_COLUMNS)

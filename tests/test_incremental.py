@@ -5,7 +5,8 @@ import os
 from pyspark.sql import functions as F
 
 from cohortlens.config import CORRECTED
-from cohortlens.plans.incremental import FeatureStore, ReadingsStore
+from cohortlens.plans.feature_store import FeatureStore
+from cohortlens.plans.incremental import ReadingsStore
 from cohortlens.plans.study import Study
 from cohortlens.sources import ingest
 from cohortlens.sources.tables import ClinicalTables
@@ -45,3 +46,23 @@ def test_feature_store_tracks_recomputation(spark, data_dir, tmp_path):
     store.apply(**{n: cut[n][1] for n in names})
     assert store._current().select(F.max("bucket")).first()[0] < 4
     assert _rows(store.features()) == _rows(Study(tables, CORRECTED).labeled_features())
+
+
+def test_withdrawn_readings_leave_no_trace(spark, data_dir, tmp_path):
+    tables = ClinicalTables.read(spark, os.path.join(data_dir, "sf0.001"))
+    store = FeatureStore(spark, str(tmp_path / "features"), tables, buckets=3)
+    ids = tables.chartevents.select("row_id").distinct()
+    parts = [ids.where(F.pmod("row_id", F.lit(5)) == i) for i in range(2)]
+    store.withdraw(parts[0])                                  # before they are delivered
+    store.apply(chartevents=tables.chartevents, labevents=tables.labevents, diagnoses_icd=tables.diagnoses_icd)
+    for i in (1, 2):
+        left = tables.chartevents.where(F.pmod("row_id", F.lit(5)) >= i)
+        assert _rows(store.features()) == _rows(Study(tables.replace(chartevents=left), CORRECTED).labeled_features())
+        store.withdraw(parts[1].unionByName(spark.createDataFrame([(None,), (-5,)], "row_id long")))
+    store.apply(chartevents=tables.chartevents)               # delivered again
+    assert _rows(store.features()) == _rows(Study(tables.replace(chartevents=left), CORRECTED).labeled_features())
+    only = FeatureStore(spark, str(tmp_path / "only"), tables, buckets=2)
+    some = tables.chartevents.limit(50)
+    only.apply(chartevents=some)
+    only.withdraw(some)
+    assert only.features().collect() == []
