@@ -553,6 +553,26 @@ def stream_case_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.result()
 
 
+def stream_monitoring_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monitoring sessions between gaps of over a day, to recover stays whose id is missing."""
+    from cohortlens.storage import scratch_path
+    from cohortlens.streaming.jobs import MonitoringSessions
+    job = MonitoringSessions(spark, scratch_path(spark, "stream-sessions"))
+    job.run(_chart_source(tables_dir))
+    job.finish()
+    return job.result()
+
+
+def stream_missing_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warnings about patients who are monitored but had no pressure reading for over six hours."""
+    from cohortlens.storage import scratch_path
+    from cohortlens.streaming.jobs import MissingPressure
+    job = MissingPressure(spark, scratch_path(spark, "stream-pressure"), ClinicalTables.read(spark, tables_dir).d_items)
+    job.run(_chart_source(tables_dir))
+    job.finish()
+    return job.result()
+
+
 def window_reading_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per patient and concept, how many chart readings and lab results fall inside the
     observation window, with their first and last time (corrected). Shows how many values

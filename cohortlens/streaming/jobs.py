@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.config import CORRECTED, StudyPreset
 from cohortlens.functions import hour_start, hours
-from cohortlens.operators import arrival, concepts, episodes, reports
+from cohortlens.operators import arrival, concepts, episodes, monitoring, reports
 from cohortlens.operators.concepts import CHART_TABLE
 from cohortlens.sources import ingest
 from cohortlens.storage import materialize
@@ -307,3 +307,85 @@ class CaseDetection(LowPressureAlerts):
 
     def result(self) -> DataFrame:
         return self.cases()
+
+
+class MonitoringSessions(ReadingStream):
+    """Sessions of monitoring between gaps of more than ``gap_hours``, each emitted once, when no
+    reading that is not late can reach it. State holds one row per open session."""
+
+    SCHEMA = "subject_id long, start_ts timestamp_ntz, end_ts timestamp_ntz, n_readings long, n_stays long"
+
+    def __init__(self, spark, out_dir, gap_hours: int = 24, lag_hours: int = 6):
+        super().__init__(spark, out_dir, lag_hours)
+        self.gap_hours = gap_hours
+
+    def _emit(self, sessions: DataFrame, batch_id: int) -> None:
+        self.tables.write("sessions", batch_id, sessions.withColumn("n_stays", F.size("stays").cast("long")).drop("stays"))
+
+    def process(self, batch, batch_id):
+        flagged, new_max = self.judge(batch, batch_id)
+        spans = monitoring.hourly_spans(flagged.where(~F.col("late")))
+        prior = self.tables.state("open", monitoring.SPAN_SCHEMA, batch_id)
+        sessions = monitoring.join_spans(spans if prior is None else prior.unionByName(spans), self.gap_hours).persist()
+        horizon = self.horizon(new_max)
+        over = F.lit(False) if horizon is None else F.col("end_ts") + hours(self.gap_hours) < horizon
+        self._emit(sessions.where(over), batch_id)
+        self.tables.write("open", batch_id, sessions.where(~over))
+        self.tables.commit(batch_id, new_max)
+        sessions.unpersist()
+
+    def release(self, batch_id):
+        self._emit(self.tables.state("open", monitoring.SPAN_SCHEMA, batch_id), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.tables.output("sessions", self.SCHEMA)
+
+
+class MissingPressure(ReadingStream):
+    """A warning for each pressure reading after which a patient was monitored for more than
+    ``limit_hours`` without another one, emitted once no reading that is not late can change it.
+
+    State holds what arrived since each patient's last settled pressure reading, for as long as that
+    one is unanswered and its session may go on; nothing is kept of other patients."""
+
+    SCHEMA = "subject_id long, last_sbp_ts timestamp_ntz, noticed_ts timestamp_ntz"
+    STATE = "subject_id long, charttime timestamp_ntz, is_sbp boolean"
+
+    def __init__(self, spark, out_dir, d_items: DataFrame, limit_hours: int = 6, gap_hours: int = 24, lag_hours: int = 6,
+                 sbp_concept: str = CORRECTED.sbp_concept):
+        super().__init__(spark, out_dir, lag_hours)
+        self.limit_hours, self.gap_hours, self.sbp_concept = limit_hours, gap_hours, sbp_concept
+        self.items = concepts.concept_items(d_items, CHART_TABLE)
+
+    def _found(self, readings: DataFrame) -> DataFrame:
+        return monitoring.missing_pressure(readings, self.limit_hours, self.gap_hours)
+
+    def process(self, batch, batch_id):
+        flagged, new_max = self.judge(batch, batch_id)
+        accepted = flagged.where(~F.col("late"))
+        pressure = concepts.map_concepts(accepted, self.items).where(F.col("concept") == self.sbp_concept)
+        readings = accepted.select("subject_id", "charttime", F.lit(False).alias("is_sbp")).unionByName(
+            pressure.select("subject_id", "charttime", F.lit(True).alias("is_sbp")))
+        prior = self.tables.state("readings", self.STATE, batch_id)
+        readings = (readings if prior is None else prior.unionByName(readings)).distinct().persist()
+        horizon = self.horizon(new_max)
+        if horizon is not None:
+            self.tables.write("warnings", batch_id, self._found(readings).where(F.col("noticed_ts") < horizon))
+            settled = readings.where(F.col("charttime") < horizon).groupBy("subject_id").agg(
+                F.max("charttime").alias("last"), F.max(F.when(F.col("is_sbp"), F.col("charttime"))).alias("last_sbp"))
+            unanswered = settled.where((F.col("last") <= F.col("last_sbp") + hours(self.limit_hours))
+                                       & (F.col("last") + hours(self.gap_hours) >= horizon))
+            readings_kept = readings.join(unanswered.select("subject_id", "last_sbp"), "subject_id", "left").where(
+                (F.col("charttime") >= horizon) | (F.col("charttime") >= F.col("last_sbp"))).drop("last_sbp")
+        else:
+            readings_kept = readings
+        self.tables.write("readings", batch_id, readings_kept)
+        self.tables.commit(batch_id, new_max)
+        readings.unpersist()
+
+    def release(self, batch_id):
+        self.tables.write("warnings", batch_id, self._found(self.tables.state("readings", self.STATE, batch_id))
+                          .join(self.result(), ["subject_id", "last_sbp_ts"], "left_anti"))
+
+    def result(self) -> DataFrame:
+        return self.tables.output("warnings", self.SCHEMA)

@@ -53,3 +53,27 @@ SELECT c.subject_id, c.by_episode, f.first_confirmed_ts FROM cases c LEFT JOIN f
 """
 
 STREAM_CHART_INGEST_SQL = base.INGEST_CHART_READINGS_SQL
+
+# Sessions: readings on time, numbered by the gaps of more than 24 hours before them.
+_SESSIONS = f"""
+SELECT *, sum(CASE WHEN before IS NULL OR charttime > before + INTERVAL 24 HOUR THEN 1 ELSE 0 END)
+            OVER (PARTITION BY subject_id ORDER BY charttime, row_id) AS session
+FROM (SELECT *, lag(charttime) OVER (PARTITION BY subject_id ORDER BY charttime, row_id) AS before FROM ({_ON_TIME}))
+"""
+
+STREAM_MONITORING_SESSIONS_SQL = f"""
+SELECT subject_id, min(charttime) AS start_ts, max(charttime) AS end_ts, count(*) AS n_readings,
+       count(DISTINCT icustay_id) AS n_stays
+FROM ({_SESSIONS}) GROUP BY subject_id, session
+"""
+
+STREAM_MISSING_PRESSURE_SQL = f"""
+WITH s AS MATERIALIZED ({_SESSIONS}),
+p AS (SELECT *, lead(charttime) OVER (PARTITION BY subject_id ORDER BY charttime) AS next_sbp
+      FROM (SELECT DISTINCT subject_id, session, charttime FROM s
+            WHERE itemid IN (SELECT itemid FROM d_items WHERE linksto = 'chartevents' AND concept = 'sbp')))
+SELECT p.subject_id, p.charttime AS last_sbp_ts, min(s.charttime) AS noticed_ts
+FROM p JOIN s ON s.subject_id = p.subject_id AND s.session = p.session
+ AND s.charttime > p.charttime + INTERVAL 6 HOUR AND (p.next_sbp IS NULL OR s.charttime < p.next_sbp)
+GROUP BY ALL
+"""

@@ -68,6 +68,8 @@ PAIRS = {
     "stream_late_readings": "STREAM_LATE_READINGS_SQL",
     "stream_low_pressure_alerts": "STREAM_LOW_PRESSURE_ALERTS_SQL",
     "stream_hourly_vitals": "STREAM_HOURLY_VITALS_SQL",
+    "stream_monitoring_sessions": "STREAM_MONITORING_SESSIONS_SQL",
+    "stream_missing_pressure": "STREAM_MISSING_PRESSURE_SQL",
     "stream_case_detection": "STREAM_CASE_DETECTION_SQL",
 }
 

@@ -12,7 +12,8 @@ import pytest
 
 from cohortlens.sources.tables import ClinicalTables
 from cohortlens.streaming import stream_sql
-from cohortlens.streaming.jobs import CaseDetection, HourlyVitals, LateReadings, LowPressureAlerts, ingest_stream
+from cohortlens.streaming.jobs import (CaseDetection, HourlyVitals, LateReadings, LowPressureAlerts, MissingPressure,
+                                       MonitoringSessions, ingest_stream)
 from cohortlens.plans.study import Study
 from cohortlens.config import CORRECTED
 
@@ -77,7 +78,7 @@ def _run_in_two_parts(make_job, paths, source):
     return job.result()
 
 
-@pytest.mark.parametrize("name", ["late", "alerts", "hourly", "cases"])
+@pytest.mark.parametrize("name", ["late", "alerts", "hourly", "cases", "sessions", "pressure"])
 def test_restarted_stream_equals_whole_table(spark, setup, tmp_path, name):
     tables_dir, paths, con = setup
     out = str(tmp_path / "out")
@@ -89,6 +90,8 @@ def test_restarted_stream_equals_whole_table(spark, setup, tmp_path, name):
         "cases": (lambda: CaseDetection(spark, out, d_items,
                                         Study.read(spark, tables_dir, CORRECTED).sepsis_codes()),
                   stream_sql.STREAM_CASE_DETECTION_SQL),
+        "sessions": (lambda: MonitoringSessions(spark, out), stream_sql.STREAM_MONITORING_SESSIONS_SQL),
+        "pressure": (lambda: MissingPressure(spark, out, d_items), stream_sql.STREAM_MISSING_PRESSURE_SQL),
     }
     make, sql = makers[name]
     got = _run_in_two_parts(make, paths, str(tmp_path / "source")).collect()
