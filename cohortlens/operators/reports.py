@@ -123,6 +123,14 @@ PLAUSIBLE = {
 }
 
 
+def plausible_only(rows: DataFrame, plausible: dict[str, tuple[float, float]] | None = None) -> DataFrame:
+    """Rows whose value is inside its concept's range; a concept without a range has no limits."""
+    inside = F.lit(True)
+    for concept, (least, most) in (plausible or PLAUSIBLE).items():
+        inside = inside & ((F.col("concept") != concept) | F.col("valuenum").between(least, most))
+    return rows.where(inside)
+
+
 def implausible_values(rows: DataFrame, plausible: dict[str, tuple[float, float]] | None = None) -> DataFrame:
     """Per item and day with a value outside its concept's range: all readings of the item on
     that day, and those below and above the range."""

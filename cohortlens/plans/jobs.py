@@ -5,11 +5,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.config import CORRECTED, LITERAL, StudyPreset
+from cohortlens.operators.wide_pca import principal_components
+from cohortlens.plans.daily_charts import read_daily_charts, write_daily_charts
 from cohortlens.plans.modeling import ModelRun, patient_vectors
+from cohortlens.plans.patient_counts import DailyPatientCounts
 from cohortlens.plans.study import Study
 from cohortlens.plans.timeline import fit_value_model, hourly_scores
 from cohortlens.sources import ingest
@@ -88,6 +93,40 @@ def risk_timeline_job(spark: SparkSession, tables_dir: str, model_dir: str | Non
     return hourly_scores(study.concept_readings(), spark.read.parquet(path), preset.window_hours)
 
 
+# Views of the records ----------------------------------------------------------------------
+
+def daily_charts_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write a document per patient and day with all valid rows, and return what is read back."""
+    path = _out(spark, out_dir, "daily-charts")
+    study = Study.read(spark, tables_dir)
+    write_daily_charts(study.chart_readings(), study.lab_results(), study.tables.d_items, path)
+    return read_daily_charts(spark, path)
+
+
+def patients_by_level_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store a summary per item and day, and return the number of patients at every level."""
+    study = Study.read(spark, tables_dir)
+    counts = DailyPatientCounts(spark, _out(spark, out_dir, "daily-patient-counts"))
+    counts.add(study.chart_readings())
+    return counts.by_level(study.tables.d_items)
+
+
+def measurement_patterns_job(spark: SparkSession, tables_dir: str, k: int = 10, window_hours: int = 720) -> DataFrame:
+    """The main patterns in which items were measured how long before the index: one row per
+    component and position. There are at most ``window_hours`` positions per item, so a pattern's
+    loadings fit the driver."""
+    study = Study.read(spark, tables_dir, CORRECTED)
+    rows = materialize(study.measured_hours(window_hours), "measured-hours")
+    n_rows = study.index_times.where("index_ts is not null").count()
+    positions, components, variances = principal_components(rows, n_rows, k)
+    n, width = components.shape
+    return spark.createDataFrame(pa.table({
+        "component": pa.array(np.repeat(np.arange(n, dtype=np.int32), width)),
+        "itemid": pa.array(np.tile(positions // window_hours, n).astype(np.int64)),
+        "hours_before": pa.array(np.tile(positions % window_hours, n).astype(np.int32)),
+        "loading": pa.array(components.ravel()), "variance": pa.array(np.repeat(variances, width))}))
+
+
 # Whole study ------------------------------------------------------------------------------
 
 @dataclass

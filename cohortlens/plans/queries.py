@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.config import CORRECTED, LITERAL
-from cohortlens.operators import asof, concepts, features, reports
+from cohortlens.operators import asof, change_points, concepts, features, reports
 from cohortlens.operators import model
 from cohortlens.plans import jobs
 from cohortlens.plans.modeling import ModelRun, PatientVectors, cross_validate, patient_vectors, with_split
@@ -494,6 +494,28 @@ def vitals_at_lab_time(spark: SparkSession, tables_dir: str) -> DataFrame:
                           study.chart_concepts(collapse=False), list(CHART_CONCEPTS), CORRECTED.window_hours)
 
 
+def vital_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The levels that each patient's vital signs went through, and when they changed."""
+    readings = collapse_copies(_corrected(spark, tables_dir, reuse_inputs=False).chart_concepts(collapse=False)
+                               .select(*WINDOW_OUTPUT))
+    return change_points.levels(reports.plausible_only(readings))
+
+
+def measurement_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main patterns in what was measured when during the 30 days before the index."""
+    return jobs.measurement_patterns_job(spark, tables_dir)
+
+
+def patients_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate number of patients measured per item, category and day, at every level."""
+    return jobs.patients_by_level_job(spark, tables_dir)
+
+
+def daily_charts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Everything measured, as one nested document per patient and day, written and read back."""
+    return jobs.daily_charts_job(spark, tables_dir)
+
+
 # Streams over the delivered readings ------------------------------------------------------
 
 def _chart_source(tables_dir: str) -> str:

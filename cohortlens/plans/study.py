@@ -310,6 +310,17 @@ class Study:
         chart = collapse_copies(self.chart_concepts(collapse=False).select(*WINDOW_COLUMNS))
         return chart.unionByName(self.window_input_labs())
 
+    def measured_hours(self, window_hours: int = 720) -> DataFrame:
+        """What was measured in which hour before the index, for each patient with any such row:
+        subject_id and ``ones``, an array of itemid * window_hours + whole hours before the index."""
+        columns = ["subject_id", "itemid", "charttime"]
+        rows = ingest.valid_chart_rows(self.tables.chartevents).select(*columns).unionByName(
+            ingest.valid_lab_rows(self.tables.labevents).select(*columns))
+        hour = F.timestamp_diff("HOUR", F.col("charttime"), F.col("index_ts"))
+        return features.window_rows(rows, self.index_times, window_hours, self.index_count, keep_index=True) \
+            .withColumn("hour", hour).where(F.col("hour") < window_hours) \
+            .groupBy("subject_id").agg(F.collect_set(F.col("itemid") * window_hours + F.col("hour")).alias("ones"))
+
     def window_input_labs(self) -> DataFrame:
         return collapse_copies(self.lab_concepts(collapse=False).select(*WINDOW_COLUMNS))
 
