@@ -141,3 +141,19 @@ def implausible_values(rows: DataFrame, plausible: dict[str, tuple[float, float]
     return rows.groupBy("itemid", "concept", F.col("charttime").cast("date").alias("day")).agg(
         F.count("*").alias("n_readings"), F.count_if(low).alias("n_low"),
         F.count_if(high).alias("n_high")).where("n_low + n_high > 0")
+
+
+def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
+    """For each column of tables of text: table_name, column_name, position (from 0), n_rows, n_empty
+    (null or empty) and n_distinct (different texts among the others)."""
+    spark = next(iter(tables.values())).sparkSession
+    columns = [(t, c, i) for t, df in tables.items() for i, c in enumerate(df.columns)]
+    cells = [df.select(F.lit(t).alias("table_name"), F.posexplode(F.array(*[F.coalesce(F.col(f"`{c}`"), F.lit("")) for c in df.columns]))
+                       .alias("position", "cell")) for t, df in tables.items() if df.columns]
+    texts = reduce(DataFrame.unionByName, cells).groupBy("table_name", "position", "cell").count()
+    counts = texts.groupBy("table_name", "position").agg(
+        F.sum("count").alias("n_rows"), F.sum(F.when(F.col("cell") == "", F.col("count")).otherwise(0)).alias("n_empty"),
+        F.count_if(F.col("cell") != "").alias("n_distinct"))
+    named = spark.createDataFrame(columns, "table_name string, column_name string, position int")
+    return named.join(counts, ["table_name", "position"], "left").na.fill(0).select(
+        "table_name", "column_name", "position", "n_rows", "n_empty", "n_distinct")

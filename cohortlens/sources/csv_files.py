@@ -20,14 +20,33 @@ def table_name_for(path: str) -> str:
     return found[-1] if found else path
 
 
+def read_cells(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV with a header line as text columns, every cell as stored. Only if a quoted cell holds a
+    line break must whole files be read by one task each; a first scan by lines tells."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    broken = bool(spark.read.text(path).where(quotes % 2 == 1).take(1))
+    return spark.read.options(header=True, multiLine=broken, escape='"').csv(path)
+
+
 def read_csv_table(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
-    """A header CSV read with every column as text, registered as a temporary view under
-    ``name`` (by default the name taken from the path)."""
-    df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    """``read_cells``, registered as a temporary view under ``name`` (by default the name taken from
+    the path)."""
+    df = read_cells(spark, path)
     df.createOrReplaceTempView(name or table_name_for(path))
     return df
 
 
+def open_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Every CSV of a folder as a table for SQL, named after its path. Hidden files don't count."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+    paths = sorted(f.getPath().toString() for f in found if f.getPath().getName()[0] not in "._")
+    names = [table_name_for(p) for p in paths]
+    if len(set(names)) < len(names):
+        raise ValueError(f"{folder} has several files for one table: {', '.join(names)}")
+    return {name: read_csv_table(spark, p, name) for name, p in zip(names, paths)}
+
+
 def _check_strict(df: DataFrame, bad, what: str) -> None:
     n_bad = df.where(bad).limit(1).count()
     if n_bad:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions import parse_decimal_text, parse_timestamp_text, strip_whitespace
+from cohortlens.sources.csv_files import read_cells
 from cohortlens.sources.tables import ClinicalTables
 
 #: The columns that a study reads. Lab times and numbers stay text, as labs export them.
@@ -56,9 +57,8 @@ def read_narrow_file(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 def read_export(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A full export with a header line as rows of ``table``. Order and case of the columns don't
-    matter. Quoted text may hold line breaks, so Spark reads each file in one task: a large
-    export should come as a folder of files."""
-    raw = spark.read.options(header=True, multiLine=True, escape='"').csv(path)
+    matter."""
+    raw = read_cells(spark, path)
     missing = set(_COLUMNS[table]) - _OPTIONAL - {name.strip().lower() for name in raw.columns}
     if missing:
         raise ValueError(f"{path} has no column {', '.join(sorted(missing))}")
