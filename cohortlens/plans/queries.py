@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cohortlens.config import CORRECTED, LITERAL
 from cohortlens.operators import asof, change_points, concepts, features, reports
 from cohortlens.operators import model
-from cohortlens.plans import jobs
+from cohortlens.plans import foresight, jobs
 from cohortlens.plans.modeling import ModelRun, PatientVectors, cross_validate, patient_vectors, with_split
 from cohortlens.plans.study import Study
 from cohortlens.sources.ingest import collapse_copies
@@ -516,6 +516,17 @@ def daily_charts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.daily_charts_job(spark, tables_dir)
 
 
+def prediction_horizon_study(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well septic shock is predicted from windows that end 0 to 48 hours before onset."""
+    return foresight.areas_by_lead(_corrected(spark, tables_dir))
+
+
+def alarm_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly risk scores as a bedside alarm: cases caught, how early, and false alarms."""
+    scores = jobs.risk_timeline_job(spark, tables_dir).withColumn("score", F.round("score", 6))
+    return foresight.backtest_alarm(scores, foresight.held_out_events(_corrected(spark, tables_dir)))
+
+
 # Streams over the delivered readings ------------------------------------------------------
 
 def _chart_source(tables_dir: str) -> str:
