@@ -17,7 +17,7 @@ The digits are hashes of content at growing depth, so that a digit settles many
 
 A digit's earliest place is an aggregate that Spark combines before the shuffle, and places
 are joined from written tables, so a passage that a third of all texts share is no hot spot.
-Equal strings agree in two independent 64-bit hashes.
+Equal strings agree in a 64-bit hash of their first digit and one of their whole.
 """
 
 from __future__ import annotations
@@ -214,6 +214,15 @@ def _cut(keep_text: bool):
     return run
 
 
+def _numbered(texts: DataFrame) -> DataFrame | None:
+    """``texts`` with a ``number`` that is unique and in order of doc_id, then text, nulls last; None
+    if the doc_ids will do as they are."""
+    if not texts.groupBy("doc_id").count().where("count > 1 or doc_id is null").take(1):
+        return None
+    in_order = texts.orderBy(F.col("doc_id").asc_nulls_last(), F.coalesce("text", F.lit("")))
+    return materialize(in_order.withColumn("number", F.monotonically_increasing_id()), "numbered-texts")
+
+
 def remove_repeated_spans(docs: DataFrame, length: int = 100, keep_text: bool = True) -> DataFrame:
     """Remove from the UTF-8 bytes of each text every byte inside a string of ``length`` bytes
     (at least 96) that also starts earlier: in a text with a smaller doc_id, or further up in
@@ -222,12 +231,16 @@ def remove_repeated_spans(docs: DataFrame, length: int = 100, keep_text: bool =
     One row per row of ``docs`` (columns ``doc_id`` and ``text``; null counts as empty): doc_id,
     n_bytes, n_removed, n_spans (unbroken removed stretches), kept_sha256 (of what is left),
     starts and ends of the stretches, and kept, the bytes left, if ``keep_text``; they may
-    begin or end inside a character. doc_id is taken to be unique: rows that repeat one with
-    the same text don't count as earlier than each other.
+    begin or end inside a character. Rows that share a doc_id come in the order of their texts,
+    and rows without one come last.
     """
     if length < _SAMPLES + _SIDE:
         raise ValueError(f"length must be at least {_SAMPLES + _SIDE}")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    numbered = _numbered(texts)
+    if numbered is not None:
+        found = remove_repeated_spans(numbered.select(F.col("number").alias("doc_id"), "text"), length, keep_text)
+        return numbered.select("number", "doc_id").join(found.withColumnRenamed("doc_id", "number"), "number").drop("number")
     end = F.col("start").cast("long") + F.col("suffixes") + (length - 1)
     repeats = repeated_suffixes(texts, length)
     spans = materialize(repeats.groupBy("doc_id").agg(

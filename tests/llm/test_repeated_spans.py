@@ -48,3 +48,15 @@ def test_empty_and_short_tables(spark):
     assert remove_repeated_spans(spark.createDataFrame([], SCHEMA)).collect() == []
     short = spark.createDataFrame([(1, "abc", None, None), (2, "abc", None, None)], SCHEMA)
     assert [r.n_removed for r in remove_repeated_spans(short).collect()] == [0, 0]
+
+
+def test_repeated_and_missing_ids(spark):
+    rng = random.Random(3)
+    passage = "".join(rng.choice("abcdefgh ") for _ in range(150))
+    texts = ["b" + passage, "a" + passage, "c" + passage[:120], None, passage, passage + "x", "short"]
+    ids = [4, 4, 4, 4, None, None, 1]
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in zip(ids, texts)], SCHEMA).repartition(3)
+    order = sorted(range(len(ids)), key=lambda i: (ids[i] is None, ids[i] or 0, texts[i] or ""))
+    plain = expected([(place, texts[i]) for place, i in enumerate(order)], 100)
+    found = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256, bytes(r.kept)) for r in remove_repeated_spans(docs).collect()]
+    assert sorted(found, key=str) == sorted([(ids[i], *plain[place]) for place, i in enumerate(order)], key=str)
