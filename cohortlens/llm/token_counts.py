@@ -9,7 +9,9 @@ half-way is never named.
 
 from __future__ import annotations
 
+import hashlib
 import os
+import time
 import uuid
 
 import pyarrow as pa
@@ -26,8 +28,10 @@ _COMMITS = "batch string, attempt string"
 
 def count_tokens(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """(doc_id, source, lang, tokenizer, n_tokens) of each row of ``docs``, with the file's
-    name as the tokenizer's version. A null text has no tokens."""
+    name and a digest of its content as the tokenizer's version. A null text has no tokens."""
     path = tokenizer or default_tokenizer()
+    with open(path, "rb") as file:
+        version = f"{os.path.basename(path)}@{hashlib.file_digest(file, 'sha256').hexdigest()[:12]}"
 
     def run(batches):
         for batch in batches:
@@ -39,7 +43,7 @@ def count_tokens(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     counted = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
                           F.col("lang").cast("string").alias("lang"), "text").mapInArrow(
         run, "doc_id long, source string, lang string, n_tokens long")
-    return counted.select("doc_id", "source", "lang", F.lit(os.path.basename(path)).alias("tokenizer"), "n_tokens")
+    return counted.select("doc_id", "source", "lang", F.lit(version).alias("tokenizer"), "n_tokens")
 
 
 def changes(before: DataFrame | None, after: DataFrame | None) -> DataFrame:
@@ -59,21 +63,23 @@ class TokenTotals:
 
     def _read(self, name: str, schema: str) -> DataFrame:
         try:
-            return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
+            return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(f"{self.path}/{name}")
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return self.spark.createDataFrame([], schema)
 
     def commit(self, batch: str, signed: DataFrame) -> bool:
-        """Add a batch of ``changes``; False, and nothing happens, if it was committed before."""
+        """Add a batch of ``changes``; False, and nothing happens, if it was committed before. Every
+        attempt has folders of its own, so several can run at once; of attempts at one batch the
+        one that began first counts."""
         if self._read("commits", _COMMITS).where(F.col("batch") == batch).limit(1).count():
             return False
-        attempt = uuid.uuid4().hex
+        attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
         signed.groupBy(*GROUP).agg(F.sum("texts").alias("texts"), F.sum("tokens").alias("tokens")) \
-            .withColumn("attempt", F.lit(attempt)).write.mode("append").parquet(f"{self.path}/deltas")
+            .withColumn("attempt", F.lit(attempt)).write.parquet(f"{self.path}/deltas/{attempt}")
         self.spark.createDataFrame([(batch, attempt)], _COMMITS).coalesce(1) \
-            .write.mode("append").parquet(f"{self.path}/commits")
+            .write.parquet(f"{self.path}/commits/{attempt}")
         return True
 
     def totals(self) -> DataFrame:

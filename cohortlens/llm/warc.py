@@ -40,7 +40,8 @@ FILE_BYTES = 1 << 30
 
 
 def _open(path: str) -> tuple[filesystems.FileSystem, str]:
-    return filesystems.FileSystem.from_uri(re.sub("^file:/*", "/", path))
+    """The file system of a path as Spark names it; it calls S3 s3a."""
+    return filesystems.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", re.sub("^file:/*", "/", path)))
 
 
 def _line(value: str) -> str:
@@ -77,6 +78,12 @@ def _head(stream: io.BufferedIOBase) -> dict[str, str] | None:
     return found or None
 
 
+def _length(head: dict[str, str], otherwise: int) -> int:
+    """The length that a header states; of a repeated one the first counts."""
+    stated = re.match(r"[0-9]+", head.get("content-length", ""))
+    return int(stated[0]) if stated else otherwise
+
+
 class _Counted:
     """Reads from a stream no further than a record's end."""
 
@@ -99,14 +106,15 @@ class _Counted:
 def read_records(stream, tests: list, columns: list[str]) -> Iterator[tuple]:
     """The records of an open archive whose headers pass ``tests``, as tuples of ``columns``."""
     while head := _head(stream):
-        rest = _Counted(stream, int(head.get("content-length", 0)))
+        rest = _Counted(stream, _length(head, 0))
         row = {column: head.get(name.lower()) for column, name in _HEADERS.items()}
         if all(test(row) for test in tests):
             if {"payload", "payload_bytes"} & set(columns):
                 size = rest.left
                 if "application/http" in head.get("content-type", ""):
                     inner = _head(rest) or {}
-                    size = int(inner.get("content-length", rest.left))
+                    # What a record holds tells its size; a revisit can only state it.
+                    size = _length(inner, rest.left) if row["record_type"] == "revisit" else rest.left
                 row["payload_bytes"] = size
                 if "payload" in columns and row["record_type"] != "revisit":
                     row["payload"] = stream.read(rest.left).decode("utf-8", "replace")

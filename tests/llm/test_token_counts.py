@@ -1,3 +1,6 @@
+import os
+from concurrent.futures import ThreadPoolExecutor
+
 from tokenizers import Tokenizer
 
 from cohortlens.llm.token_counts import TokenTotals, changes, count_tokens
@@ -41,3 +44,20 @@ def test_an_unfinished_or_doubled_attempt_does_not_count(spark, tmp_path):
     assert rows_of(totals.totals()) == {("a", "en"): (1, 5)}
     spark.createDataFrame([("x", "zz-lost")], "batch string, attempt string").write.mode("append").parquet(str(tmp_path / "totals/commits"))
     assert rows_of(totals.totals()) == {("a", "en"): (1, 5)}
+
+
+def test_commits_at_once_all_count(spark, tmp_path):
+    totals = TokenTotals(spark, str(tmp_path / "totals"))
+    one = spark.createDataFrame([("a", "en", "t", 1, 5)], "source string, lang string, tokenizer string, texts long, tokens long")
+    with ThreadPoolExecutor(4) as pool:
+        assert all(pool.map(lambda i: totals.commit(str(i), one), range(8)))
+    assert rows_of(totals.totals()) == {("a", "en"): (8, 40)}
+
+
+def test_a_changed_tokenizer_file_is_another_version(spark, tmp_path):
+    changed = tmp_path / os.path.basename(default_tokenizer())
+    with open(default_tokenizer()) as file:
+        changed.write_text(file.read() + "\n")
+    docs = spark.createDataFrame([(1, "one text", "en", "a", 1, "x")], SCHEMA)
+    versions = {count_tokens(docs, path).first()["tokenizer"] for path in (default_tokenizer(), str(changed))}
+    assert len(versions) == 2 and {v.split("@")[0] for v in versions} == {changed.name}

@@ -5,7 +5,7 @@ import io
 
 from pyspark.sql import functions as F
 
-from cohortlens.llm.warc import archive_and_list, format_record, read_archives, read_records, write_pages
+from cohortlens.llm.warc import _open, archive_and_list, format_record, read_archives, read_records, write_pages
 
 SCHEMA = "page_id long, url string, html string, sha1 string"
 
@@ -71,3 +71,19 @@ def test_skipped_payloads_are_not_read():
 
 def test_empty_table(spark):
     assert archive_and_list(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_wrong_and_malformed_lengths():
+    def record(outer, inner, body=b"twelve bytes"):
+        http = b"HTTP/1.1 200 OK\r\nContent-Length: " + inner + b"\r\n\r\n" + body
+        head = b"WARC/1.0\r\nWARC-Type: response\r\nContent-Type: application/http\r\nContent-Length: "
+        return head + (outer or str(len(http)).encode()) + b"\r\n\r\n" + http + b"\r\n\r\n"
+
+    data = b"".join(record(b"", inner) for inner in (b"12", b"12, 12", b"5", b"", b"many", b"-3")) + record(b"51, 51", b"12")
+    found = list(read_records(io.BytesIO(data), [], ["payload_bytes", "payload"]))
+    assert found[:6] == [(12, "twelve bytes")] * 6 and len(found) == 7 and found[6][1].startswith("twelve")
+
+
+def test_paths_of_object_stores():
+    assert _open("file:///tmp/x")[1] == _open("/tmp/x")[1] == "/tmp/x"
+    assert _open("s3a://bucket/folder?region=eu-west-1")[1] == "bucket/folder"
