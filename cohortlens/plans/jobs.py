@@ -15,6 +15,7 @@ from cohortlens.operators.wide_pca import principal_components
 from cohortlens.plans.daily_charts import read_daily_charts, write_daily_charts
 from cohortlens.plans.modeling import ModelRun, patient_vectors
 from cohortlens.plans.patient_counts import DailyPatientCounts
+from cohortlens.plans.phenotypes import assign_types, fit_types
 from cohortlens.plans.study import Study
 from cohortlens.plans.timeline import fit_value_model, hourly_scores
 from cohortlens.sources import ingest
@@ -127,6 +128,15 @@ def measurement_patterns_job(spark: SparkSession, tables_dir: str, k: int = 10,
         "loading": pa.array(components.ravel()), "variance": pa.array(np.repeat(variances, width))}))
 
 
+def patient_phenotypes_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None, k: int = 5) -> DataFrame:
+    """Store ``k`` types of patients in ``out_dir``, with their sizes, shares of cases and feature means,
+    and return every patient's type."""
+    path = _out(spark, out_dir, "patient-types")
+    labeled = materialize(Study.read(spark, tables_dir, CORRECTED).plausible_features(), "plausible-features")
+    fit_types(labeled, path, k)
+    return assign_types(labeled, path)
+
+
 # Whole study ------------------------------------------------------------------------------
 
 @dataclass

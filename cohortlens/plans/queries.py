@@ -527,6 +527,17 @@ def alarm_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return foresight.backtest_alarm(scores, foresight.held_out_events(_corrected(spark, tables_dir)))
 
 
+def matched_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each case with up to four controls who were still monitored equally long after their first
+    reading, for a fair comparison."""
+    return _corrected(spark, tables_dir).matched_sets()
+
+
+def patient_phenotypes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients grouped into five clinical types by their features, to describe who the study contains."""
+    return jobs.patient_phenotypes_job(spark, tables_dir)
+
+
 # Streams over the delivered readings ------------------------------------------------------
 
 def _chart_source(tables_dir: str) -> str:

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.config import CORRECTED, StudyPreset
-from cohortlens.operators import cohort, concepts, episodes, features, lookup, stays
+from cohortlens.operators import cohort, concepts, episodes, features, lookup, matching, stays
 from cohortlens.operators.concepts import CHART_TABLE, LAB_TABLE
 from cohortlens.operators.lookup import CodeTable
+from cohortlens.operators.reports import plausible_only
 from cohortlens.sources import ingest
 from cohortlens.sources.ingest import collapse_copies
 from cohortlens.sources.tables import ClinicalTables
@@ -240,6 +241,12 @@ class Study:
     def index_count(self) -> int:
         return self.index_times.count()
 
+    def matched_sets(self, n_controls: int = 4) -> DataFrame:
+        """Each case with controls that were still monitored as long after their first reading."""
+        p = self.preset
+        return matching.matched_sets(self.labels, self.index_times, self.chart_concepts(collapse=False), n_controls,
+                                     p.window_hours, p.split_seed)
+
     # Features ----------------------------------------------------------------------------
 
     # Copies are collapsed after projecting to the columns a step needs (any projection that
@@ -279,6 +286,13 @@ class Study:
             self.labels, self.diagnosis_counts(), features.as_features(self.lab_means()),
             features.as_features(self.chart_means()))
 
+    @_memo
+    def plausible_features(self) -> DataFrame:
+        """Labelled features whose means leave out values outside their concept's plausible range."""
+        means = [features.as_features(features.concept_means(plausible_only(rows)))
+                 for rows in (self.window_labs(), self.window_chart())]
+        return features.labeled_features(self.labels, self.diagnosis_counts(), *means)
+
     @_memo
     def last_values(self) -> DataFrame:
         rows = self.chart_concepts(collapse=False).unionByName(self.lab_concepts(collapse=False))
