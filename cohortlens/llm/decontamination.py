@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from cohortlens.llm.text_bytes import TextChunk, text_chunks, words
 from cohortlens.storage import materialize
 
-#: Benchmark text in one block; a task holds one block at a time.
+#: Benchmark text in one block, on average; Spark's driver and each task hold one block at a time.
 BLOCK_BYTES = 8 << 20
 #: Training text in one segment of the index.
 SEGMENT_BYTES = 2 << 20
@@ -224,9 +224,13 @@ def search(index: DataFrame, benchmark: DataFrame, size: int = 10, slack: int =
     numbered = index.select(F.monotonically_increasing_id().alias("segment"), *index.columns)
     found = None
     for block in range(blocks):
-        rows = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).select("item_id", "text").collect()
+        # Items with equal texts may be many, so their ids take part in the choice of a block.
+        rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).select("item_id", "text").distinct().collect()
         windows = _windows([r.item_id for r in rows], [r.text for r in rows], size)
         part = numbered.mapInArrow(_search(windows, slack), _HITS)
+        if blocks > 1:
+            # Once its matches are written, a block's windows are no longer held.
+            part = materialize(part, "benchmark-matches")
         found = part if found is None else found.unionByName(part)
     union = lambda name: F.array_sort(F.array_distinct(F.flatten(F.collect_list(name))))
     if blocks > 1:
