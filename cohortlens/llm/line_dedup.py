@@ -175,9 +175,10 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int =
 def drop_repeated_lines(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with repeated lines taken out; a text of which no word is left goes. Columns
     are unchanged, with ``n_chars``, where there is one, counted anew for changed texts."""
-    cleaned = remove_repeated_lines(docs, **options)
+    own = {c: f"__own_{c}" for c in ("n_lines", "n_removed") if c in docs.columns}
+    cleaned = remove_repeated_lines(docs.withColumnsRenamed(own), **options)
     cleaned = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(_WORD))
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast(
             docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return cleaned.select(*docs.columns)
+    return cleaned.select(*[F.col(own.get(c, c)).alias(c) for c in docs.columns])

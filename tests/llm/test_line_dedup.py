@@ -82,5 +82,11 @@ def test_nothing_is_left_of_a_full_copy(spark):
     assert (removed.text, removed.n_lines, removed.n_removed) == ("\n***", 5, 3)
 
 
+def test_own_counts_stay(spark):
+    rows = [(1, "A line that comes twice here.\nmore", 777, "x"), (2, "A line that comes twice here.\nother", 778, "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_lines int, n_removed string")
+    assert sorted(map(tuple, drop_repeated_lines(docs).collect())) == [rows[0], (2, "other", 778, "y")]
+
+
 def test_empty_table(spark):
     assert remove_repeated_lines(spark.createDataFrame([], SCHEMA)).collect() == []
