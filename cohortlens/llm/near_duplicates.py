@@ -22,9 +22,10 @@ from cohortlens.llm.components import connected_components
 from cohortlens.llm.text_bytes import mix, random_numbers, signed, text_chunks, words
 from cohortlens.storage import materialize
 
-#: N-grams and texts in a block of candidates at most (a longer text is a block's only one
-#: of that length); a task compares two blocks.
-BLOCK_GRAMS, BLOCK_TEXTS = 20_000, 128
+#: N-grams and texts in a block of candidates, on average; a task compares two blocks.
+BLOCK_GRAMS, BLOCK_TEXTS = 100_000, 512
+#: Cells of the table of texts and n-grams that a task holds at once.
+TABLE_CELLS = 4 << 20
 
 
 def band_plan(threshold: float, recall: float, max_hashes: int = 100) -> tuple[int, int]:
@@ -108,6 +109,8 @@ def _gram_sets(size: int):
 def _verify(threshold: float):
     """Links between the two blocks of a task (or within one block): for each text their
     number, counting copies, and the smallest text that it hangs together with."""
+    cells = TABLE_CELLS
+
     def run(table: pa.Table) -> pa.Table:
         ids, order = np.unique(table.column("doc_id").to_numpy(), return_index=True)
         copies = table.column("copies").to_numpy()[order]
@@ -119,9 +122,16 @@ def _verify(threshold: float):
         shared = np.cumsum(times > 1) - 1
         texts = np.repeat(np.arange(len(sets)), counts)
         kept = times[where] > 1
-        has = np.zeros((len(sets), int((times > 1).sum())), np.float32)
-        has[texts[kept], shared[where[kept]]] = 1
-        both = has @ has.T
+        texts, grams = texts[kept], shared[where[kept]]
+        order = np.argsort(grams, kind="stable")
+        texts, grams = texts[order], grams[order]
+        both = np.zeros((len(sets), len(sets)), np.float32)
+        width = max(1, cells // len(sets))
+        for first_gram in range(0, int((times > 1).sum()), width):
+            a, b = np.searchsorted(grams, [first_gram, first_gram + width])
+            has = np.zeros((len(sets), min(width, int(grams[-1]) + 1 - first_gram)), np.float32)
+            has[texts[a:b], grams[a:b] - first_gram] = 1
+            both += has @ has.T
         linked = both >= threshold * (counts[:, None] + counts[None, :] - both) - 1e-6
         if table.column("low")[0] != table.column("high")[0]:
             linked &= first[:, None] != first[None, :]
@@ -169,9 +179,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8,
     groups = materialize(connected_components(
         banded.join(buckets, "bucket").select(F.col("doc_id").alias("a"), F.col("least").alias("b")))
         .join(distinct.select(F.col("doc_id").alias("node"), "copies", "n_grams"), "node"), "groups")
-    sizes = materialize(groups.groupBy("component").agg(
-        F.greatest(F.ceil(F.sum("n_grams") / BLOCK_GRAMS), F.ceil(F.count("*") / BLOCK_TEXTS))
-        .cast("int").alias("blocks")), "sizes")
+    # A few very long texts need no more blocks than there are of them.
+    wanted = F.greatest(F.ceil(F.sum("n_grams") / BLOCK_GRAMS), F.ceil(F.count("*") / BLOCK_TEXTS))
+    sizes = materialize(groups.groupBy("component").agg(F.least(wanted, F.count("*")).cast("int").alias("blocks")), "sizes")
     candidates = groups.join(sizes, "component").select(
         F.col("node").alias("doc_id"), "component", "copies", "blocks",
         F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"))

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from cohortlens.llm import near_duplicates as near_duplicates_module
 from cohortlens.llm.components import connected_components
 from cohortlens.llm.near_duplicates import band_plan, keep_one_of_each, near_duplicates
 from tests.llm.brute import word_list
@@ -58,7 +59,11 @@ def test_equals_brute_force(spark):
     assert len(found) == len(rows)
 
 
-def test_blocks_of_a_large_group_lose_no_link(spark):
+@pytest.mark.parametrize("texts, grams, cells", [(512, 100_000, 4 << 20), (64, 100_000, 5_000), (512, 2_000, 1)])
+def test_blocks_of_a_large_group_lose_no_link(spark, monkeypatch, texts, grams, cells):
+    monkeypatch.setattr(near_duplicates_module, "BLOCK_TEXTS", texts)
+    monkeypatch.setattr(near_duplicates_module, "BLOCK_GRAMS", grams)
+    monkeypatch.setattr(near_duplicates_module, "TABLE_CELLS", cells)
     rng = random.Random(1)
     base = [f"w{i}" for i in range(150)]
     rows = []
