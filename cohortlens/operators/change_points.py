@@ -2,16 +2,27 @@
 
 A series is cut so that the squared distances of all values from their segment's mean, plus a
 penalty for every segment, are smallest. The penalty follows from the series itself: from its length
-and from how much neighbouring values differ. The search goes through the series once and keeps only
-the starts that can still belong to the best cut.
+and from how much neighbouring values differ. The search goes through the series once. For every mean that
+the open segment may end up with it keeps the one start that is cheapest for it; these are few, however
+long the segments get.
 """
 
 from __future__ import annotations
 
+from math import inf, sqrt
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+_SEGMENT = {"segment": pa.int32(), "start_ts": pa.timestamp("us"), "end_ts": pa.timestamp("us"),
+            "n_readings": pa.int64(), "mean_value": pa.float64()}
+
+#: Values turned into Python numbers at a time.
+_STRETCH = 100_000
+#: A surcharge on every segment, far below what counts as a difference, so that of equal cuts the one
+#: with the fewest segments wins.
+_FEWER = 1 + 1e-10
 
 
 def segment_starts(values: np.ndarray) -> list[int]:
@@ -20,21 +31,36 @@ def segment_starts(values: np.ndarray) -> list[int]:
     noise = np.mean(np.diff(values) ** 2) / 2 if n > 1 else 0.0
     if noise == 0:
         return [0]
-    x = (values - values.mean()) / np.sqrt(noise)
-    penalty = 2 * np.log(n)
-    sums, squares = np.concatenate([[0], np.cumsum(x)]), np.concatenate([[0], np.cumsum(x * x)])
-    best, segments, came = np.zeros(n + 1), np.zeros(n + 1, np.int64), np.zeros(n + 1, np.int64)
-    best[0] = -penalty
-    starts = np.zeros(1, np.int64)
-    for end in range(1, n + 1):
-        cost = best[starts] + squares[end] - squares[starts] - (sums[end] - sums[starts]) ** 2 / (end - starts)
-        least = cost.min()
-        slack = 1e-12 * (1 + abs(least) + squares[end])
-        equal = starts[cost <= least + slack]
-        came[end] = equal[segments[equal].argmin()]
-        best[end], segments[end] = least + penalty, segments[came[end]] + 1
-        # Going on from a start never gets cheaper than cutting here, once it costs more than that.
-        starts = np.append(starts[cost <= best[end] + slack], end)
+    sums = np.cumsum((values - values.mean()) / np.sqrt(noise))
+    penalty = 2 * np.log(n).item() * _FEWER
+    came = np.zeros(n + 1, np.int64)
+    # Each piece is a range of means with its cheapest start: low, high, start, the cost of the best cut
+    # before the start and the sum of the values before it. Costs leave out the values' own squares.
+    pieces = [(-inf, inf, 0, 0.0, 0.0)]
+    end = 0
+    for at in range(0, n, _STRETCH):
+        for total in sums[at:at + _STRETCH].tolist():
+            end += 1
+            costs = [cost - (total - before) ** 2 / (end - start) for _, _, start, cost, before in pieces]
+            least = min(costs)
+            slack = least + 1e-12 * (1 + abs(least))
+            came[end] = min([piece[2] for piece, cost in zip(pieces, costs) if cost <= slack])
+            cut = least + penalty
+            # A start keeps the means for which going on is cheaper than cutting here.
+            kept, edge = [], -inf
+            for (low, high, start, cost, before), here in zip(pieces, costs):
+                if here < cut:
+                    length = end - start
+                    mean, reach = (total - before) / length, sqrt((cut - here) / length)
+                    low, high = max(low, mean - reach), min(high, mean + reach)
+                    if low < high:
+                        if edge < low:
+                            kept.append((edge, low, end, cut, total))
+                        kept.append((low, high, start, cost, before))
+                        edge = high
+            if edge < inf:
+                kept.append((edge, inf, end, cut, total))
+            pieces = kept
     found, end = [], n
     while end:
         end = int(came[end])
@@ -42,8 +68,26 @@ def segment_starts(values: np.ndarray) -> list[int]:
     return found[::-1]
 
 
-_SEGMENT = {"series": pa.int32(), "segment": pa.int32(), "start_ts": pa.timestamp("us"), "end_ts": pa.timestamp("us"),
-            "n_readings": pa.int64(), "mean_value": pa.float64()}
+def _series(batches):
+    """Each series of rows sorted by patient and concept: both keys, its times and its values. A series
+    may go on over several batches."""
+    key, parts = None, []
+    for batch in batches:
+        patients, concepts = batch.column("subject_id").to_numpy(), batch.column("concept").dictionary_encode()
+        codes, names = concepts.indices.to_numpy(), concepts.dictionary.to_pylist()
+        times, values = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("charttime", "valuenum"))
+        changes = np.flatnonzero((np.diff(patients) != 0) | (np.diff(codes) != 0)) + 1
+        for first, last in zip([0, *changes.tolist()], [*changes.tolist(), len(patients)]):
+            if first == last:
+                continue
+            found = int(patients[first]), names[codes[first]]
+            if found != key:
+                if parts:
+                    yield *key, *map(np.concatenate, zip(*parts))
+                key, parts = found, []
+            parts.append((times[first:last], values[first:last]))
+    if parts:
+        yield *key, *map(np.concatenate, zip(*parts))
 
 
 def levels(readings: DataFrame) -> DataFrame:
@@ -51,28 +95,31 @@ def levels(readings: DataFrame) -> DataFrame:
     start_ts, end_ts, n_readings and mean_value.
 
     ``readings`` has subject_id, concept, charttime and valuenum, all finite. A series is ordered by
-    time, then value. It is searched in one task, which takes 24 bytes a reading."""
-    series = readings.groupBy("subject_id", "concept").agg(
-        F.sort_array(F.collect_list(F.struct("charttime", "valuenum"))).alias("points"))
+    time, then value. It is searched in one task, which takes about 40 bytes a reading and time in
+    proportion to its length."""
+    keys = ["subject_id", "concept"]
+    series = readings.select(*keys, "charttime", "valuenum").repartition(*keys).sortWithinPartitions(*keys, "charttime", "valuenum")
+
+    def rows(found):
+        patients, concepts, counts, columns = zip(*found)
+        owner = np.repeat(np.arange(len(counts)), counts)
+        made = {name: pa.array(np.concatenate(c)).cast(kind) for (name, kind), c in zip(_SEGMENT.items(), zip(*columns))}
+        return pa.RecordBatch.from_pydict({"subject_id": pa.array(patients, pa.int64()).take(pa.array(owner)),
+                                           "concept": pa.array(concepts, pa.string()).take(pa.array(owner)), **made})
 
     def run(batches):
-        for batch in batches:
-            points = batch.column("points")
-            flat = points.flatten()
-            times, values = (flat.field(i).to_numpy(zero_copy_only=False) for i in range(2))
-            ends = np.cumsum(points.value_lengths().to_numpy())
-            rows = {name: [] for name in _SEGMENT}
-            for i, (first, last) in enumerate(zip(np.append(0, ends), ends)):
-                starts = first + np.array(segment_starts(values[first:last]))
-                stops = np.append(starts[1:], last)
-                for name, column in zip(_SEGMENT, (np.full(len(starts), i), np.arange(len(starts)), times[starts], times[stops - 1],
-                                                   stops - starts, np.add.reduceat(values[first:last], starts - first) / (stops - starts))):
-                    rows[name].append(column)
-            if len(points):
-                found = {name: pa.array(np.concatenate(c)).cast(_SEGMENT[name]) for name, c in rows.items()}
-                owner = found.pop("series")
-                yield pa.RecordBatch.from_pydict({"subject_id": batch.column("subject_id").take(owner),
-                                                  "concept": batch.column("concept").take(owner), **found})
+        found = []
+        for patient, concept, times, values in _series(batches):
+            starts = np.array(segment_starts(values))
+            stops = np.append(starts[1:], len(values))
+            found.append((patient, concept, len(starts), (
+                np.arange(len(starts)), times[starts], times[stops - 1], stops - starts,
+                np.add.reduceat(values, starts) / (stops - starts))))
+            if len(found) == 1000:
+                yield rows(found)
+                found = []
+        if found:
+            yield rows(found)
 
     return series.mapInArrow(run, "subject_id long, concept string, segment int, start_ts timestamp_ntz, "
                                   "end_ts timestamp_ntz, n_readings long, mean_value double")

@@ -496,8 +496,7 @@ def vitals_at_lab_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vital_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The levels that each patient's vital signs went through, and when they changed."""
-    readings = collapse_copies(_corrected(spark, tables_dir, reuse_inputs=False).chart_concepts(collapse=False)
-                               .select(*WINDOW_OUTPUT))
+    readings = _corrected(spark, tables_dir, reuse_inputs=False).window_input_chart()
     return change_points.levels(reports.plausible_only(readings))
 
 

@@ -3,10 +3,12 @@ a plain version on small rows."""
 
 import math
 import random
+import time
 from collections import defaultdict
 from datetime import datetime, timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cohortlens.operators import change_points, wide_pca
@@ -42,6 +44,25 @@ def test_cuts_cost_as_little_as_the_best_of_all():
     assert change_points.segment_starts(np.full(9, 7.0)) == [0] == change_points.segment_starts(np.ones(1))
 
 
+def test_a_long_series_that_hardly_changes_is_searched_quickly():
+    values = np.round(np.random.default_rng(5).normal(120, 15, 300_000))
+    values[200_000:] += 9
+    began = time.process_time()
+    starts = change_points.segment_starts(values)
+    assert time.process_time() - began < 60
+    assert len(starts) == 2 and abs(starts[1] - 200_000) < 50
+
+
+def test_a_series_that_spans_several_batches_stays_one(spark):
+    values = np.random.default_rng(6).normal(90, 5, 25_000) + np.repeat([0, 20, 5], [9_000, 13_000, 3_000])
+    table = spark.createDataFrame(pa.table({"subject_id": np.repeat([3, 4], 25_000), "concept": ["sbp"] * 50_000, "valuenum": np.tile(values, 2),
+                                            "second": np.tile(np.arange(25_000), 2)}))
+    readings = table.selectExpr("*", "timestamp_ntz '2121-03-01' + make_dt_interval(0, 0, 0, second) charttime")
+    found = change_points.levels(readings).orderBy("subject_id", "segment").collect()
+    starts = change_points.segment_starts(values)
+    assert [(r.subject_id, r.n_readings) for r in found] == [(p, n) for p in (3, 4) for n in np.diff([*starts, 25_000])]
+
+
 def test_levels_of_several_series(spark):
     rows = [(p, c, START + timedelta(minutes=i), float(v + i % 2)) for p in (1, 2) for c in ("sbp", "wbc")
             for i, v in enumerate([100] * 20 + [60 * p] * 20)]
