@@ -5,11 +5,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.config import StudyPreset
-from cohortlens.functions import hour_start
+from cohortlens.functions import hour_number, hour_start, hours
 from cohortlens.operators import model
 from cohortlens.plans.modeling import with_split
 from cohortlens.storage import materialize
@@ -32,23 +32,31 @@ def fit_value_model(labeled: DataFrame, concepts: list[str], preset: StudyPreset
 
 def hourly_scores(readings: DataFrame, fitted: DataFrame, window_hours: int) -> DataFrame:
     """(subject_id, score_ts, score) for each whole hour that ends an hour with readings. The score
-    takes each concept's mean over the ``window_hours`` up to score_ts, both ends included.
-
-    Readings are summed by hour before each hour's sums go to the scores that they count for, so
-    a long record is spread over many tasks by patient and hour."""
-    # A reading on the hour counts for the score at that hour, any other from the next hour on.
-    totals = (readings.withColumn("hour", hour_start("charttime"))
-              .withColumn("first", F.when(F.col("charttime") == F.col("hour"), 0).otherwise(1))
-              .groupBy("subject_id", "concept", "hour", "first")
-              .agg(F.sum("valuenum").alias("total"), F.count("valuenum").alias("n")))
-    spread = (totals.withColumn("later", F.explode(F.sequence(F.col("first"), F.lit(window_hours))))
-              .withColumn("score_ts", F.col("hour") + F.make_dt_interval(hours=F.col("later"))))
+    takes each concept's mean overeach concept's mean over the ``window_hours`` up to score_ts, both ends included.
+
+    Readings are summed by patient and hour first, so the walk over a patient's hours is as long as the
+    record, however many readings it holds."""
+    # A reading on the hour counts for the score at that hour, any other from the next hour on. So the score
+    # at an hour takes all that was read in the hours before it, and what was read right when they began.
+    started = hour_start("charttime")
+    on_hour = F.col("charttime") == started
+    rows = readings.withColumn("on_hour", on_hour).withColumn(
+        "score_ts", F.when(on_hour, started).otherwise(started + hours(1)))
+    models = [c for c in fitted.orderBy("concept").collect() if c["scale"] != 0]  # one row per concept
+    sums = {}
+    for i, c in enumerate(models):
+        for name, counted in (("all", F.lit(True)), ("on", F.col("on_hour"))):
+            value = F.when((F.col("concept") == c["concept"]) & counted, F.col("valuenum"))
+            sums |= {f"{name}_total_{i}": F.sum(value), f"{name}_n_{i}": F.count(value)}
+    hourly = rows.groupBy("subject_id", "score_ts").agg(F.count("*").alias("n"), *[v.alias(k) for k, v in sums.items()])
+    by_hour = Window.partitionBy("subject_id").orderBy("hour")
+    recent, edge = by_hour.rangeBetween(1 - window_hours, 0), by_hour.rangeBetween(-window_hours, -window_hours)
+    taken = lambda what: (F.coalesce(F.sum(f"all_{what}").over(recent), F.lit(0))
+                          + F.coalesce(F.sum(f"on_{what}").over(edge), F.lit(0)))
+    walked = hourly.withColumn("hour", hour_number("score_ts")).select(
+        "subject_id", "score_ts", *[taken(f"{what}_{i}").alias(f"{what}_{i}") for i in range(len(models)) for what in ("total", "n")])
     score = F.lit(0.0)
-    for c in fitted.orderBy("concept").collect():  # one row per concept
-        of = F.col("concept") == c["concept"]
-        value = F.coalesce(F.try_divide(F.sum(F.when(of, F.col("total"))), F.sum(F.when(of, F.col("n")))), F.lit(0.0))
-        if c["scale"] != 0:
-            score = score + (value - c["mean"]) * (c["scale"] * c["weight"])
-    return (spread.groupBy("subject_id", "score_ts")
-            .agg(score.alias("score"), F.bool_or(F.col("later") == F.col("first")).alias("fresh"))
-            .where("fresh").select("subject_id", "score_ts", "score"))
+    for i, c in enumerate(models):
+        value = F.coalesce(F.try_divide(f"total_{i}", f"n_{i}"), F.lit(0.0))
+        score = score + (value - c["mean"]) * (c["scale"] * c["weight"])
+    return walked.select("subject_id", "score_ts", score.alias("score"))

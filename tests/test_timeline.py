@@ -41,6 +41,13 @@ def test_hourly_scores_match_a_plain_loop(spark):
         assert row["score"] == pytest.approx(expected[row["subject_id"], row["score_ts"]], abs=1e-9)
 
 
+def test_readings_are_not_multiplied_by_the_hours_they_count_for(spark, capsys):
+    fitted = spark.createDataFrame(MODEL, MODEL_COLUMNS)
+    readings = spark.range(9).selectExpr("id subject_id", "'sbp' concept", "timestamp_ntz '2121-03-01 10:30:00' charttime", "100D valuenum")
+    hourly_scores(readings, fitted, 30).explain()
+    assert "Generate" not in capsys.readouterr().out
+
+
 def test_nothing_to_fit_or_score(spark):
     labeled = spark.createDataFrame([], "subject_id bigint, label int, feature string, value double")
     fitted = fit_value_model(labeled, ["bun", "sbp"], CORRECTED)
