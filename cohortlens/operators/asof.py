@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions import hour_number, hours
+from cohortlens.sources.ingest import spread
 
 
 def _latest(value: str) -> Column:
@@ -26,10 +27,12 @@ def values_at(events: DataFrame, readings: DataFrame, concepts: list[str], toler
     several readings at the latest time the largest counts. Each concept is looked up by itself.
     Every event gives one row, whatever its other columns hold."""
     slots = {c: f"latest_{i}" for i, c in enumerate(concepts)}
-    at_time = readings.where(F.col("concept").isin(concepts)).groupBy("subject_id", "charttime").agg(
-        *[F.max(F.when(F.col("concept") == c, F.col("valuenum"))).alias(s) for c, s in slots.items()])
     bucket = hour_number("charttime").alias("bucket")
-    known = at_time.select("subject_id", "charttime", bucket, *slots.values())
+    n_readings = readings.count()
+    by_hour = spread(readings.where(F.col("concept").isin(concepts)).select(
+        "subject_id", bucket, "charttime", "concept", "valuenum"), n_readings, "subject_id", "bucket")
+    known = by_hour.groupBy("subject_id", "bucket", "charttime").agg(
+        *[F.max(F.when(F.col("concept") == c, F.col("valuenum"))).alias(s) for c, s in slots.items()])
     asked = events.select("subject_id", "charttime", bucket, F.struct(*events.columns).alias("event"))
 
     # Times are unique in ``known``, so the value at the largest one is the latest.
@@ -47,7 +50,8 @@ def values_at(events: DataFrame, readings: DataFrame, concepts: list[str], toler
 
     so_far = Window.partitionBy("subject_id", "bucket").orderBy("charttime", F.col("event").isNotNull()) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    walked = known.unionByName(asked, allowMissingColumns=True).select(
+    both = known.unionByName(asked, allowMissingColumns=True)
+    walked = spread(both, n_readings + events.count(), "subject_id", "bucket").select(
         "subject_id", "charttime", "bucket", "event",
         *[F.last(_latest(s), ignorenulls=True).over(so_far).alias(s) for s in slots.values()])
     found = walked.where(F.col("event").isNotNull()).join(carried, ["subject_id", "bucket"])

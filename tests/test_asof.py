@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from cohortlens.operators.asof import values_at
+from cohortlens.sources import ingest
 
 START = datetime(2121, 3, 1)
 READINGS = "subject_id long, concept string, charttime timestamp_ntz, valuenum double"
@@ -21,8 +22,9 @@ def plain(events, readings, concepts, tolerance):
     return sorted(rows)
 
 
-@pytest.mark.parametrize("tolerance", [1, 30])
-def test_equals_a_plain_search(spark, tolerance):
+@pytest.mark.parametrize("tolerance, rows_per_task", [(1, 500_000), (30, 500_000), (30, 50)])
+def test_equals_a_plain_search(spark, monkeypatch, tolerance, rows_per_task):
+    monkeypatch.setattr(ingest, "ROWS_PER_TASK", rows_per_task)
     rng = random.Random(tolerance)
     time = lambda: START + timedelta(minutes=30 * rng.randrange(400), microseconds=rng.choice([0, 0, 1]))
     readings = [(rng.choice([1, 1, 1, 2, 3]), rng.choice(["sbp", "wbc", "other"]), time(), rng.choice([1.0, 2.5, float("inf"), -3.0]))
