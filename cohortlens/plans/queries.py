@@ -411,8 +411,7 @@ def late_arrival_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_vital_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly count, mean, min and max of each patient's chart concepts."""
-    rows = _corrected(spark, tables_dir, reuse_inputs=False).chart_concepts(collapse=False)
-    return reports.hourly_means(collapse_copies(rows.select(*WINDOW_OUTPUT)))
+    return reports.hourly_means(_corrected(spark, tables_dir, reuse_inputs=False).window_input_chart())
 
 
 def episodes_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:

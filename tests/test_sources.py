@@ -1,6 +1,6 @@
 import os
 
-from cohortlens.sources import csv_files
+from cohortlens.sources import csv_files, ingest
 from cohortlens.sources.sinks import read_csv, write_csv
 
 
@@ -104,3 +104,11 @@ def test_ingest_jobs_write_clean_rows_and_quarantine(spark, data_dir, scratch):
     dx = jobs.ingest_diagnoses_job(spark, folder, dx_out)
     assert dx.count() + read_quarantine(spark, dx_out).count() == \
         con.execute("SELECT count(*) FROM diagnoses_icd").fetchone()[0]
+
+
+def test_large_tables_are_dealt_out_before_copies_collapse(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "ROWS_PER_TASK", 100)
+    rows = spark.range(2000).selectExpr("id % 1000 row_id", "id % 1000 valuenum")
+    single = ingest.collapse_copies(ingest.spread(rows, 2000, "row_id"))
+    assert single.rdd.getNumPartitions() == 20 and single.count() == 1000
+    assert ingest.spread(rows, 100, "row_id") is rows
