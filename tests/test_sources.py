@@ -1,5 +1,6 @@
 import os
 
+from cohortlens.functions import strip_whitespace
 from cohortlens.sources import csv_files, ingest
 from cohortlens.sources.sinks import read_csv, write_csv
 
@@ -112,3 +113,11 @@ def test_large_tables_are_dealt_out_before_copies_collapse(spark, monkeypatch):
     single = ingest.collapse_copies(ingest.spread(rows, 2000, "row_id"))
     assert single.rdd.getNumPartitions() == 20 and single.count() == 1000
     assert ingest.spread(rows, 100, "row_id") is rows
+
+
+def test_all_white_space_is_trimmed_without_searching_for_a_pattern(spark, capsys):
+    cells = spark.createDataFrame([(" \t\r\n\x0b\f1 2\r\n ",), (" 3",), ("  ",), (None,)], "cell string")
+    found = cells.select(strip_whitespace("cell").alias("cell"))
+    assert [r.cell for r in found.collect()] == ["1 2", " 3", "", None]
+    spark.range(1).selectExpr("string(id) cell").select(strip_whitespace("cell")).explain()
+    assert "regexp" not in capsys.readouterr().out
