@@ -54,13 +54,15 @@ def source_schema(spark: SparkSession, source: str):
 
 
 def _run(spark: SparkSession, source: str, checkpoint: str, process,
-         files_per_batch: int | None, every: str | None = None):
-    """Process the valid readings in ``source``, each row_id once, and stop (``every`` unset), or keep running with a
+         files_per_batch: int | None, every: str | None = None, once: bool = True):
+    """Process the valid readings in ``source``, each row_id ``once`` or with its copies, and stop (``every`` unset), or keep running with a
     micro-batch every ``every`` (for example "1 minute") and return the running query."""
     reader = spark.readStream.schema(source_schema(spark, source))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    rows = ingest.valid_chart_rows(reader.parquet(source), ("storetime",)).dropDuplicates(["row_id"])
+    rows = ingest.valid_chart_rows(reader.parquet(source), ("storetime",))
+    if once:
+        rows = rows.dropDuplicates(["row_id"])
     writer = (rows.writeStream.foreachBatch(process)
               .option("checkpointLocation", checkpoint))
     if every:
@@ -100,6 +102,10 @@ class ReadingStream:
     """Shared steps of the detection jobs: readings without a storetime held back, lateness judged
     against the running maximum event time kept in the commits table."""
 
+    #: Whether copies of a reading must be kept out by remembering every row_id. A copy that isn't late
+    #: belongs to what is still open, so jobs that keep the open readings themselves recognise it there.
+    once = True
+
     def __init__(self, spark: SparkSession, out_dir: str, lag_hours: int = 6):
         self.spark = spark
         self.out_dir = out_dir.rstrip("/")
@@ -136,7 +142,7 @@ class ReadingStream:
                 self.process(batch.where("storetime is not null"), batch_id)
             finally:
                 batch.unpersist()
-        return _run(self.spark, source, f"{self.out_dir}/_checkpoint", process, files_per_batch, every)
+        return _run(self.spark, source, f"{self.out_dir}/_checkpoint", process, files_per_batch, every, self.once)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         raise NotImplementedError
@@ -182,6 +188,8 @@ class LowPressureAlerts(ReadingStream):
     each patient's last reading above the threshold that is already before the horizon.
     Readings up to that one belong to closed runs and are dropped."""
 
+    once = False
+
     def __init__(self, spark, out_dir, d_items: DataFrame, preset: StudyPreset = CORRECTED,
                  lag_hours: int = 6):
         super().__init__(spark, out_dir, lag_hours)
@@ -237,6 +245,8 @@ class HourlyVitals(ReadingStream):
     window can no longer change (its end is at or before the horizon); state holds the
     accepted readings of hours still open, so re-delivered row_ids count once."""
 
+    once = False
+
     def __init__(self, spark, out_dir, d_items: DataFrame, lag_hours: int = 6):
         super().__init__(spark, out_dir, lag_hours)
         self.items = concepts.concept_items(d_items, CHART_TABLE)
@@ -348,6 +358,8 @@ class MissingPressure(ReadingStream):
     State holds what arrived since each patient's last settled pressure reading, for as long as that
     one is unanswered and its session may go on; nothing is kept of other patients."""
 
+    once = False
+
     SCHEMA = "subject_id long, last_sbp_ts timestamp_ntz, noticed_ts timestamp_ntz"
     STATE = "subject_id long, charttime timestamp_ntz, is_sbp boolean"
 

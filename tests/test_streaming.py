@@ -96,6 +96,8 @@ def test_restarted_stream_equals_whole_table(spark, setup, tmp_path, name):
     make, sql = makers[name]
     got = _run_in_two_parts(make, paths, str(tmp_path / "source")).collect()
     assert _rows(got) == _rows(con.execute(sql).fetchall())
+    # Only jobs that count or report single readings have to remember every row_id.
+    assert os.path.exists(os.path.join(out, "_checkpoint", "state")) == (name in ("late", "sessions"))
 
 
 def test_restarted_ingest_writes_each_row_once(spark, setup, tmp_path):
