@@ -67,14 +67,19 @@ class FeatureStore:
         tables = {name: batch[name] if name in batch else getattr(self.codes, name).limit(0) for name in DELIVERED}
         study = Study(self.codes.replace(**tables), self.preset, self.study_codes, reuse_inputs=False)
         bucket = {"bucket": patient_bucket("subject_id", self.buckets)}
-        touched = []
+        interrupted, change = self._interrupted(), uuid.uuid4().hex
+        self._log(change, done=False)
+        touched, new = [], []
         for source, rows in (("chart", study.chart_concepts(collapse=False)), ("lab", study.lab_concepts(collapse=False))):
             rows = materialize(rows.select(*ROW_COLUMNS, periods.period_of("charttime").alias("period")), "recognised")
-            append_new_rows(self.spark, rows, f"{self.root}/{source}", ("bucket",), bucket)
+            new.append(append_new_rows(self.spark, rows, f"{self.root}/{source}", ("bucket",), bucket))
             touched.append(rows.select("subject_id", "period"))
         diagnoses = study.grouped_diagnoses().select("row_id", "subject_id", "icd9_code", "group_name")
-        append_new_rows(self.spark, diagnoses, f"{self.root}/diagnoses", ("bucket",), bucket)
-        self._refresh(touched[0].unionByName(touched[1]), diagnoses.select("subject_id"))
+        new.append(append_new_rows(self.spark, diagnoses, f"{self.root}/diagnoses", ("bucket",), bucket))
+        # After an interruption the features may lack rows that are stored already.
+        if any(new) or interrupted:
+            self._refresh(touched[0].unionByName(touched[1]), diagnoses.select("subject_id"))
+        self._log(change, done=True)
 
     def withdraw(self, row_ids: DataFrame) -> None:
         """Take chart readings out again (column ``row_id``). They stay out if they are delivered
@@ -99,6 +104,15 @@ class FeatureStore:
     def _stored(self, name: str) -> DataFrame | None:
         return read_or_none(self.spark, f"{self.root}/{name}")
 
+    def _log(self, change: str, done: bool) -> None:
+        self.spark.createDataFrame([(change, done)], "change string, done boolean").coalesce(1) \
+            .write.mode("append").parquet(f"{self.root}/changes")
+
+    def _interrupted(self) -> bool:
+        """Whether a delivery was begun and never finished."""
+        changes = self._stored("changes")
+        return changes is not None and not changes.groupBy("change").agg(F.bool_or("done").alias("done")).where("not done").isEmpty()
+
     def _settle_buckets(self, batch: dict[str, DataFrame]) -> None:
         """The store's number of buckets, chosen and written down at its first change."""
         stored = self._stored("buckets")

@@ -46,11 +46,12 @@ def _row_range() -> Column:
 
 
 def append_new_rows(spark: SparkSession, rows: DataFrame, path: str,
-                    partition_by: tuple[str, ...] = (), extra: dict | None = None) -> None:
+                    partition_by: tuple[str, ...] = (), extra: dict | None = None) -> bool:
     """Append the rows whose row_id the table at ``path`` does not hold yet. Copies of a
     row_id are identical, so keeping the stored one equals replacing it; replaying a batch
     appends nothing. The check reads only the row_id ranges the batch touches (listed on
-    the driver when there are at most MAX_PRUNED_RANGES of them, else all)."""
+    the driver when there are at most MAX_PRUNED_RANGES of them, else all). Returns whether any
+    row was new."""
     rows = ingest.collapse_copies(rows).withColumn("row_range", _row_range())
     for name, col in (extra or {}).items():
         rows = rows.withColumn(name, col)
@@ -62,8 +63,11 @@ def append_new_rows(spark: SparkSession, rows: DataFrame, path: str,
         stored = existing.select("row_range", "row_id")
         if len(ranges) <= MAX_PRUNED_RANGES:
             stored = stored.where(F.col("row_range").isin(ranges))
-        rows = rows.join(stored, ["row_range", "row_id"], "left_anti")
+        rows = materialize(rows.join(stored, ["row_range", "row_id"], "left_anti"), "new-rows")
+    if rows.isEmpty():
+        return False
     write_by(rows, path, *partition_by, "row_range")
+    return True
 
 
 class ReadingsStore:

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.config import CORRECTED
@@ -48,6 +49,26 @@ def test_feature_store_tracks_recomputation(spark, data_dir, tmp_path):
     assert _rows(store.features()) == _rows(Study(tables, CORRECTED).labeled_features())
 
 
+def test_a_repeated_delivery_is_only_computed_again_after_an_interruption(spark, data_dir, tmp_path, monkeypatch):
+    tables = ClinicalTables.read(spark, os.path.join(data_dir, "sf0.001"))
+    store = FeatureStore(spark, str(tmp_path / "features"), tables, buckets=2)
+    delivery = {n: getattr(tables, n) for n in ("chartevents", "labevents", "diagnoses_icd")}
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(store, "_refresh", stop)
+        store.apply(**delivery)
+    store.apply(**delivery)
+    assert _rows(store.features()) == _rows(Study(tables, CORRECTED).labeled_features())
+    whole = FeatureStore(spark, str(tmp_path / "whole"), tables, buckets=2)
+    whole.apply(**delivery)
+    versions = whole._stored("manifest").count()
+    whole.apply(**delivery)
+    assert whole._stored("manifest").count() == versions
+
+
 def test_withdrawn_readings_leave_no_trace(spark, data_dir, tmp_path):
     tables = ClinicalTables.read(spark, os.path.join(data_dir, "sf0.001"))
     store = FeatureStore(spark, str(tmp_path / "features"), tables, buckets=3)
