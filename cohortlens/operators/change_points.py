@@ -73,14 +73,15 @@ def _series(batches):
     may go on over several batches."""
     key, parts = None, []
     for batch in batches:
-        patients, concepts = batch.column("subject_id").to_numpy(), batch.column("concept").dictionary_encode()
-        codes, names = concepts.indices.to_numpy(), concepts.dictionary.to_pylist()
+        patients, concepts = (batch.column(c).dictionary_encode("encode") for c in ("subject_id", "concept"))
+        names = [column.dictionary.to_pylist() for column in (patients, concepts)]
+        patients, concepts = (column.indices.to_numpy() for column in (patients, concepts))
         times, values = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("charttime", "valuenum"))
-        changes = np.flatnonzero((np.diff(patients) != 0) | (np.diff(codes) != 0)) + 1
+        changes = np.flatnonzero((np.diff(patients) != 0) | (np.diff(concepts) != 0)) + 1
         for first, last in zip([0, *changes.tolist()], [*changes.tolist(), len(patients)]):
             if first == last:
                 continue
-            found = int(patients[first]), names[codes[first]]
+            found = names[0][patients[first]], names[1][concepts[first]]
             if found != key:
                 if parts:
                     yield *key, *map(np.concatenate, zip(*parts))

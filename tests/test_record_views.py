@@ -53,6 +53,12 @@ def test_a_long_series_that_hardly_changes_is_searched_quickly():
     assert len(starts) == 2 and abs(starts[1] - 200_000) < 50
 
 
+def test_readings_without_a_patient_are_a_series_of_their_own(spark):
+    rows = [(p, "sbp", START, 80.0) for p in (None, None, 1)]
+    found = change_points.levels(spark.createDataFrame(rows, "subject_id long, concept string, charttime timestamp_ntz, valuenum double"))
+    assert {(r.subject_id, r.n_readings) for r in found.collect()} == {(None, 2), (1, 1)}
+
+
 def test_a_series_that_spans_several_batches_stays_one(spark):
     values = np.random.default_rng(6).normal(90, 5, 25_000) + np.repeat([0, 20, 5], [9_000, 13_000, 3_000])
     table = spark.createDataFrame(pa.table({"subject_id": np.repeat([3, 4], 25_000), "concept": ["sbp"] * 50_000, "valuenum": np.tile(values, 2),
