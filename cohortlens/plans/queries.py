@@ -521,8 +521,9 @@ def prediction_horizon_study(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def alarm_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hourly risk scores as a bedside alarm: cases caught, how early, and false alarms."""
-    scores = jobs.risk_timeline_job(spark, tables_dir).withColumn("score", F.round("score", 6))
-    return foresight.backtest_alarm(scores, foresight.held_out_events(_corrected(spark, tables_dir)))
+    study = _corrected(spark, tables_dir)
+    scores = jobs.risk_timeline_job(spark, tables_dir, study=study).withColumn("score", F.round("score", 6))
+    return foresight.backtest_alarm(scores, foresight.held_out_events(study))
 
 
 def matched_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 from cohortlens.config import CORRECTED
 from cohortlens.plans.timeline import fit_value_model, hourly_scores
+from cohortlens.sources import ingest
 
 MODEL = [("sbp", 100.0, 0.1, 0.5), ("bun", 20.0, 0.2, -1.0), ("flat", 3.0, 0.0, 9.0)]
 MODEL_COLUMNS = "concept string, mean double, scale double, weight double"
@@ -48,6 +49,18 @@ def test_readings_are_not_multiplied_by_the_hours_they_count_for(spark, capsys):
     assert "Generate" not in capsys.readouterr().out
 
 
+def test_many_readings_are_shared_by_more_tasks(spark, monkeypatch):
+    fitted = spark.createDataFrame(MODEL, MODEL_COLUMNS)
+    readings = spark.range(2000).selectExpr(
+        "id % 200 subject_id", "'sbp' concept", "timestamp_ntz '2121-03-01 10:30:00' + make_dt_interval(0, id div 200) charttime",
+        "cast(id as double) valuenum")
+    few = hourly_scores(readings, fitted, 30)
+    monkeypatch.setattr(ingest, "ROWS_PER_TASK", 100)
+    many = hourly_scores(readings, fitted, 30, n_readings=2000)
+    assert many.rdd.getNumPartitions() == 20
+    assert sorted(many.collect()) == sorted(few.collect())
+
+
 def test_nothing_to_fit_or_score(spark):
     labeled = spark.createDataFrame([], "subject_id bigint, label int, feature string, value double")
     fitted = fit_value_model(labeled, ["bun", "sbp"], CORRECTED)
